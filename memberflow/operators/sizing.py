@@ -3,8 +3,12 @@
 Reference tables (packages, staff, stock items, products) do not grow with
 event volume, but a back office can still load a large one.  ``small`` counts
 at most ``max_rows + 1`` rows and hints a broadcast only under the bound;
-otherwise the join stays a shuffle join that adaptive execution may still turn
-into a broadcast from measured sizes.
+otherwise the join stays a shuffle join, which adaptive execution may still
+turn into a broadcast from measured sizes.
+
+The check is remembered per logical plan (``semanticHash``) for the life of
+the process, so a lookup table shared by many jobs is counted once.  Tables
+written by this library get a new path per version, hence a new plan.
 """
 
 from __future__ import annotations
@@ -12,9 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 DEFAULT_MAX_ROWS = 200_000
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
+    key = (df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if is_small(df, max_rows) else df

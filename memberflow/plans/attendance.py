@@ -161,8 +161,8 @@ def peak_hours(spark: SparkSession, root: str, first=FEED_START, last=FEED_END)
               .groupBy("weekday", "hour").agg(F.count(F.lit(1)).alias("checkins")))
     days = (day_calendar(spark, first, last).select((F.weekday("day") + 1).alias("weekday"))
             .groupBy("weekday").agg(F.count(F.lit(1)).alias("n_days")))
-    grid = (spark.range(1, 8).select(F.col("id").cast("int").alias("weekday"))
-            .crossJoin(spark.range(24).select(F.col("id").cast("int").alias("hour"))))
+    grid = spark.range(7 * 24).select((F.floor(F.col("id") / 24) + 1).cast("int").alias("weekday"),
+                                      (F.col("id") % 24).cast("int").alias("hour"))
     return (grid.join(counts, ["weekday", "hour"], "left").join(days, "weekday", "left")
             .select("weekday", "hour", F.coalesce("checkins", F.lit(0)).cast("bigint").alias("checkins"),
                     (F.coalesce("checkins", F.lit(0)) / F.col("n_days")).cast("double").alias("avg_per_day")))

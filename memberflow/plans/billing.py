@@ -12,7 +12,7 @@ from memberflow.operators import billing as B
 from memberflow.operators import visits as V
 from memberflow.operators.sequences import number_rows
 from memberflow.plans import REPORT_CLOCK, REPORT_MONTH
-from memberflow.plans.common import month_bounds, month_calendar, t, to_day
+from memberflow.plans.common import attach_row, month_bounds, month_calendar, t, to_day
 from memberflow.schemas import MONEY
 from memberflow.sources.sinks import publish
 
@@ -241,7 +241,7 @@ def staff_kpis(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> Dat
     packages = t(spark, root, "packages").agg(F.count(F.lit(1)).alias("total_packages"))
     p = t(spark, root, "payments").where(_in_month(day_first_date("date"), month))
     revenue = p.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("monthly_revenue"))
-    return members.crossJoin(packages).crossJoin(revenue)
+    return attach_row(attach_row(members, packages), revenue)
 
 
 def payment_preview(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -46,3 +46,12 @@ def month_calendar(spark: SparkSession, last_month_start: dt.date, n: int,
     """The ``n`` month starts ending with ``last_month_start``, oldest first."""
     return spark.range(n).select(
         F.add_months(F.lit(last_month_start), (F.col("id") - F.lit(n - 1)).cast("int")).alias(name))
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a one-row aggregate to every row of ``df``.
+
+    ``one_row`` must be a global aggregate (exactly one row), so this never
+    multiplies rows; it is broadcast.
+    """
+    return df.join(F.broadcast(one_row), how="cross")

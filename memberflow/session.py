@@ -60,3 +60,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/memberflow-work/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the plan once; the
+    written files live in the cluster's shared folder, so a lost executor
+    never loses them.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -12,6 +12,7 @@ import datetime as dt
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"/version=([^/]+)/")
@@ -37,7 +38,10 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
 
 def latest_version_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
     base = f"{root.rstrip('/')}/{name}"
-    files = spark.read.format(fmt).load(base).inputFiles()
+    try:
+        files = spark.read.format(fmt).load(base).inputFiles()
+    except AnalysisException as err:
+        raise FileNotFoundError(f"no published version of {name} under {root}") from err
     versions = {m.group(1) for m in (_VERSION.search(f) for f in files) if m}
     if not versions:
         raise FileNotFoundError(f"no published version of {name} under {root}")
