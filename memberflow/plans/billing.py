@@ -76,16 +76,17 @@ def payment_breakdown(spark: SparkSession, root: str) -> DataFrame:
         "_seq", "net_package", "net_extras", "receipt_total", "stored_total")
 
 
-def percent_discount_total(spark: SparkSession, root: str) -> DataFrame:
-    """Pricing with a percentage discount: (package + extras) x (1 - pct/100), to cents.
+def percent_discount_totals(requests: DataFrame) -> DataFrame:
+    """Pricing with a percentage discount: (package + extras) x (1 - pct / 100),
+    rounded half away from zero to cents.
 
-    Reads payment requests, taking their package discount as the percentage.
+    ``requests`` has ``request_id, package_amount, additional_cost, pct``;
+    missing amounts and percentages count as 0, and a percentage above 100
+    gives a negative total.
     """
-    req = t(spark, root, "payment_requests")
     base = B.money0("package_amount") + B.money0("additional_cost")
-    pct = B.money0("package_discount")
-    total = F.round(base * (F.lit(1) - pct / F.lit(100)), 2).cast(MONEY)
-    return req.select("request_id", total.alias("total"))
+    total = F.round(base * (F.lit(1) - B.money0("pct") / F.lit(100)), 2).cast(MONEY)
+    return requests.select("request_id", total.alias("total"))
 
 
 def payment_receipts(spark: SparkSession, root: str) -> DataFrame:
@@ -108,16 +109,12 @@ def payment_receipts(spark: SparkSession, root: str) -> DataFrame:
     return p.select("_seq", F.concat_ws("\n", *lines).alias("receipt_text"))
 
 
-def payment_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """For each requested (member, date), the first matching ledger payment's ``_seq``.
-
-    The keys are the payment requests with a member and an ISO payment date.
-    """
-    keys = (t(spark, root, "payment_requests")
-            .select("request_id", "member_id", iso_date("payment_date").alias("pay_date"))
-            .where(F.col("member_id").isNotNull() & F.col("pay_date").isNotNull()))
-    firsts = (t(spark, root, "payments")
-              .select("member_id", day_first_date("date").alias("pay_date"), "_seq")
+def first_payment_matches(keys: DataFrame, payments: DataFrame) -> DataFrame:
+    """For each key row (``request_id, member_id, pay_date``), the smallest ledger
+    ``_seq`` with that member and that day-first date, as a receipt reprint finds
+    it; NULL when nothing matches.  The ledger is reduced to one row per
+    (member, date) before the join."""
+    firsts = (payments.select("member_id", day_first_date("date").alias("pay_date"), "_seq")
               .where(F.col("pay_date").isNotNull())
               .groupBy("member_id", "pay_date").agg(F.min("_seq").alias("payment_seq")))
     return keys.join(firsts, ["member_id", "pay_date"], "left").select("request_id", "payment_seq")

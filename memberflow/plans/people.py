@@ -90,23 +90,30 @@ def ingest_staff(spark: SparkSession, root: str, output_root: str | None = None)
     return out
 
 
-def register_members(spark: SparkSession, root: str, first_id: int = 1001,
+def register_members(forms: DataFrame, existing: DataFrame | None = None, first_id: int = 1001,
                      output_root: str | None = None) -> DataFrame:
-    """Register member forms: validate, assign consecutive ids from ``first_id``
-    in arrival order, and set the initial statuses.
-
-    The forms are the stored member rows in ``_seq`` order, registered into an
-    empty members table.  With ``output_root``, appends the accepted rows to a
-    new members version and writes the refused forms with their reason.
+    """Register member forms: validate, give accepted forms consecutive ids after
+    the existing maximum (from ``first_id``) in ``_seq`` order, and set the
+    initial statuses.  No duplicate check: a second registration of a person
+    gets a new id.
+
+    ``forms`` have the members sheet's columns; their ``member_id``, ``status``
+    and ``payment_status`` are ignored.  Returns ``_seq, member_id, join_date,
+    status, payment_status, reject_reason``.  With ``output_root``, writes the
+    accepted rows appended to ``existing`` as a new members version, and the
+    refused forms.
     """
-    forms = t(spark, root, "members")
     join = day_first_date("join_date")
     reason = Q.first_failure([
         ("name", is_blank("name")), ("phone", is_blank("phone")), ("address", is_blank("address")),
         ("dob", iso_date("dob").isNull()), ("join_date", join.isNull()), ("package", is_blank("package"))])
     judged = forms.withColumn("reject_reason", reason).withColumn("_join", join)
+    start = first_id
+    if existing is not None:
+        top = existing.agg(F.max("member_id")).collect()[0][0]
+        start = max(first_id, (top or 0) + 1)
     ids = number_rows(judged.where(F.col("reject_reason").isNull()).select("_seq"), "_seq",
-                      start=first_id, out="new_id")
+                      start=start, out="new_id")
     ok = F.col("reject_reason").isNull()
     out = judged.join(ids, "_seq", "left").select(
         "_seq", F.col("new_id").alias("member_id"), F.col("_join").alias("join_date"),
@@ -115,37 +122,48 @@ def register_members(spark: SparkSession, root: str, first_id: int = 1001,
     if output_root:
         accepted = (judged.join(ids, "_seq").drop("member_id", "status", "payment_status", "reject_reason", "_join")
                     .withColumnRenamed("new_id", "member_id")
-                    .withColumn("status", F.lit("Active")).withColumn("payment_status", F.lit("Pending")))
-        publish(accepted.select(*RAW["members"].fieldNames()), output_root, "members")
+                    .withColumn("status", F.lit("Active")).withColumn("payment_status", F.lit("Pending"))
+                    .select(*RAW["members"].fieldNames()))
+        table = accepted if existing is None else existing.select(*RAW["members"].fieldNames()).unionByName(accepted)
+        publish(table, output_root, "members")
         publish(out.where(~ok), output_root, "member_form_rejects")
     return out
 
 
-def register_staff(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Register staff forms: trim, validate, refuse usernames already taken (the
-    first valid form wins), encode privileges and default the staff type.
+def register_staff(forms: DataFrame, existing: DataFrame | None = None,
+                   output_root: str | None = None) -> DataFrame:
+    """Register staff forms: trim username and name, validate, refuse usernames
+    already taken (by an existing account or an earlier accepted form), encode
+    privileges and default the staff type to ``staff``.
 
-    The forms are the stored staff rows in ``_seq`` order, registered into an
-    empty staff table.
+    Returns ``_seq, username, accepted, reject_reason, privileges, staff_type``.
+    With ``output_root``, appends the accepted accounts to a new staff version.
     """
-    forms = t(spark, root, "staff").withColumn("_user", F.trim("username")).withColumn("_name", F.trim("name"))
+    forms = forms.withColumn("_user", F.trim("username")).withColumn("_name", F.trim("name"))
     base = Q.first_failure([("username", is_blank("_user")), ("name", is_blank("_name"))])
     judged = forms.withColumn("_base", base)
     firsts = (judged.where(F.col("_base").isNull()).groupBy("_user")
               .agg(F.min("_seq").alias("_first")))
     j = judged.join(firsts, "_user", "left")
-    reason = F.when(F.col("_base").isNotNull(), F.col("_base")) \
-        .when(F.col("_seq") != F.col("_first"), F.lit("taken"))
+    taken = F.col("_seq") != F.col("_first")
+    if existing is not None:
+        held = existing.select(F.col("username").alias("_user")).distinct().withColumn("_held", F.lit(True))
+        j = j.join(held, "_user", "left")
+        taken = taken | F.col("_held").isNotNull()
+    reason = F.when(F.col("_base").isNotNull(), F.col("_base")).when(taken, F.lit("taken"))
     tokens = Q.privilege_tokens("privileges")
     out = j.select(
         "_seq", F.col("_user").alias("username"), reason.isNull().alias("accepted"),
         reason.alias("reject_reason"), Q.canonical_privileges(tokens).alias("privileges"),
         F.when(is_blank("staff_type"), F.lit("staff")).otherwise(F.col("staff_type")).alias("staff_type"))
     if output_root:
-        accepted = out.where("accepted").select("_seq").join(forms, "_seq") \
-            .withColumn("username", F.col("_user")).withColumn("name", F.col("_name")) \
-            .drop("_user", "_name")
-        publish(accepted, output_root, "staff")
+        accepted = (out.where("accepted").select("_seq", "privileges", "staff_type")
+                    .join(forms.drop("privileges", "staff_type"), "_seq")
+                    .withColumn("username", F.col("_user")).withColumn("name", F.col("_name"))
+                    .withColumn("privileges", F.array_join("privileges", ","))
+                    .select(*RAW["staff"].fieldNames()))
+        table = accepted if existing is None else existing.select(*RAW["staff"].fieldNames()).unionByName(accepted)
+        publish(table, output_root, "staff")
         publish(out.where(~F.col("accepted")), output_root, "staff_form_rejects")
     return out
 

@@ -136,14 +136,16 @@ def sale_receipts(spark: SparkSession, root: str) -> DataFrame:
     return j.select("sale_id", text.alias("receipt_text"))
 
 
-def validate_sale_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Check resolved cart lines against the sale-line rules: a valid type, the id
-    that type needs, a quantity and a price."""
-    h, ce, inv, prod = _shop(spark, root)
-    lines = C.resolve_carts(ce).join(h.select("sale_id"), "sale_id", "left_semi")
+def validate_sale_lines(lines: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Check flat sale lines (``sale_id, sku, quantity``) against the sale-line
+    rules: a valid type, the id that type needs, a quantity and a price.
+
+    ``item_type`` is ``item`` for ``R_`` skus and ``product`` for ``C_`` skus;
+    the price comes from the price list.
+    """
     kind = sku_kind("sku")
     ref = sku_number("sku")
-    catalog = small(price_list(inv, prod).select("sku", "price"))
+    catalog = small(price_list(inventory, products).select("sku", "price"))
     out = lines.join(catalog, "sku", "left").select(
         "sale_id", "sku", kind.alias("item_type"),
         F.when(kind == "item", ref).alias("item_id"),
