@@ -102,3 +102,20 @@ def staff_visits(staff_attendance_events: DataFrame, staff: DataFrame) -> DataFr
                    .where(F.col("username").isNotNull()).dropDuplicates(["username"]))
     out = visits(staff_attendance_events, roster, "username")
     return out.join(roster, "username", "left")
+
+
+def hourly_occupancy(visits: DataFrame) -> DataFrame:
+    """People inside at each full hour of every day with a visit: a visit counts
+    for hour ``t`` when ``check_in <= t`` and it has not checked out by ``t``;
+    an open visit counts until midnight.  24 rows per day, zeros included."""
+    hours = F.sequence(F.lit(0), F.lit(23))
+    slots = visits.select("visit_date", "check_in", "check_out", F.explode(hours).alias("h")) \
+        .withColumn("hour_start", F.col("visit_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("h")))
+    inside = (F.col("check_in") <= F.col("hour_start")) & \
+        (F.col("check_out").isNull() | (F.col("check_out") > F.col("hour_start")))
+    counts = slots.where(inside).groupBy("hour_start").agg(F.count(F.lit(1)).alias("occupancy"))
+    grid = (visits.select("visit_date").distinct()
+            .select(F.explode(F.transform(hours, lambda h: F.col("visit_date").cast("timestamp_ntz")
+                                          + F.make_dt_interval(hours=h))).alias("hour_start")))
+    return grid.join(counts, "hour_start", "left").select(
+        "hour_start", F.coalesce("occupancy", F.lit(0)).cast("bigint").alias("occupancy"))
