@@ -11,6 +11,7 @@ from memberflow.operators import visits as V
 from memberflow.operators.billing import package_terms
 from memberflow.operators.sequences import running
 from memberflow.plans import REPORT_DAY, REPORT_MONTH
+from memberflow.plans import sqlparts as S
 from memberflow.plans.common import (day_calendar, month_bounds, t, to_day, ts_range)
 from memberflow.sources.sinks import publish
 
@@ -218,3 +219,82 @@ def approx_visit_durations(spark: SparkSession, root: str, accuracy: int = 10_00
             .agg(q.alias("q"))
             .select("month", F.col("q")[0].cast("double").alias("p50_minutes"),
                     F.col("q")[1].cast("double").alias("p90_minutes")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# at their default days and months; tests compare each job with it.
+
+MEMBER_VISITS_SQL = S.member_visits()
+
+STAFF_VISITS_SQL = f"""
+WITH v AS ({S.member_visits('staff_attendance_events', 'staff', 'username')}),
+roster AS (SELECT username, any_value(staff_type) AS staff_type FROM staff GROUP BY username)
+SELECT v.username, v.visit_date, v.check_in, v.check_out, r.staff_type FROM v JOIN roster r USING (username)"""
+
+ATTENDANCE_BOARD_SQL = f"""
+WITH v AS ({S.member_visits()})
+SELECT v.member_id, m.name AS member_name, strftime(v.check_in, '%H:%M:%S') AS check_in_time,
+       coalesce(strftime(v.check_out, '%H:%M:%S'), 'Not checked out') AS check_out_time,
+       CASE WHEN v.check_out IS NOT NULL THEN 'Completed' ELSE 'In Progress' END AS status
+FROM v LEFT JOIN members m USING (member_id) WHERE v.visit_date = DATE '2025-06-15'"""
+
+ATTENDANCE_TREND_SQL = f"""
+WITH v AS ({S.member_visits()}),
+days AS (SELECT CAST(DATE '2025-12-25' + INTERVAL (i) DAY AS DATE) AS visit_date FROM range(7) t(i))
+SELECT d.visit_date, (SELECT count(*) FROM v WHERE v.visit_date = d.visit_date) AS visits FROM days d"""
+
+ATTENDANCE_COMPARISON_SQL = f"""
+WITH mv AS ({S.member_visits()}),
+sv AS ({S.member_visits('staff_attendance_events', 'staff', 'username')}),
+days AS (SELECT CAST(DATE '2025-11-01' + INTERVAL (i) DAY AS DATE) AS visit_date FROM range(30) t(i))
+SELECT d.visit_date, (SELECT count(*) FROM mv WHERE mv.visit_date = d.visit_date) AS member_visits,
+       (SELECT count(*) FROM sv WHERE sv.visit_date = d.visit_date) AS staff_visits FROM days d"""
+
+UNCOVERED_VISITS_SQL = f"""
+WITH v AS ({S.member_visits()}),
+terms AS ({S.PACKAGE_TERMS}),
+p AS (SELECT member_id, package, {S.day_first('date')} AS d FROM payments),
+cover AS (SELECT p.member_id, p.d, CAST(p.d + to_months(t.duration) AS DATE) AS e
+          FROM p JOIN terms t ON t.name = p.package WHERE p.d IS NOT NULL AND t.duration IS NOT NULL)
+SELECT v.member_id, v.visit_date,
+       (SELECT max(p.d) FROM p WHERE p.member_id = v.member_id AND p.d < v.visit_date) AS last_paid_date
+FROM v
+WHERE NOT EXISTS (SELECT 1 FROM cover c WHERE c.member_id = v.member_id AND c.d <= v.visit_date AND v.visit_date < c.e)"""
+
+VISIT_STREAKS_SQL = f"""
+WITH v AS ({S.member_visits()}),
+i AS (SELECT member_id, visit_date,
+             visit_date - CAST(row_number() OVER (PARTITION BY member_id ORDER BY visit_date) AS INTEGER) AS island
+      FROM v)
+SELECT member_id, min(visit_date) AS streak_start, max(visit_date) AS streak_end, CAST(count(*) AS INTEGER) AS days
+FROM i GROUP BY member_id, island HAVING count(*) >= 3"""
+
+PEAK_HOURS_SQL = f"""
+WITH v AS ({S.member_visits()}),
+c AS (SELECT isodow(check_in) AS weekday, hour(check_in) AS hour, count(*) AS n FROM v GROUP BY 1, 2),
+days AS (SELECT isodow(CAST(DATE '2024-01-01' + INTERVAL (i) DAY AS DATE)) AS weekday, count(*) AS nd
+         FROM range(731) t(i) GROUP BY 1),
+grid AS (SELECT CAST(w AS INTEGER) AS weekday, CAST(h AS INTEGER) AS hour FROM range(1, 8) a(w), range(24) b(h))
+SELECT g.weekday, g.hour, coalesce(c.n, 0) AS checkins, coalesce(c.n, 0) / d.nd AS avg_per_day
+FROM grid g LEFT JOIN c ON c.weekday = g.weekday AND c.hour = g.hour JOIN days d ON d.weekday = g.weekday"""
+
+STAFF_HOURS_SQL = f"""
+WITH v AS ({S.member_visits('staff_attendance_events', 'staff', 'username')})
+SELECT username, CAST(date_trunc('month', visit_date) AS DATE) AS month, count(*) AS visits,
+       count(check_out) AS completed,
+       coalesce(sum(epoch(check_out - check_in)) / 3600.0, 0.0) AS hours
+FROM v GROUP BY 1, 2"""
+
+LATE_CHECKIN_EVENTS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, ts FROM attendance_events),
+r AS (SELECT event_id, ts, max(ts) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM e),
+l AS (SELECT *, prev - ts > INTERVAL 1 HOUR AS late FROM r)
+SELECT CAST(ts AS DATE) AS event_date, count(*) AS events, count(*) FILTER (WHERE late) AS late_events,
+       CAST(max(floor(epoch(prev - ts) / 60)) FILTER (WHERE late) AS BIGINT) AS max_lag_minutes
+FROM l GROUP BY 1"""
+
+MONTHLY_ACTIVE_MEMBERS_SQL = f"""
+WITH v AS ({S.member_visits()})
+SELECT CAST(date_trunc('month', visit_date) AS DATE) AS month, count(DISTINCT member_id) AS active_members,
+       count(*) AS visits FROM v GROUP BY 1"""

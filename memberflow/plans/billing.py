@@ -12,6 +12,7 @@ from memberflow.operators import billing as B
 from memberflow.operators import visits as V
 from memberflow.operators.sequences import number_rows
 from memberflow.plans import REPORT_CLOCK, REPORT_MONTH
+from memberflow.plans import sqlparts as S
 from memberflow.plans.common import attach_row, month_bounds, month_calendar, t, to_day
 from memberflow.schemas import MONEY
 from memberflow.sources.sinks import publish
@@ -317,3 +318,139 @@ def member_360(spark: SparkSession, root: str, as_of=REPORT_CLOCK, recent_days:
                     F.coalesce("visits_30d", F.lit(0)).cast("bigint").alias("visits_30d"),
                     F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),
                     F.coalesce("lifetime_paid", F.lit(0)).cast(MONEY).alias("lifetime_paid")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# at their default clocks; tests compare each job with it.
+
+MEMBERSHIP_STATUS_SQL = S.membership_status()
+
+PENDING_DUES_SQL = f"""
+WITH status AS ({S.membership_status()}), terms AS ({S.PACKAGE_TERMS})
+SELECT s.member_id, s.member_name, s.package, t.price AS amount_due
+FROM status s LEFT JOIN terms t ON t.name = s.package WHERE s.status = 'Pending'"""
+
+DUES_AGING_SQL = f"""
+WITH status AS ({S.membership_status()}),
+b AS (SELECT *, greatest(0, date_diff('day', expiry_date, DATE '2025-12-31')) AS od FROM status WHERE status = 'Pending')
+SELECT CASE WHEN expiry_date IS NULL THEN 'never_paid' WHEN od <= 30 THEN '0-30' WHEN od <= 60 THEN '31-60'
+            WHEN od <= 90 THEN '61-90' WHEN od <= 365 THEN '91-365' ELSE 'over_365' END AS bucket,
+       count(*) AS member_count, CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount_sum
+FROM b GROUP BY 1"""
+
+EXPIRING_SOON_SQL = f"""
+WITH status AS ({S.membership_status()})
+SELECT s.member_id, s.member_name, m.phone, s.package, s.expiry_date, s.remaining_days
+FROM status s JOIN members m ON m.member_id = s.member_id
+WHERE s.status = 'Paid' AND s.remaining_days BETWEEN 1 AND 7"""
+
+MEMBER_ROSTER_SQL = f"""
+WITH terms AS ({S.PACKAGE_TERMS})
+SELECT m.member_id, m.name, m.phone, m.package, m.join_date, m.status, t.price AS package_price
+FROM members m LEFT JOIN terms t ON t.name = m.package"""
+
+PAYMENT_BREAKDOWN_SQL = """
+SELECT _seq,
+       CAST(coalesce(amount, 0) - coalesce(package_discount, 0) AS DECIMAL(18,2)) AS net_package,
+       CAST(CASE WHEN coalesce(additional_cost, 0) > 0 THEN coalesce(additional_cost, 0) - coalesce(additional_discount, 0)
+                 ELSE 0 END AS DECIMAL(18,2)) AS net_extras,
+       CAST(coalesce(amount, 0) - coalesce(package_discount, 0)
+            + CASE WHEN coalesce(additional_cost, 0) > 0 THEN coalesce(additional_cost, 0) - coalesce(additional_discount, 0)
+                   ELSE 0 END AS DECIMAL(18,2)) AS receipt_total,
+       CAST(coalesce(amount, 0) - coalesce(package_discount, 0) + coalesce(additional_cost, 0)
+            - coalesce(additional_discount, 0) AS DECIMAL(18,2)) AS stored_total
+FROM payments"""
+
+MEMBER_PAYMENT_HISTORY_SQL = f"""
+SELECT member_id, count(*) AS payment_count, count({S.day_first('date')}) AS dated_count,
+       min({S.day_first('date')}) AS first_date, max({S.day_first('date')}) AS last_date,
+       CAST(coalesce(sum({S.plain_money('total')}), 0) AS DECIMAL(18,2)) AS total_paid, max(_seq) AS last_seq
+FROM payments GROUP BY member_id"""
+
+DUPLICATE_PAYMENTS_SQL = """
+WITH g AS (
+  SELECT *, count(*) OVER w AS copies, min(_seq) OVER w AS first_seq
+  FROM payments
+  WINDOW w AS (PARTITION BY member_id, member_name, package, amount, additional_cost, package_discount,
+               additional_discount, date, comments, status, remaining_days, total))
+SELECT first_seq, any_value(member_id) AS member_id, any_value(copies) AS copies,
+       CAST(sum(CASE WHEN _seq <> first_seq THEN coalesce(amount, 0) ELSE 0 END) AS DECIMAL(18,2)) AS extra_amount
+FROM g WHERE copies >= 2 GROUP BY first_seq"""
+
+REVENUE_AUDIT_SQL = f"""
+WITH p AS (SELECT {S.day_first('date')} AS d, {S.plain_money('total')} AS v FROM payments),
+m AS (SELECT *, d >= DATE '2025-02-01' AND d < DATE '2025-03-01' AS in_month FROM p)
+SELECT count(*) AS all_rows, count(*) FILTER (WHERE in_month) AS month_rows,
+       count(*) FILTER (WHERE in_month AND v IS NULL) AS bad_totals,
+       CAST(coalesce(sum(v) FILTER (WHERE in_month), 0) AS DECIMAL(18,2)) AS total_sum
+FROM m"""
+
+VERIFY_PAYMENTS_SQL = """
+SELECT _seq, member_id, date, total FROM payments WHERE suffix(date, '-02-2025')"""
+
+REVENUE_TREND_SQL = f"""
+WITH months AS (SELECT CAST(DATE '2025-07-01' + to_months(i) AS DATE) AS month FROM range(6) t(i)),
+p AS (SELECT CAST(date_trunc('month', {S.day_first('date')}) AS DATE) AS month, {S.plain_money('total')} AS v FROM payments)
+SELECT m.month, strftime(m.month, '%B') AS month_name,
+       CAST(coalesce((SELECT sum(v) FROM p WHERE p.month = m.month), 0) AS DECIMAL(18,2)) AS revenue
+FROM months m"""
+
+MEMBER_GROWTH_SQL = f"""
+WITH months AS (SELECT CAST(DATE '2025-07-01' + to_months(i) AS DATE) AS month FROM range(6) t(i)),
+j AS (SELECT CAST(date_trunc('month', {S.day_first('join_date')}) AS DATE) AS month FROM members)
+SELECT m.month, (SELECT count(*) FROM j WHERE j.month = m.month) AS new_members FROM months m"""
+
+PACKAGE_DISTRIBUTION_SQL = f"""
+WITH terms AS ({S.PACKAGE_TERMS})
+SELECT m.package, count(*) AS members, any_value(t.package_order) AS package_order
+FROM members m JOIN terms t ON t.name = m.package GROUP BY m.package"""
+
+REVENUE_BY_PACKAGE_MONTH_SQL = f"""
+WITH p AS (SELECT package, amount, CAST(date_trunc('month', {S.day_first('date')}) AS DATE) AS month,
+                  {S.plain_money('total')} AS v FROM payments)
+SELECT month, package, count(*) AS payments, CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS gross,
+       CAST(coalesce(sum(v), 0) AS DECIMAL(18,2)) AS net
+FROM p WHERE month IS NOT NULL GROUP BY month, package"""
+
+REVENUE_ROLLUP_SQL = f"""
+WITH p AS (SELECT package, year({S.day_first('date')}) AS y, {S.plain_money('total')} AS v FROM payments),
+q AS (SELECT * FROM p WHERE y IS NOT NULL)
+SELECT 'year_package' AS level, CAST(y AS INTEGER) AS year, package, count(*) AS payments,
+       CAST(coalesce(sum(v), 0) AS DECIMAL(18,2)) AS net FROM q GROUP BY y, package
+UNION ALL
+SELECT 'year', CAST(y AS INTEGER), NULL, count(*), CAST(coalesce(sum(v), 0) AS DECIMAL(18,2)) FROM q GROUP BY y
+UNION ALL
+SELECT 'all', NULL, NULL, count(*), CAST(coalesce(sum(v), 0) AS DECIMAL(18,2)) FROM q"""
+
+STAFF_KPIS_SQL = f"""
+SELECT (SELECT count(*) FROM members) AS total_members, (SELECT count(*) FROM packages) AS total_packages,
+       (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) FROM payments
+        WHERE {S.day_first('date')} >= DATE '2025-11-01' AND {S.day_first('date')} < DATE '2025-12-01')
+       AS monthly_revenue"""
+
+PAYMENT_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY _seq) AS INTEGER) AS rank, _seq, date, total
+FROM payments ORDER BY _seq LIMIT 10"""
+
+PAYMENT_RECEIPTS_SQL = """
+SELECT _seq, concat_ws(chr(10),
+  'Date: ' || coalesce(date, ''), 'Member: ' || coalesce(member_name, ''), 'Package: ' || coalesce(package, ''),
+  'Amount: ' || CAST(CAST(coalesce(amount, 0) AS DECIMAL(18,2)) AS VARCHAR),
+  'Package discount: ' || CAST(CAST(coalesce(package_discount, 0) AS DECIMAL(18,2)) AS VARCHAR),
+  'Additional cost: ' || CAST(CAST(coalesce(additional_cost, 0) AS DECIMAL(18,2)) AS VARCHAR),
+  'Additional discount: ' || CAST(CAST(coalesce(additional_discount, 0) AS DECIMAL(18,2)) AS VARCHAR),
+  'Total: ' || CAST(CAST(coalesce(amount, 0) - coalesce(package_discount, 0)
+      + CASE WHEN coalesce(additional_cost, 0) > 0 THEN coalesce(additional_cost, 0) - coalesce(additional_discount, 0)
+             ELSE 0 END AS DECIMAL(18,2)) AS VARCHAR),
+  'Status: ' || coalesce(status, ''), 'Comments: ' || coalesce(comments, '')) AS receipt_text
+FROM payments"""
+
+MEMBER_360_SQL = f"""
+WITH status AS ({S.membership_status()}), v AS ({S.member_visits()}),
+vv AS (SELECT member_id, max(visit_date) AS last_visit,
+              count(*) FILTER (WHERE visit_date BETWEEN DATE '2025-12-02' AND DATE '2025-12-31') AS n30
+       FROM v GROUP BY member_id),
+pp AS (SELECT member_id, count(*) AS n, sum({S.plain_money('total')}) AS s FROM payments GROUP BY member_id)
+SELECT m.member_id, s.status, s.remaining_days, vv.last_visit, coalesce(vv.n30, 0) AS visits_30d,
+       coalesce(pp.n, 0) AS payments, CAST(coalesce(pp.s, 0) AS DECIMAL(18,2)) AS lifetime_paid
+FROM members m LEFT JOIN status s USING (member_id) LEFT JOIN vv USING (member_id) LEFT JOIN pp USING (member_id)"""
