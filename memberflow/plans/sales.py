@@ -12,6 +12,7 @@ from memberflow.operators import carts as C
 from memberflow.operators.catalog import price_list
 from memberflow.operators.sizing import small
 from memberflow.plans import REPORT_MONTH
+from memberflow.plans import sqlparts as S
 from memberflow.plans.common import attach_row, month_bounds, t, to_day, ts_range
 from memberflow.schemas import MONEY
 from memberflow.sources.sinks import publish, read_published
@@ -83,14 +84,17 @@ def _staff_names(spark, root):
 
 def sales_item_list(spark: SparkSession, root: str) -> DataFrame:
     """Per sale with a known seller and at least one kept line: item names in cart
-    order, total and the seller's full name."""
+    order (NULL names skipped; NULL when none is left), total and the seller's
+    full name."""
     h = t(spark, root, "sale_headers").join(_staff_names(spark, root), "staff_name")
     lines = _lines(spark, root, h)
     per_sale = lines.groupBy("sale_id").agg(
         F.array_sort(F.collect_list(F.struct("position", "name"))).alias("_n"),
         F.sum("total").cast(MONEY).alias("total_amount"))
+    names = F.filter(F.transform("_n", lambda x: x["name"]), lambda n: n.isNotNull())
+    items = F.when(F.size(names) > 0, F.array_join(names, ", "))
     return h.join(per_sale, "sale_id").select(
-        "sale_id", "ts", F.array_join(F.transform("_n", lambda x: x["name"]), ", ").alias("items_list"),
+        "sale_id", "ts", items.alias("items_list"),
         "total_amount", "payment_method", "seller_name")
 
 
@@ -225,3 +229,71 @@ def admin_kpis(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> Dat
     row = attach_row(attach_row(attach_row(attach_row(counts[0], counts[1]), counts[2]), p), shop)
     return row.select("total_members", "total_staff", "total_packages", "revenue_from_memberships",
                       (F.col("_gross") + F.col("sales_revenue")).cast(MONEY).alias("monthly_revenue"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# at their default ranges and months; tests compare each job with it.
+
+SALE_ITEM_LINES_SQL = S.sale_lines()
+
+SALES_REPORT_SQL = f"""
+WITH h AS (SELECT * FROM sale_headers WHERE CAST(ts AS DATE) BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'),
+l AS ({S.sale_lines('h')})
+SELECT l.sale_id, l.position, CAST(h.ts AS DATE) AS sale_date, l.name AS product, l.quantity, l.price, l.total,
+       CAST((SELECT coalesce(sum(total), 0) FROM l) AS DECIMAL(18,2)) AS grand_total
+FROM l JOIN h USING (sale_id)"""
+
+SALES_WITH_STAFF_SQL = """
+SELECT h.sale_id, h.ts, h.payment_method, s.name AS seller_name, s.staff_type
+FROM sale_headers h JOIN staff s ON s.username = h.staff_name"""
+
+SALES_ITEM_LIST_SQL = f"""
+WITH l AS ({S.sale_lines()})
+SELECT h.sale_id, h.ts, string_agg(l.name, ', ' ORDER BY l.position) AS items_list,
+       CAST(sum(l.total) AS DECIMAL(18,2)) AS total_amount, h.payment_method, any_value(s.name) AS seller_name
+FROM sale_headers h JOIN staff s ON s.username = h.staff_name JOIN l ON l.sale_id = h.sale_id
+GROUP BY h.sale_id, h.ts, h.payment_method"""
+
+TOP_SELLING_SKUS_SQL = f"""
+WITH l AS ({S.sale_lines()}),
+u AS (SELECT CAST(date_trunc('month', h.ts) AS DATE) AS month, l.sku, any_value(l.name) AS name,
+             sum(l.quantity) AS units
+      FROM l JOIN sale_headers h USING (sale_id) GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY units DESC, sku) AS INTEGER) AS rank FROM u)
+SELECT month, rank, sku, name, CAST(units AS BIGINT) AS units FROM r WHERE rank <= 5"""
+
+STAFF_SALES_PERFORMANCE_SQL = f"""
+WITH l AS ({S.sale_lines()}),
+t AS (SELECT sale_id, sum(total) AS revenue, sum(quantity) AS units FROM l GROUP BY sale_id)
+SELECT h.staff_name, CAST(date_trunc('month', h.ts) AS DATE) AS month, count(*) AS sales,
+       CAST(coalesce(sum(t.revenue), 0) AS DECIMAL(18,2)) AS revenue, CAST(coalesce(sum(t.units), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(t.revenue), 0) AS DOUBLE) / count(*) AS avg_basket
+FROM sale_headers h LEFT JOIN t USING (sale_id) WHERE h.staff_name IS NOT NULL GROUP BY 1, 2"""
+
+RECENT_SALES_SQL = f"""
+WITH l AS ({S.sale_lines()}),
+h AS (SELECT * FROM sale_headers ORDER BY sale_id DESC LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY h.sale_id DESC) AS INTEGER) AS rank, h.sale_id, CAST(h.ts AS DATE) AS sale_date,
+       CASE WHEN h.payment_method IS NULL THEN NULL ELSE
+         array_to_string(list_transform(regexp_extract_all(h.payment_method, '([[:alpha:]]+|[^[:alpha:]]+)'),
+           lambda x: CASE WHEN regexp_matches(x, '^[[:alpha:]]') THEN upper(x[1]) || lower(x[2:]) ELSE x END), '') END
+         AS payment_method,
+       CAST(coalesce((SELECT sum(total) FROM l WHERE l.sale_id = h.sale_id), 0) AS DECIMAL(18,2)) AS total_amount
+FROM h"""
+
+BASKET_PAIRS_SQL = f"""
+WITH l AS ({S.sale_lines()}), b AS (SELECT DISTINCT sale_id, sku FROM l)
+SELECT a.sku AS sku_a, c.sku AS sku_b, count(*) AS support
+FROM b a JOIN b c ON a.sale_id = c.sale_id AND a.sku < c.sku
+GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+ADMIN_KPIS_SQL = f"""
+WITH l AS ({S.sale_lines()}),
+p AS (SELECT * FROM payments
+      WHERE {S.day_first('date')} >= DATE '2025-11-01' AND {S.day_first('date')} < DATE '2025-12-01'),
+shop AS (SELECT coalesce(sum(l.total), 0) AS r FROM l JOIN sale_headers h USING (sale_id)
+         WHERE h.ts >= TIMESTAMP '2025-11-01' AND h.ts < TIMESTAMP '2025-12-01')
+SELECT (SELECT count(*) FROM members) AS total_members, (SELECT count(*) FROM staff) AS total_staff,
+       (SELECT count(*) FROM packages) AS total_packages,
+       (SELECT CAST(coalesce(sum({S.plain_money('total')}), 0) AS DECIMAL(18,2)) FROM p) AS revenue_from_memberships,
+       CAST((SELECT coalesce(sum(amount), 0) FROM p) + (SELECT r FROM shop) AS DECIMAL(18,2)) AS monthly_revenue"""

@@ -70,3 +70,54 @@ def member_visits(events: str = "attendance_events", people: str = "members", ke
   SELECT ci.{key}, ci.visit_date, ci.ci_ts AS check_in, co.co_ts AS check_out
   FROM ci LEFT JOIN co ON ci.{key} = co.{key} AND ci.visit_date = co.visit_date
   WHERE ci.{key} IN (SELECT {key} FROM {people})"""
+
+
+PRICE_LIST = """
+  SELECT 'R_' || CAST(id AS VARCHAR) AS sku, stock_type AS name,
+         CAST(cost_per_serving + profit_per_serving AS DECIMAL(18,2)) AS price, 'item' AS kind
+  FROM inventory
+  UNION ALL
+  SELECT 'C_' || CAST(product_id AS VARCHAR), product_name, CAST(final_price AS DECIMAL(18,2)), 'product'
+  FROM custom_products"""
+
+RESOLVED_LINES = """
+  WITH clicks AS (SELECT sale_id, sku, quantity, lower(action) AS act, _seq FROM cart_events
+                  WHERE sku IS NOT NULL AND trim(sku) <> '' AND lower(action) IN ('add', 'remove')),
+  lastc AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sale_id, sku ORDER BY _seq DESC) AS rn
+                           FROM clicks) WHERE rn = 1 AND act = 'add'),
+  lr AS (SELECT sale_id, sku, max(_seq) FILTER (WHERE act = 'remove') AS last_remove FROM clicks GROUP BY 1, 2),
+  pos AS (SELECT c.sale_id, c.sku, min(c._seq) AS position FROM clicks c JOIN lr USING (sale_id, sku)
+          WHERE c.act = 'add' AND (lr.last_remove IS NULL OR c._seq > lr.last_remove) GROUP BY 1, 2)
+  SELECT l.sale_id, l.sku, l.quantity, p.position FROM lastc l JOIN pos p USING (sale_id, sku)"""
+
+
+def sale_lines(headers: str = "sale_headers") -> str:
+    """Kept, priced lines of sales in ``headers``, numbered from 0 in cart order."""
+    return f"""
+  WITH r AS ({RESOLVED_LINES}), cat AS ({PRICE_LIST})
+  SELECT r.sale_id,
+         CAST(row_number() OVER (PARTITION BY r.sale_id ORDER BY r.position) - 1 AS INTEGER) AS position,
+         r.sku, cat.name, CAST(r.quantity AS INTEGER) AS quantity, cat.price,
+         CAST(cat.price * r.quantity AS DECIMAL(18,2)) AS total
+  FROM r JOIN cat ON cat.sku = r.sku
+  WHERE cat.price IS NOT NULL AND r.quantity >= 1 AND r.sale_id IN (SELECT sale_id FROM {headers})"""
+
+
+RECIPE_ELEMENTS = """
+  WITH src AS (
+    SELECT product_id, ingredients,
+           CASE WHEN json_valid(ingredients) AND json_type(ingredients) = 'ARRAY' THEN ingredients END AS arr
+    FROM custom_products),
+  el AS (SELECT product_id, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS position, arr FROM src
+         WHERE arr IS NOT NULL),
+  e AS (SELECT product_id, position, json_extract(arr, '$[' || position || ']') AS obj FROM el),
+  bad AS (SELECT DISTINCT product_id FROM e WHERE json_type(obj) <> 'OBJECT')
+  SELECT product_id, CAST(position AS INTEGER) AS position,
+         CASE WHEN regexp_matches(trim(json_extract_string(obj, '$.id')), '^[0-9]+$')
+              THEN CAST(trim(json_extract_string(obj, '$.id')) AS BIGINT) END AS item_id,
+         json_extract_string(obj, '$.name') AS ingredient_name,
+         CASE WHEN regexp_matches(trim(json_extract_string(obj, '$.price')), '^-?[0-9]+([.][0-9]+)?$')
+              THEN CAST(trim(json_extract_string(obj, '$.price')) AS DECIMAL(18,2)) END AS frozen_price,
+         CASE WHEN regexp_matches(trim(json_extract_string(obj, '$.quantity')), '^-?[0-9]+([.][0-9]+)?$')
+              THEN CAST(trim(json_extract_string(obj, '$.quantity')) AS DECIMAL(18,3)) END AS servings_used
+  FROM e WHERE product_id NOT IN (SELECT product_id FROM bad)"""
