@@ -22,7 +22,8 @@ from memberflow.functions.parsing import day_first_date, plain_decimal
 from memberflow.operators.sizing import small
 from memberflow.schemas import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def zero() -> F.Column:
+    return F.lit(0).cast(MONEY)
 
 
 def package_terms(packages: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def package_terms(packages: DataFrame) -> DataFrame:
 
 
 def money0(col) -> F.Column:
-    return F.coalesce(F.col(col) if isinstance(col, str) else col, ZERO)
+    return F.coalesce(F.col(col) if isinstance(col, str) else col, zero())
 
 
 def stored_total(amount="amount", package_discount="package_discount",
@@ -51,7 +52,7 @@ def receipt_figures(payments: DataFrame) -> DataFrame:
     net_package = (money0("amount") - money0("package_discount")).cast(MONEY)
     net_extras = F.when(money0("additional_cost") > 0,
                         money0("additional_cost") - money0("additional_discount")
-                        ).otherwise(ZERO).cast(MONEY)
+                        ).otherwise(zero()).cast(MONEY)
     return (payments.withColumn("net_package", net_package)
             .withColumn("net_extras", net_extras)
             .withColumn("receipt_total", (F.col("net_package") + F.col("net_extras")).cast(MONEY))
@@ -112,7 +113,7 @@ def membership_status(members: DataFrame, payments: DataFrame, packages: DataFra
         "member_id",
         F.when(has_pay, F.col("member_name")).otherwise(F.col("m_name")).alias("member_name"),
         F.when(has_pay, F.col("package")).otherwise(F.col("m_package")).alias("package"),
-        F.when(has_pay, F.col("amount")).otherwise(F.coalesce("m_price", ZERO)).cast(MONEY).alias("amount"),
+        F.when(has_pay, F.col("amount")).otherwise(F.coalesce("m_price", zero())).cast(MONEY).alias("amount"),
         F.when(has_pay, F.col("payment_date")).otherwise(F.lit(as_of_day)).alias("payment_date"),
         F.when(has_pay, F.col("expiry_date")).alias("expiry_date"),
         F.when(has_pay, F.greatest(F.lit(0), F.col("d"))).otherwise(F.lit(0)).cast("int").alias("remaining_days"),
