@@ -70,6 +70,19 @@ def attendance_board(spark: SparkSession, root: str, day=dt.date(2025, 6, 15)) -
         F.when(F.col("check_out").isNotNull(), F.lit("Completed")).otherwise(F.lit("In Progress")).alias("status"))
 
 
+def staff_attendance_board(spark: SparkSession, root: str, day=dt.date(2025, 6, 15)) -> DataFrame:
+    """One day's staff visits for the front desk: name, staff type, times, status."""
+    day = to_day(day)
+    staff = t(spark, root, "staff")
+    visits = V.staff_visits(_events(spark, root, "staff_attendance_events", day, day), staff)
+    names = staff.select("username", F.col("name").alias("staff_name")).dropDuplicates(["username"])
+    return visits.where(F.col("visit_date") == F.lit(day)).join(names, "username", "left").select(
+        "username", "staff_name", "staff_type",
+        F.date_format("check_in", "HH:mm:ss").alias("check_in_time"),
+        F.coalesce(F.date_format("check_out", "HH:mm:ss"), F.lit("Not checked out")).alias("check_out_time"),
+        F.when(F.col("check_out").isNotNull(), F.lit("Completed")).otherwise(F.lit("In Progress")).alias("status"))
+
+
 def _daily_counts(visits: DataFrame, name: str) -> DataFrame:
     return visits.groupBy("visit_date").agg(F.count(F.lit(1)).alias(name))
 

@@ -177,10 +177,23 @@ def verify_payments(spark: SparkSession, root: str, month: str = "2025-02") -> D
             .select("_seq", "member_id", "date", "total"))
 
 
-def revenue_trend(spark: SparkSession, root: str, as_of=REPORT_CLOCK, months: int = 6) -> DataFrame:
-    """Net membership revenue for each of the last ``months`` calendar months."""
+def revenue_trend(spark: SparkSession, root: str, as_of=REPORT_CLOCK, months: int = 6,
+                  step: str = "month") -> DataFrame:
+    """Net membership revenue for each of the last ``months`` calendar months,
+    oldest first, zero-filled.
+
+    ``step='30d'`` instead steps back 30 days at a time from ``as_of`` and
+    reports the month of each step, as the original dashboard did; that
+    repeats or skips a month when 30 days do not match the calendar.
+    """
     last = to_day(as_of).replace(day=1)
-    cal = month_calendar(spark, last, months)
+    if step == "month":
+        cal = month_calendar(spark, last, months)
+    else:
+        day = to_day(as_of)
+        cal = spark.range(months).select(
+            F.trunc(F.date_sub(F.lit(day), (F.lit(months - 1) - F.col("id")).cast("int") * 30), "month")
+            .alias("month"), F.col("id").alias("_i"))
     p = t(spark, root, "payments").select(
         F.trunc(day_first_date("date"), "month").alias("month"), plain_decimal("total").alias("v"))
     sums = p.where(F.col("month").isNotNull()).groupBy("month").agg(F.sum("v").alias("revenue"))

@@ -8,7 +8,8 @@ from memberflow.functions.parsing import (PHONE_SHAPE, day_first_date, integer_t
                                           iso_date, measure, plain_decimal)
 from memberflow.functions.text import digits_only, normalised_name
 from memberflow.operators import quality as Q
-from memberflow.operators.catalog import recipe_lines
+from memberflow.operators.catalog import recipe_lines, unit_price
+from memberflow.operators.tables import ROSTER_COLUMNS
 from memberflow.operators.sequences import number_rows
 from memberflow.operators.sizing import small
 from memberflow.plans import REPORT_DAY
@@ -340,3 +341,23 @@ def active_products(spark: SparkSession, root: str) -> DataFrame:
 def active_only(df: DataFrame, flag: str = "is_active") -> DataFrame:
     """Rows whose flag is true (NULL counts as inactive)."""
     return df.where(F.coalesce(F.col(flag), F.lit(False)))
+
+
+def package_roster(spark: SparkSession, root: str) -> DataFrame:
+    """The package list's display columns, in list order."""
+    return t(spark, root, "packages").select(*ROSTER_COLUMNS["packages"], F.col("_seq").alias("list_order"))
+
+
+def inventory_roster(spark: SparkSession, root: str) -> DataFrame:
+    """The stock list's display columns with the selling price of a serving."""
+    inv = t(spark, root, "inventory")
+    return inv.select(*ROSTER_COLUMNS["inventory"], unit_price().alias("selling_price"))
+
+
+def staff_roster(spark: SparkSession, root: str) -> DataFrame:
+    """The staff list numbered from 1 in arrival order, with canonical privileges."""
+    s = t(spark, root, "staff")
+    tokens = Q.privilege_tokens("privileges")
+    numbered = number_rows(s, "_seq", start=1, out="row_number")
+    return numbered.select("row_number", "username", "name", "phone", "staff_type",
+                           Q.canonical_privileges(tokens).alias("privileges"))
