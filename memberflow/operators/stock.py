@@ -94,8 +94,35 @@ def precheck(headers: DataFrame, lines: DataFrame, inventory: DataFrame,
     return j.select("sale_id", reason.alias("reject_reason"))
 
 
+def _decide(rows: DataFrame) -> DataFrame:
+    """One decision pass over ``sale_id, item_id, T, P, stock, state`` rows.
+
+    Running sums per item (blocked) give each row the accepted and undecided
+    demand of earlier sales; a window per sale (one sale's items, bounded by
+    its cart) combines its items' verdicts.  Rejected rows add nothing.  The
+    input is read once, so passes can be chained without recomputation.
+    """
+    state, T = F.col("state"), F.col("T")
+    marked = rows.select(
+        *rows.columns,
+        F.when(state == 1, T).otherwise(0).alias("t_acc"),
+        F.when(state == 0, F.greatest(T, F.lit(0))).otherwise(0).alias("t_pos"),
+        F.when(state == 0, F.least(T, F.lit(0))).otherwise(0).alias("t_neg"))
+    swept = running(marked, ["item_id"], "sale_id",
+                    {"acc": ("sum", "t_acc"), "upos": ("sum", "t_pos"), "uneg": ("sum", "t_neg")},
+                    inclusive=False)
+    left = F.col("stock") - F.col("acc")
+    bad = (state == 0) & (F.col("P") > left - F.col("uneg"))
+    ok = (state != 0) | (F.col("P") <= left - F.col("upos"))
+    per_sale = Window.partitionBy("sale_id")
+    any_bad = F.max(bad.cast("int")).over(per_sale) == 1
+    all_ok = F.min(ok.cast("int")).over(per_sale) == 1
+    new_state = (F.when(state != 0, state).when(any_bad, F.lit(2)).when(all_ok, F.lit(1)).otherwise(F.lit(0)))
+    return swept.select(*[c for c in rows.columns if c != "state"], new_state.alias("state"))
+
+
 def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
-           max_rounds: int = 100_000) -> tuple[DataFrame, DataFrame]:
+           max_rounds: int = 100_000, passes: int = 1) -> tuple[DataFrame, DataFrame]:
     """All-or-nothing settlement in ``sale_id`` order.
 
     ``candidates``: ``sale_id`` of sales that passed the pre-checks.
@@ -104,73 +131,66 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
 
     A running sum is not enough: a rejected sale frees stock for later ones,
     and a per-item fold is not enough either, since one sale spans several
-    items.  The decision runs in rounds.  For an undecided sale and item, the
+    items.  The decision runs in passes.  For an undecided sale and item, the
     stock left lies between ``stock - accepted_before - positive_undecided_before``
     and ``stock - accepted_before - negative_undecided_before``.  A sale whose
     peak need fits the low end on every item is accepted; one whose need
     exceeds the high end on some item is rejected; the rest wait.  The
-    earliest undecided sale has exact bounds, so every round decides at least
+    earliest undecided sale has exact bounds, so every pass decides at least
     one sale and the result is exact.
 
-    After each round, accepted rows before an item's earliest undecided sale
-    are folded into that item's stock and decided rows are dropped, so later
-    rounds only touch the contested tail of each item.  Running sums per item
-    are blocked (see ``running``), so a hot item spreads over many tasks.
-    Each round cuts lineage by writing its state to the shared checkpoint folder.  Raises if ``max_rounds`` is
-    reached rather than return an approximation.
+    Each round runs ``passes`` passes and writes its state to the shared
+    checkpoint folder, which cuts lineage (the blocked running sums read their
+    input twice, so chaining many passes would recompute earlier ones).  Before each round, accepted rows
+    before an item's earliest undecided sale are folded into that item's
+    stock and rejected rows are dropped (their verdicts are written aside),
+    so later rounds only touch the contested tail of each item.  Running sums
+    per item are blocked (see ``running``), so a hot item spreads over many
+    tasks.  Raises if ``max_rounds`` passes do not decide every sale rather
+    than return an approximation.
 
     Returns ``(verdicts, closing)``: ``sale_id, accepted`` for the candidates
     and ``item_id, stock, sold`` for every opening item.
     """
     demand = materialize(demand.join(candidates, "sale_id", "left_semi"), "settle-demand")
-    rows = materialize(demand.join(small(opening), "item_id").withColumn("state", F.lit(0)),
-                       "settle-round")
-    decided = []
-    rounds, undecided = 0, rows.count()
+    rows = materialize(demand.join(small(opening), "item_id").withColumn("state", F.lit(0))
+                       .withColumn("kind", F.lit("row")), "settle-round")
+    cols = ["sale_id", "item_id", "T", "P", "stock", "state"]
+    paths, passes_done = [rows], 0
+    undecided = rows.where(F.col("state") == 0).count()
     while undecided:
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
-        state, T = F.col("state"), F.col("T")
-        marked = rows.select(
-            "sale_id", "item_id", "T", "P", "stock", "state",
-            F.when(state == 1, T).otherwise(0).alias("t_acc"),
-            F.when(state == 0, F.greatest(T, F.lit(0))).otherwise(0).alias("t_pos"),
-            F.when(state == 0, F.least(T, F.lit(0))).otherwise(0).alias("t_neg"))
-        swept = running(marked, ["item_id"], "sale_id",
-                        {"acc": ("sum", "t_acc"), "upos": ("sum", "t_pos"), "uneg": ("sum", "t_neg")},
-                        inclusive=False)
-        left = F.col("stock") - F.col("acc")
-        per_sale = (swept.where(state == 0)
-                    .select("sale_id", (F.col("P") <= left - F.col("upos")).alias("ok"),
-                            (F.col("P") > left - F.col("uneg")).alias("bad"))
-                    .groupBy("sale_id")
-                    .agg(F.when(F.bool_or("bad"), F.lit(2)).when(F.bool_and("ok"), F.lit(1))
-                         .otherwise(F.lit(0)).alias("new_state"))
-                    .where(F.col("new_state") != 0))
-        per_sale = materialize(per_sale, "settle-decided")
-        decided.append(per_sale.select("sale_id", (F.col("new_state") == 1).alias("accepted")))
-        updated = (rows.join(per_sale, "sale_id", "left")
-                   .withColumn("state", F.when(state == 0, F.coalesce("new_state", F.lit(0)))
-                               .otherwise(state))
-                   .drop("new_state").where(F.col("state") != 2))
-        frontier = (updated.where(F.col("state") == 0).groupBy("item_id")
-                    .agg(F.min("sale_id").alias("_front")))
-        with_front = updated.join(frontier, "item_id", "left")
-        settled = (F.col("state") == 1) & (F.col("_front").isNull() | (F.col("sale_id") < F.col("_front")))
-        folded = with_front.where(settled).groupBy("item_id").agg(F.sum("T").alias("_used"))
-        rows = (with_front.where(~settled).join(folded, "item_id", "left")
+        live = rows.where(F.col("kind") == "row").select(*cols)
+        frontier = live.where(F.col("state") == 0).groupBy("item_id").agg(F.min("sale_id").alias("_front"))
+        marked = live.join(frontier, "item_id", "left")
+        settled = (F.col("state") == 2) | ((F.col("state") == 1) & (
+            F.col("_front").isNull() | (F.col("sale_id") < F.col("_front"))))
+        folded = (marked.where(settled & (F.col("state") == 1)).groupBy("item_id")
+                  .agg(F.sum("T").alias("_used")))
+        kept = (marked.where(~settled).join(folded, "item_id", "left")
                 .select("sale_id", "item_id", "T", "P",
                         (F.col("stock") - F.coalesce(F.col("_used"), F.lit(0))).cast(QTY).alias("stock"),
                         "state"))
-        rows = materialize(rows, "settle-round")
-        undecided = rows.where(F.col("state") == 0).count()
-        LOG.info("settlement round %d: %d undecided rows", rounds, undecided)
-    parts = decided[0] if decided else candidates.select("sale_id", F.lit(True).alias("accepted")).limit(0)
-    for part in decided[1:]:
-        parts = parts.unionByName(part)
-    verdicts = (candidates.join(parts, "sale_id", "left")
-                .select("sale_id", F.coalesce(F.col("accepted"), F.lit(True)).alias("accepted")))
+        aside = (marked.where(settled).select("sale_id", "state").distinct()
+                 .select("sale_id", F.lit(None).cast("bigint").alias("item_id"),
+                         F.lit(None).cast(QTY).alias("T"), F.lit(None).cast(QTY).alias("P"),
+                         F.lit(None).cast(QTY).alias("stock"), "state", F.lit("verdict").alias("kind")))
+        cur = kept
+        for _ in range(passes):
+            passes_done += 1
+            if passes_done > max_rounds:
+                raise RuntimeError(f"settlement did not converge in {max_rounds} passes")
+            cur = _decide(cur)
+        rows = materialize(cur.withColumn("kind", F.lit("row")).unionByName(aside), "settle-round")
+        paths.append(rows)
+        undecided = rows.where((F.col("kind") == "row") & (F.col("state") == 0)).count()
+        LOG.info("settlement after %d passes: %d undecided rows", passes_done, undecided)
+    every = paths[0]
+    for part in paths[1:]:
+        every = every.unionByName(part)
+    sale_state = (every.where((F.col("kind") == "verdict") | (F.col("state") != 0))
+                  .groupBy("sale_id").agg(F.max("state").alias("state")))
+    verdicts = (candidates.join(sale_state, "sale_id", "left")
+                .select("sale_id", (F.coalesce(F.col("state"), F.lit(1)) == 1).alias("accepted")))
     sold = (demand.join(verdicts.where("accepted"), "sale_id", "left_semi")
             .groupBy("item_id").agg(F.sum("T").cast(QTY).alias("sold")))
     closing = (opening.join(sold, "item_id", "left")
