@@ -17,14 +17,23 @@ _MERGE = {"sum": lambda a, b: a + b, "max": F.greatest, "min": F.least}
 
 
 def running(df: DataFrame, keys: list[str], order: str, specs: dict[str, tuple[str, str]],
-            block: int = DEFAULT_BLOCK, inclusive: bool = True) -> DataFrame:
+            block: int = DEFAULT_BLOCK, inclusive: bool = True, blocked: bool = True) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` (an integral column; rows
     with equal ``order`` must not need ordering among themselves).
 
     ``specs`` maps output name -> (``'sum'`` | ``'max'`` | ``'min'``, input column).
     ``inclusive=False`` covers only rows strictly before the current one; an
-    empty frame gives NULL for max/min and 0 for sums.
+    empty frame gives NULL for max/min and 0 for sums.  ``blocked=False`` uses
+    one window per key, for callers that know the whole input is small.
     """
+    if not blocked:
+        upto = Window.currentRow if inclusive else -1
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
+        cols = []
+        for out, (fn, src) in specs.items():
+            value = _AGG[fn](src).over(w)
+            cols.append((F.coalesce(value, F.lit(0)) if fn == "sum" else value).alias(out))
+        return df.select(*df.columns, *cols)
     with_block = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
     totals = with_block.groupBy(*keys, "_blk").agg(
         *[_AGG[fn](src).alias(f"_bt_{out}") for out, (fn, src) in specs.items()])

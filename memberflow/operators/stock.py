@@ -94,7 +94,7 @@ def precheck(headers: DataFrame, lines: DataFrame, inventory: DataFrame,
     return j.select("sale_id", reason.alias("reject_reason"))
 
 
-def _decide(rows: DataFrame) -> DataFrame:
+def _decide(rows: DataFrame, blocked: bool = True) -> DataFrame:
     """One decision pass over ``sale_id, item_id, T, P, stock, state`` rows.
 
     Running sums per item (blocked) give each row the accepted and undecided
@@ -110,7 +110,7 @@ def _decide(rows: DataFrame) -> DataFrame:
         F.when(state == 0, F.least(T, F.lit(0))).otherwise(0).alias("t_neg"))
     swept = running(marked, ["item_id"], "sale_id",
                     {"acc": ("sum", "t_acc"), "upos": ("sum", "t_pos"), "uneg": ("sum", "t_neg")},
-                    inclusive=False)
+                    inclusive=False, blocked=blocked)
     left = F.col("stock") - F.col("acc")
     bad = (state == 0) & (F.col("P") > left - F.col("uneg"))
     ok = (state != 0) | (F.col("P") <= left - F.col("upos"))
@@ -121,8 +121,58 @@ def _decide(rows: DataFrame) -> DataFrame:
     return swept.select(*[c for c in rows.columns if c != "state"], new_state.alias("state"))
 
 
+def _milli(col: str) -> F.Column:
+    """A DECIMAL(18,3) amount as exact whole thousandths."""
+    return (F.col(col) * F.lit(1000)).cast("bigint")
+
+
+def _finish_in_order(rows: DataFrame) -> DataFrame:
+    """Decide the remaining sales by folding their rows in ``sale_id`` order.
+
+    ``rows`` hold the contested tail after folding: each item's rows carry the
+    stock left at the item's first remaining sale, accepted sales after it
+    still consume, and undecided sales are taken in order.  Runs as one
+    ordered task, so it is only used on a tail of bounded size.
+    """
+    def fold(batches):
+        import pandas as pd
+
+        left, out = {}, []
+        sale, parts = None, []
+
+        def close(sid, items):
+            for item, _t, _p, stock, _s in items:
+                left.setdefault(item, stock)
+            if items[0][4] == 1:
+                for item, t_need, _p, _st, _s in items:
+                    left[item] -= t_need
+                return
+            fits = all(p_need <= left[item] for item, _t, p_need, _st, _s in items)
+            if fits:
+                for item, t_need, _p, _st, _s in items:
+                    left[item] -= t_need
+            out.append((sid, 1 if fits else 2))
+
+        for pdf in batches:
+            for row in zip(pdf["sale_id"].tolist(), pdf["item_id"].tolist(), pdf["T"].tolist(),
+                           pdf["P"].tolist(), pdf["stock"].tolist(), pdf["state"].tolist()):
+                if row[0] != sale:
+                    if sale is not None:
+                        close(sale, parts)
+                    sale, parts = row[0], []
+                parts.append(row[1:])
+        if sale is not None:
+            close(sale, parts)
+        yield pd.DataFrame(out, columns=["sale_id", "state"])
+
+    ordered = rows.repartition(1).sortWithinPartitions("sale_id", "item_id")
+    return ordered.mapInPandas(fold, "sale_id long, state int")
+
+
 def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
-           max_rounds: int = 100_000, passes: int = 1) -> tuple[DataFrame, DataFrame]:
+           max_rounds: int = 100_000, passes: int = 1,
+           finish_rows: int = 20_000, window_rows: int = 1_000_000,
+           fold_every: int = 4) -> tuple[DataFrame, DataFrame]:
     """All-or-nothing settlement in ``sale_id`` order.
 
     ``candidates``: ``sale_id`` of sales that passed the pre-checks.
@@ -146,43 +196,67 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
     stock and rejected rows are dropped (their verdicts are written aside),
     so later rounds only touch the contested tail of each item.  Running sums
     per item are blocked (see ``running``), so a hot item spreads over many
-    tasks.  Raises if ``max_rounds`` passes do not decide every sale rather
-    than return an approximation.
+    tasks; while at most ``window_rows`` rows are live, no item can hold more,
+    so a plain window per item is used instead and decided rows are folded
+    only every ``fold_every`` passes.  Once at most ``finish_rows`` rows remain in the contested tails,
+    they are decided exactly by one ordered fold (``_finish_in_order``); the
+    bound keeps that single task small whatever the data size.  Raises if
+    ``max_rounds`` passes do not decide every sale rather than return an
+    approximation.
 
     Returns ``(verdicts, closing)``: ``sale_id, accepted`` for the candidates
     and ``item_id, stock, sold`` for every opening item.
     """
     demand = materialize(demand.join(candidates, "sale_id", "left_semi"), "settle-demand")
-    rows = materialize(demand.join(small(opening), "item_id").withColumn("state", F.lit(0))
-                       .withColumn("kind", F.lit("row")), "settle-round")
+    # Servings have three decimals; as whole thousandths they are exact BIGINTs,
+    # whose running sums stay in primitive arithmetic (wide decimals do not).
+    start = demand.select("sale_id", "item_id", _milli("T").alias("T"), _milli("P").alias("P")).join(
+        small(opening.select("item_id", _milli("stock").alias("stock"))), "item_id")
+    rows = materialize(start.withColumn("state", F.lit(0)).withColumn("kind", F.lit("row")), "settle-round")
     cols = ["sale_id", "item_id", "T", "P", "stock", "state"]
     paths, passes_done = [rows], 0
-    undecided = rows.where(F.col("state") == 0).count()
+    counts = rows.agg(F.count(F.when(F.col("state") == 0, 1)).alias("u"), F.count(F.lit(1)).alias("n")).collect()[0]
+    undecided, live_rows = counts["u"], counts["n"]
     while undecided:
         live = rows.where(F.col("kind") == "row").select(*cols)
-        frontier = live.where(F.col("state") == 0).groupBy("item_id").agg(F.min("sale_id").alias("_front"))
-        marked = live.join(frontier, "item_id", "left")
-        settled = (F.col("state") == 2) | ((F.col("state") == 1) & (
-            F.col("_front").isNull() | (F.col("sale_id") < F.col("_front"))))
-        folded = (marked.where(settled & (F.col("state") == 1)).groupBy("item_id")
-                  .agg(F.sum("T").alias("_used")))
-        kept = (marked.where(~settled).join(folded, "item_id", "left")
-                .select("sale_id", "item_id", "T", "P",
-                        (F.col("stock") - F.coalesce(F.col("_used"), F.lit(0))).cast(QTY).alias("stock"),
-                        "state"))
-        aside = (marked.where(settled).select("sale_id", "state").distinct()
-                 .select("sale_id", F.lit(None).cast("bigint").alias("item_id"),
-                         F.lit(None).cast(QTY).alias("T"), F.lit(None).cast(QTY).alias("P"),
-                         F.lit(None).cast(QTY).alias("stock"), "state", F.lit("verdict").alias("kind")))
+        small_tail = live_rows <= window_rows
+        fold_now = live_rows <= finish_rows or not small_tail or passes_done % fold_every == 0
+        if fold_now:
+            frontier = live.where(F.col("state") == 0).groupBy("item_id").agg(F.min("sale_id").alias("_front"))
+            marked = live.join(frontier, "item_id", "left")
+            settled = (F.col("state") == 2) | ((F.col("state") == 1) & (
+                F.col("_front").isNull() | (F.col("sale_id") < F.col("_front"))))
+            folded = (marked.where(settled & (F.col("state") == 1)).groupBy("item_id")
+                      .agg(F.sum("T").alias("_used")))
+            kept = (marked.where(~settled).join(folded, "item_id", "left")
+                    .select("sale_id", "item_id", "T", "P",
+                            (F.col("stock") - F.coalesce(F.col("_used"), F.lit(0))).alias("stock"), "state"))
+            aside = (marked.where(settled).select("sale_id", "state").distinct()
+                     .select("sale_id", F.lit(None).cast("bigint").alias("item_id"),
+                             F.lit(None).cast("bigint").alias("T"), F.lit(None).cast("bigint").alias("P"),
+                             F.lit(None).cast("bigint").alias("stock"), "state", F.lit("verdict").alias("kind")))
+        else:
+            kept, aside = live, None
+        if live_rows <= finish_rows:
+            last = _finish_in_order(kept).select(
+                "sale_id", F.lit(None).cast("bigint").alias("item_id"), F.lit(None).cast("bigint").alias("T"),
+                F.lit(None).cast("bigint").alias("P"), F.lit(None).cast("bigint").alias("stock"), "state",
+                F.lit("verdict").alias("kind"))
+            paths.append(materialize(last.unionByName(aside), "settle-finish"))
+            LOG.info("settlement finished %d rows in order after %d passes", live_rows, passes_done)
+            break
         cur = kept
         for _ in range(passes):
             passes_done += 1
             if passes_done > max_rounds:
                 raise RuntimeError(f"settlement did not converge in {max_rounds} passes")
-            cur = _decide(cur)
-        rows = materialize(cur.withColumn("kind", F.lit("row")).unionByName(aside), "settle-round")
+            cur = _decide(cur, blocked=not small_tail)
+        out = cur.withColumn("kind", F.lit("row"))
+        rows = materialize(out.unionByName(aside) if aside is not None else out, "settle-round")
         paths.append(rows)
-        undecided = rows.where((F.col("kind") == "row") & (F.col("state") == 0)).count()
+        counts = rows.where(F.col("kind") == "row").agg(
+            F.count(F.when(F.col("state") == 0, 1)).alias("u"), F.count(F.lit(1)).alias("n")).collect()[0]
+        undecided, live_rows = counts["u"], counts["n"]
         LOG.info("settlement after %d passes: %d undecided rows", passes_done, undecided)
     every = paths[0]
     for part in paths[1:]:
@@ -200,20 +274,19 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
 
 
 def settle_sales(headers: DataFrame, lines: DataFrame, inventory: DataFrame, products: DataFrame,
-                 opening: DataFrame | None = None, max_rounds: int = 100_000
-                 ) -> tuple[DataFrame, DataFrame]:
+                 opening: DataFrame | None = None, **settle_options) -> tuple[DataFrame, DataFrame]:
     """Verdicts (``sale_id, accepted, reject_reason``) and closing stock
     (``item_id, stock, sold``) for the sales in ``headers``.
 
     ``lines`` are resolved cart lines; ``opening`` defaults to the inventory's
-    servings.
+    servings; ``settle_options`` go to ``settle``.
     """
     opening = opening if opening is not None else opening_stock(inventory)
     lines = lines.join(headers.select("sale_id"), "sale_id", "left_semi")
     checked = materialize(precheck(headers, lines, inventory, products), "settle-precheck")
     candidates = checked.where(F.col("reject_reason").isNull()).select("sale_id")
     demand = sale_item_needs(line_needs(lines.join(candidates, "sale_id", "left_semi"), products))
-    verdicts, closing = settle(candidates, demand, opening, max_rounds)
+    verdicts, closing = settle(candidates, demand, opening, **settle_options)
     out = (checked.join(verdicts, "sale_id", "left")
            .select("sale_id",
                    F.when(F.col("reject_reason").isNull(), F.col("accepted")).otherwise(F.lit(False)).alias("accepted"),

@@ -4,6 +4,8 @@ import decimal
 import json
 import random
 
+import pytest
+
 from memberflow.operators import carts as C
 from memberflow.operators import stock as K
 from tests.helpers import table
@@ -84,12 +86,17 @@ def serial_settle(sale_ids, clicks, inventory, products):
     return verdicts, stock
 
 
-def _run(spark, headers, clicks, inventory, products):
+# Rounds with blocked sums, rounds with one window per item, and the ordered
+# finish on a small tail must all give the serial answer.
+MODES = [dict(finish_rows=0, window_rows=0), dict(finish_rows=0), dict()]
+
+
+def _run(spark, headers, clicks, inventory, products, **options):
     h = table(spark, "sale_headers", headers)
     ce = table(spark, "cart_events", clicks)
     inv = table(spark, "inventory", inventory)
     prod = table(spark, "custom_products", products)
-    verdicts, closing = K.settle_sales(h, C.resolve_carts(ce), inv, prod)
+    verdicts, closing = K.settle_sales(h, C.resolve_carts(ce), inv, prod, **options)
     return ({r.sale_id: (r.accepted, r.reject_reason) for r in verdicts.collect()},
             {r.item_id: r.stock for r in closing.collect()})
 
@@ -103,7 +110,7 @@ def test_hand_worked_sales(spark):
     clicks = [{"sale_id": s, "sku": k, "quantity": q, "action": "add", "_seq": i}
               for i, (s, k, q) in enumerate(carts, 1)]
     headers = [{"sale_id": s, "_seq": s} for s in range(1, 6)]
-    verdicts, closing = _run(spark, headers, clicks, inventory, products)
+    verdicts, closing = _run(spark, headers, clicks, inventory, products, finish_rows=0)
     assert verdicts == {1: (True, None), 2: (False, "stock"), 3: (False, "stock"), 4: (True, None),
                         5: (False, "unknown_item")}
     assert closing == {1: D(0), 2: D(0)}
@@ -131,11 +138,12 @@ def _random_case(seed, n_sales=24):
     return headers, clicks, inventory, products
 
 
-def test_random_carts_match_a_serial_fold(spark):
+@pytest.mark.parametrize("options", MODES)
+def test_random_carts_match_a_serial_fold(spark, options):
     for seed in (7, 11):
         headers, clicks, inventory, products = _random_case(seed)
         expected, stock = serial_settle([h["sale_id"] for h in headers], clicks, inventory, products)
-        got, closing = _run(spark, headers, clicks, inventory, products)
+        got, closing = _run(spark, headers, clicks, inventory, products, **options)
         assert got == expected, seed
         assert closing == stock, seed
 
