@@ -32,8 +32,9 @@ def title_words(col) -> Column:
 
 
 def normalised_name(col) -> Column:
-    """Trimmed, inner white space runs collapsed, lower-cased."""
-    return F.lower(F.regexp_replace(F.trim(_c(col)), r"\s+", " "))
+    """White space runs (tabs and Unicode spaces included) made one space,
+    trimmed, lower-cased by Unicode case mapping."""
+    return F.lower(F.trim(F.regexp_replace(_c(col), r"[\s\p{Z}]+", " ")))
 
 
 def digits_only(col) -> Column:

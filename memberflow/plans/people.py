@@ -13,6 +13,7 @@ from memberflow.operators.tables import ROSTER_COLUMNS
 from memberflow.operators.sequences import number_rows
 from memberflow.operators.sizing import small
 from memberflow.plans import REPORT_DAY
+from memberflow.plans import sqlparts as S
 from memberflow.plans.common import t, to_day
 from memberflow.schemas import MEMBER_EDIT_FIELDS, PRIVILEGES, RAW, STORED_TABLES
 from memberflow.sources.sinks import publish, read_published
@@ -67,9 +68,13 @@ def ingest_payments(spark: SparkSession, root: str, output_root: str | None = No
 
 
 def _staff_profile_flags() -> F.Column:
+    """Staff forms check every phone that is present, blank ones included."""
+    def bad_phone(c):
+        return F.col(c).isNotNull() & ~F.trim(F.col(c)).rlike(PHONE_SHAPE)
+
     return Q.failed_checks([
-        ("phone", Q.phone_fails("phone")),
-        ("next_of_kin_phone", Q.phone_fails("next_of_kin_phone")),
+        ("phone", bad_phone("phone")),
+        ("next_of_kin_phone", bad_phone("next_of_kin_phone")),
         ("age", ~F.col("age").between(18, 100)),
         ("salary", F.col("salary") < 0)])
 
@@ -361,3 +366,70 @@ def staff_roster(spark: SparkSession, root: str) -> DataFrame:
     numbered = number_rows(s, "_seq", start=1, out="row_number")
     return numbered.select("row_number", "username", "name", "phone", "staff_type",
                            Q.canonical_privileges(tokens).alias("privileges"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above;
+# tests compare each job with it.
+
+PRIVILEGE_MATRIX_SQL = """
+WITH p AS (SELECT unnest(['members', 'member_attendance', 'staff_attendance', 'payments', 'reports', 'staff',
+                          'sales', 'inventory', 'packages']) AS privilege),
+s AS (SELECT username, privileges,
+             list_transform(string_split(coalesce(privileges, ''), ','), lambda x: trim(x)) AS toks FROM staff)
+SELECT s.username, p.privilege,
+       coalesce(s.privileges IS NOT NULL AND list_contains(s.toks, p.privilege), false) AS granted,
+       coalesce(strpos(s.privileges, p.privilege) > 0, false) AS substring_match,
+       coalesce(strpos(s.privileges, p.privilege) > 0, false)
+         AND NOT coalesce(s.privileges IS NOT NULL AND list_contains(s.toks, p.privilege), false) AS over_granted
+FROM s, p"""
+
+DUPLICATE_MEMBERS_SQL = """
+WITH m AS (SELECT member_id, lower(trim(regexp_replace(name, '[[:space:]]+', ' ', 'g'))) AS n,
+                  regexp_replace(phone, '[^0-9]', '', 'g') AS p FROM members),
+k AS (SELECT * FROM m WHERE n IS NOT NULL AND n <> '' AND p IS NOT NULL AND p <> ''),
+g AS (SELECT n, p, min(member_id) AS canonical_id, count(*) AS group_size FROM k GROUP BY n, p HAVING count(*) >= 2)
+SELECT k.member_id, g.canonical_id, g.group_size FROM k JOIN g USING (n, p)"""
+
+BACKFILL_MEMBER_IDS_SQL = """
+SELECT _seq, member_id, 1000 + row_number() OVER (ORDER BY _seq) AS new_id FROM members"""
+
+ORPHAN_REFERENCES_SQL = f"""
+WITH rec AS ({S.RECIPE_ELEMENTS}),
+refs AS (
+  SELECT 'payments_member' AS relation, CAST(member_id AS VARCHAR) AS k,
+         member_id IN (SELECT member_id FROM members) AS hit FROM payments WHERE member_id IS NOT NULL
+  UNION ALL SELECT 'payment_requests_member', CAST(member_id AS VARCHAR), member_id IN (SELECT member_id FROM members)
+    FROM payment_requests WHERE member_id IS NOT NULL
+  UNION ALL SELECT 'member_edits_member', CAST(member_id AS VARCHAR), member_id IN (SELECT member_id FROM members)
+    FROM member_edits WHERE member_id IS NOT NULL
+  UNION ALL SELECT 'attendance_member', CAST(member_id AS VARCHAR), member_id IN (SELECT member_id FROM members)
+    FROM attendance_events WHERE member_id IS NOT NULL
+  UNION ALL SELECT 'staff_attendance_staff', username, username IN (SELECT username FROM staff)
+    FROM staff_attendance_events WHERE username IS NOT NULL
+  UNION ALL SELECT 'sale_staff', staff_name, staff_name IN (SELECT username FROM staff)
+    FROM sale_headers WHERE staff_name IS NOT NULL
+  UNION ALL SELECT 'cart_sale', CAST(sale_id AS VARCHAR), sale_id IN (SELECT sale_id FROM sale_headers)
+    FROM cart_events WHERE sale_id IS NOT NULL
+  UNION ALL SELECT 'cart_item', CAST(CAST(substr(sku, 3) AS BIGINT) AS VARCHAR),
+         CAST(substr(sku, 3) AS BIGINT) IN (SELECT id FROM inventory)
+    FROM cart_events WHERE starts_with(sku, 'R_') AND regexp_matches(substr(sku, 3), '^[0-9]+$')
+  UNION ALL SELECT 'cart_product', CAST(CAST(substr(sku, 3) AS BIGINT) AS VARCHAR),
+         CAST(substr(sku, 3) AS BIGINT) IN (SELECT product_id FROM custom_products)
+    FROM cart_events WHERE starts_with(sku, 'C_') AND regexp_matches(substr(sku, 3), '^[0-9]+$')
+  UNION ALL SELECT 'recipe_item', CAST(item_id AS VARCHAR), item_id IN (SELECT id FROM inventory)
+    FROM rec WHERE item_id IS NOT NULL),
+names AS (SELECT unnest(['payments_member', 'payment_requests_member', 'member_edits_member', 'attendance_member',
+                         'staff_attendance_staff', 'sale_staff', 'cart_sale', 'cart_item', 'cart_product',
+                         'recipe_item']) AS relation)
+SELECT n.relation, count(r.k) AS checked, count(r.k) FILTER (WHERE NOT r.hit) AS orphans,
+       count(DISTINCT r.k) FILTER (WHERE NOT r.hit) AS orphan_keys
+FROM names n LEFT JOIN refs r USING (relation) GROUP BY n.relation"""
+
+INGEST_PAYMENTS_SQL = f"""
+SELECT _seq, member_id, package, amount, additional_cost, package_discount, additional_discount,
+       {S.day_first('date')} AS date,
+       CASE WHEN regexp_matches(trim(total), '^-?[0-9]+([.][0-9]{{1,2}})?$') THEN CAST(trim(total) AS DECIMAL(18,2)) END
+         AS total_value,
+       CASE WHEN member_id NOT IN (SELECT member_id FROM members) THEN 'member'
+            WHEN {S.day_first('date')} IS NULL THEN 'date' END AS reject_reason
+FROM payments"""

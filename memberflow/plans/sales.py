@@ -145,21 +145,40 @@ def validate_sale_lines(lines: DataFrame, inventory: DataFrame, products: DataFr
     rules: a valid type, the id that type needs, a quantity and a price.
 
     ``item_type`` is ``item`` for ``R_`` skus and ``product`` for ``C_`` skus;
-    the price comes from the price list.
+    the id after the prefix is read as an integer and priced from the stock
+    item (cost plus profit) or the product (entered price) with that id.
     """
     kind = sku_kind("sku")
     ref = sku_number("sku")
-    catalog = small(price_list(inventory, products).select("sku", "price"))
-    out = lines.join(catalog, "sku", "left").select(
-        "sale_id", "sku", kind.alias("item_type"),
-        F.when(kind == "item", ref).alias("item_id"),
-        F.when(kind == "product", ref).alias("product_id"),
-        F.col("quantity").cast("int").alias("quantity"), "price")
+    catalog = small(price_list(inventory, products).select(F.col("kind").alias("item_type"), "ref_id", "price")
+                    .dropDuplicates(["item_type", "ref_id"]))
+    base = lines.select("sale_id", "sku", kind.alias("item_type"), ref.alias("ref_id"),
+                        F.col("quantity").cast("int").alias("quantity"))
+    out = base.join(catalog, ["item_type", "ref_id"], "left").select(
+        "sale_id", "sku", "item_type",
+        F.when(F.col("item_type") == "item", F.col("ref_id")).alias("item_id"),
+        F.when(F.col("item_type") == "product", F.col("ref_id")).alias("product_id"),
+        "quantity", "price")
     valid = (((F.col("item_type") == "item") & F.col("item_id").isNotNull())
              | (F.col("item_type") == "product")) & F.col("quantity").isNotNull() & F.col("price").isNotNull()
     return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def approx_top_skus(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Heavy-hitter skus of the till: those with at least ``share`` of all add
+    clicks, with their counts.
+
+    The counts are exact: a grouped count per sku is combined map-side and the
+    number of distinct skus is bounded by the price list plus junk text, so
+    no sketch is needed; an exact count meets any error bound.
+    """
+    adds = (t(spark, root, "cart_events").where((F.lower(F.col("action")) == "add") & F.col("sku").isNotNull())
+            .groupBy("sku").agg(F.count(F.lit(1)).alias("adds")))
+    total = adds.agg(F.sum("adds").alias("all_adds"))
+    return (attach_row(adds, total).where(F.col("adds") >= F.col("all_adds") * F.lit(share))
+            .select("sku", F.col("adds").cast("double").alias("approx_adds")))
+
+
 def basket_pairs(spark: SparkSession, root: str, min_support: int = 2) -> DataFrame:
     """Sales containing both of two distinct skus, for pairs in at least
     ``min_support`` sales.
@@ -297,3 +316,7 @@ SELECT (SELECT count(*) FROM members) AS total_members, (SELECT count(*) FROM st
        (SELECT count(*) FROM packages) AS total_packages,
        (SELECT CAST(coalesce(sum({S.plain_money('total')}), 0) AS DECIMAL(18,2)) FROM p) AS revenue_from_memberships,
        CAST((SELECT coalesce(sum(amount), 0) FROM p) + (SELECT r FROM shop) AS DECIMAL(18,2)) AS monthly_revenue"""
+
+APPROX_TOP_SKUS_SQL = """
+WITH a AS (SELECT sku, count(*) AS n FROM cart_events WHERE lower(action) = 'add' AND sku IS NOT NULL GROUP BY sku)
+SELECT sku, CAST(n AS DOUBLE) AS approx_adds FROM a WHERE n >= 0.01 * (SELECT sum(n) FROM a)"""
