@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_BLOCK = 1 << 12
+# Most blocks the carry-in window of a keyless order may hold: that window
+# runs in one task, so for a global order the block width grows with the data.
+MAX_BLOCKS = 200_000
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 _MERGE = {"sum": lambda a, b: a + b, "max": F.greatest, "min": F.least}
 
@@ -26,6 +29,8 @@ def running(df: DataFrame, keys: list[str], order: str, specs: dict[str, tuple[s
     empty frame gives NULL for max/min and 0 for sums.  ``blocked=False`` uses
     one window per key, for callers that know the whole input is small.
     """
+    if not keys and blocked:
+        block = max(block, _global_block_width(df, order))
     if not blocked:
         upto = Window.currentRow if inclusive else -1
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
@@ -58,6 +63,15 @@ def running(df: DataFrame, keys: list[str], order: str, specs: dict[str, tuple[s
     return joined.select(*df.columns, *cols)
 
 
+def _global_block_width(df: DataFrame, order: str) -> int:
+    """Block width for a keyless order: at most ``MAX_BLOCKS`` blocks over the
+    observed range (one small aggregate job)."""
+    lo, hi = df.agg(F.min(order), F.max(order)).collect()[0]
+    if lo is None:
+        return 1
+    return int((int(hi) - int(lo)) // MAX_BLOCKS + 1)
+
+
 def running_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, str],
                  block: int = DEFAULT_BLOCK, inclusive: bool = True) -> DataFrame:
     """Running sums per ``keys``; ``values`` maps output name -> input column."""
@@ -77,10 +91,10 @@ def number_rows(df: DataFrame, order: str, start: int = 1, out: str = "row_numbe
                     F.count(F.lit(1)).alias("n")).collect()[0]
     if bounds["n"] == 0:
         return df.withColumn(out, F.lit(None).cast("bigint"))
-    parts = max(1, bounds["n"] // block)
+    parts = min(MAX_BLOCKS, max(1, bounds["n"] // block))
     width = max(1, (bounds["hi"] - bounds["lo"] + 1) // parts + 1)
     keyed = (df.withColumn("_one", F.lit(1).cast("bigint"))
              .withColumn("_ord", F.col(order) - F.lit(bounds["lo"])))
-    numbered = running_sums(keyed, [], "_ord", {"_rn": "_one"}, block=width)
+    numbered = running(keyed, [], "_ord", {"_rn": ("sum", "_one")}, block=width)
     return numbered.withColumn(out, (F.col("_rn") + F.lit(start - 1)).cast("bigint")).drop(
         "_one", "_ord", "_rn")
