@@ -82,3 +82,46 @@ def test_member_changes_stream_applies_each_edit_once(spark, sf_small, workdir):
     _drain(J.start_member_changes(spark, feed, members, out, ck))
     got = J.read_members(spark, out, members).collect()
     assert bag(got) == bag(merge_member_edits(members, edits).collect())
+
+
+def test_staff_visit_stream_copies_staff_type(spark, sf_small, workdir):
+    events = load_table(spark, sf_small, "staff_attendance_events")
+    staff = load_table(spark, sf_small, "staff")
+    feed, out, ck = f"{workdir}/feed", f"{workdir}/out", f"{workdir}/ck"
+    events.write.parquet(f"{feed}/a")
+    last = events.agg(F.max("event_id"), F.max("ts")).collect()[0]
+    # Made up for the test: one event past the lateness that no visit rule counts.
+    table(spark, "staff_attendance_events", [
+        {"event_id": last[0] + 1, "username": None, "ts": last[1] + dt.timedelta(days=6), "action": "end"}
+    ]).write.parquet(f"{feed}/b")
+    _drain(SV.start_visits(spark, feed, "staff_attendance_events", staff, "username", "string", out, ck,
+                           unknown_reason="unknown_staff", extra="staff_type"))
+    streamed = SV.read_visits(spark, out, "username", extra_as="staff_type").collect()
+    assert bag(streamed) == bag(V.staff_visits(events, staff).collect())
+
+
+def test_occupancy_stream_equals_batch(spark, sf_small, workdir):
+    events = load_table(spark, sf_small, "attendance_events")
+    members = load_table(spark, sf_small, "members")
+    feed, out, ck = f"{workdir}/feed", f"{workdir}/out", f"{workdir}/ck"
+    events.write.parquet(f"{feed}/a")
+    last = events.agg(F.max("event_id"), F.max("ts")).collect()[0]
+    _closing_event(spark, last[0], last[1]).write.parquet(f"{feed}/b")
+    _drain(J.start_occupancy(spark, feed, members, out, ck))
+    got = J.read_occupancy(spark, out).collect()
+    assert bag(got) == bag(V.hourly_occupancy(V.member_visits(events, members)).collect())
+
+
+def test_hourly_sales_stream(spark, sf_small, workdir):
+    headers = load_table(spark, sf_small, "sale_headers")
+    lines = C.sale_lines(load_table(spark, sf_small, "cart_events"), headers,
+                         load_table(spark, sf_small, "inventory"), load_table(spark, sf_small, "custom_products"))
+    totals = C.sale_totals(lines).select("sale_id", "revenue")
+    headers.write.parquet(f"{workdir}/feed/a")
+    _drain(A.start_hourly_sales(spark, f"{workdir}/feed", totals, f"{workdir}/out", f"{workdir}/ck"))
+    got = A.read_counters(spark, f"{workdir}/out", "hourly_sales", ["hour_start"]).select(
+        F.col("hour_start").cast("timestamp_ntz").alias("hour_start"), "sales", "revenue").collect()
+    expected = (headers.join(totals, "sale_id", "left")
+                .groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
+                .agg(F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")))
+    assert bag(got) == bag(expected.collect())
