@@ -6,9 +6,8 @@ a sku again replaces its quantity but keeps its place; a remove deletes it.
 So a sku has a line when an add follows its last remove, with the last add's
 quantity, placed at the first add after that remove.
 
-Plan: one grouped aggregate per (sale, sku) finds the last remove and the last
-click (combined map-side, so no hot sale or sku lands whole in one task); only
-skus that were re-added after a remove need a second pass to find their place.
+Plan: grouped aggregates per (sale, sku), combined map-side, so no hot sale
+or sku lands whole in one task.
 """
 
 from __future__ import annotations
@@ -31,24 +30,26 @@ def cart_clicks(cart_events: DataFrame) -> DataFrame:
 
 def resolve_carts(cart_events: DataFrame) -> DataFrame:
     """Final lines of every cart: ``sale_id, sku, quantity, position`` where
-    ``position`` is the ``_seq`` that fixes the line's place in the cart."""
+    ``position`` is the ``_seq`` that fixes the line's place in the cart.
+
+    Two grouped aggregates and one join, each reading its input once: the
+    first finds each (sale, sku)'s last remove and last click (kept to
+    primitive values so it stays a hash aggregate), the second the first add
+    after that remove.  Both combine map-side, and the join's skewed side is
+    split by adaptive execution.
+    """
     clicks = cart_clicks(cart_events)
     is_add = F.col("act") == "add"
     per_sku = (clicks.groupBy("sale_id", "sku")
                .agg(F.max(F.when(~is_add, F.col("_seq"))).alias("last_remove"),
-                    F.max_by(F.struct(is_add.alias("is_add"), F.col("quantity")), "_seq").alias("last"),
-                    F.min(F.when(is_add, F.col("_seq"))).alias("first_add"))
-               .where(F.col("last.is_add")))
-    plain = per_sku.where(F.col("last_remove").isNull()).select(
-        "sale_id", "sku", F.col("last.quantity").alias("quantity"), F.col("first_add").alias("position"))
-    readded = per_sku.where(F.col("last_remove").isNotNull()).select(
-        "sale_id", "sku", F.col("last.quantity").alias("quantity"), "last_remove")
-    places = (clicks.where(is_add).select("sale_id", "sku", "_seq")
-              .join(readded.select("sale_id", "sku", "last_remove"), ["sale_id", "sku"])
-              .where(F.col("_seq") > F.col("last_remove"))
-              .groupBy("sale_id", "sku").agg(F.min("_seq").alias("position")))
-    again = readded.join(places, ["sale_id", "sku"]).select("sale_id", "sku", "quantity", "position")
-    return plain.unionByName(again)
+                    F.max_by(is_add, "_seq").alias("last_is_add"),
+                    F.max_by(F.col("quantity"), "_seq").alias("quantity"))
+               .where(F.col("last_is_add")))
+    return (clicks.where(is_add).select("sale_id", "sku", "_seq")
+            .join(per_sku.select("sale_id", "sku", "last_remove", "quantity"), ["sale_id", "sku"])
+            .where(F.col("last_remove").isNull() | (F.col("_seq") > F.col("last_remove")))
+            .groupBy("sale_id", "sku")
+            .agg(F.max("quantity").alias("quantity"), F.min("_seq").alias("position")))
 
 
 def priced_lines(lines: DataFrame, inventory: DataFrame, products: DataFrame) -> DataFrame:
