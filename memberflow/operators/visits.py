@@ -86,10 +86,10 @@ def rejected_events(events: DataFrame, people: DataFrame, key: str,
     reason = (F.when(is_in & (F.col("k") != F.col("ci")), F.lit("repeat_check_in"))
               .when(~is_in & (F.col("ci").isNull() | (F.col("k") < F.col("ci"))), F.lit("no_check_in"))
               .when(~is_in & (F.col("k") > F.col("co")), F.lit("repeat_check_out")))
-    judged = (known.join(day, [key, "visit_date"], "left")
+    classified = (known.join(day, [key, "visit_date"], "left")
               .select("event_id", key, "ts", "action", reason.alias("reject_reason"))
               .where(F.col("reject_reason").isNotNull()))
-    return judged.unionByName(unknown).dropDuplicates(["event_id"])
+    return classified.unionByName(unknown).dropDuplicates(["event_id"])
 
 
 def member_visits(attendance_events: DataFrame, members: DataFrame) -> DataFrame:

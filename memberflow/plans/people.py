@@ -113,20 +113,20 @@ def register_members(forms: DataFrame, existing: DataFrame | None = None, first_
     reason = Q.first_failure([
         ("name", is_blank("name")), ("phone", is_blank("phone")), ("address", is_blank("address")),
         ("dob", iso_date("dob").isNull()), ("join_date", join.isNull()), ("package", is_blank("package"))])
-    judged = forms.withColumn("reject_reason", reason).withColumn("_join", join)
+    classified = forms.withColumn("reject_reason", reason).withColumn("_join", join)
     start = first_id
     if existing is not None:
         top = existing.agg(F.max("member_id")).collect()[0][0]
         start = max(first_id, (top or 0) + 1)
-    ids = number_rows(judged.where(F.col("reject_reason").isNull()).select("_seq"), "_seq",
+    ids = number_rows(classified.where(F.col("reject_reason").isNull()).select("_seq"), "_seq",
                       start=start, out="new_id")
     ok = F.col("reject_reason").isNull()
-    out = judged.join(ids, "_seq", "left").select(
+    out = classified.join(ids, "_seq", "left").select(
         "_seq", F.col("new_id").alias("member_id"), F.col("_join").alias("join_date"),
         F.when(ok, F.lit("Active")).alias("status"), F.when(ok, F.lit("Pending")).alias("payment_status"),
         "reject_reason")
     if output_root:
-        accepted = (judged.join(ids, "_seq").drop("member_id", "status", "payment_status", "reject_reason", "_join")
+        accepted = (classified.join(ids, "_seq").drop("member_id", "status", "payment_status", "reject_reason", "_join")
                     .withColumnRenamed("new_id", "member_id")
                     .withColumn("status", F.lit("Active")).withColumn("payment_status", F.lit("Pending"))
                     .select(*RAW["members"].fieldNames()))
@@ -147,10 +147,10 @@ def register_staff(forms: DataFrame, existing: DataFrame | None = None,
     """
     forms = forms.withColumn("_user", F.trim("username")).withColumn("_name", F.trim("name"))
     base = Q.first_failure([("username", is_blank("_user")), ("name", is_blank("_name"))])
-    judged = forms.withColumn("_base", base)
-    firsts = (judged.where(F.col("_base").isNull()).groupBy("_user")
+    classified = forms.withColumn("_base", base)
+    firsts = (classified.where(F.col("_base").isNull()).groupBy("_user")
               .agg(F.min("_seq").alias("_first")))
-    j = judged.join(firsts, "_user", "left")
+    j = classified.join(firsts, "_user", "left")
     taken = F.col("_seq") != F.col("_first")
     if existing is not None:
         held = existing.select(F.col("username").alias("_user")).distinct().withColumn("_held", F.lit(True))

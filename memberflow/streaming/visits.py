@@ -28,11 +28,11 @@ def _output_schema(key: str, key_type: str) -> str:
             "event_id bigint, ts timestamp, action string, reject_reason string, extra string")
 
 
-def _day_judge(key: str, unknown_reason: str):
+def _day_rules(key: str, unknown_reason: str):
     """The per-(person, day) state function; built as a closure so that it is
     shipped to Python workers by value."""
 
-    def judge(group_key, batches, state):
+    def apply_rules(group_key, batches, state):
         import pandas as pd
 
         person, day = group_key
@@ -94,7 +94,7 @@ def _day_judge(key: str, unknown_reason: str):
         day_end = pd.Timestamp(day) + pd.Timedelta(days=1)
         state.setTimeoutTimestamp(int(day_end.timestamp() * 1000))
 
-    return judge
+    return apply_rules
 
 
 def visit_stream(events: DataFrame, roster: DataFrame, key: str, key_type: str,
@@ -113,7 +113,7 @@ def visit_stream(events: DataFrame, roster: DataFrame, key: str, key_type: str,
          .select(key, "event_id", "event_time", "action", F.coalesce("known", F.lit(False)).alias("known"),
                  "extra", F.to_date("event_time").alias("visit_date")))
     return j.groupBy(key, "visit_date").applyInPandasWithState(
-        _day_judge(key, unknown_reason), _output_schema(key, key_type), STATE_SCHEMA, "append",
+        _day_rules(key, unknown_reason), _output_schema(key, key_type), STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
 

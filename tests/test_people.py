@@ -5,6 +5,7 @@ from tests.helpers import table, write_tables
 
 
 def test_register_members_assigns_ids_to_accepted_forms_in_order(spark):
+    # Made-up member forms for the test.
     forms = table(spark, "members", [
         {"_seq": 3, "name": "A", "phone": "1", "address": "x", "dob": "1990-01-02", "join_date": "5-3-2024", "package": "P"},
         {"_seq": 1, "name": "B", "phone": "1", "address": "x", "dob": "1990-01-02", "join_date": "05-03-2024", "package": "P"},
@@ -17,6 +18,7 @@ def test_register_members_assigns_ids_to_accepted_forms_in_order(spark):
 
 
 def test_register_staff_first_valid_form_wins(spark):
+    # Made-up staff accounts for the test.
     forms = table(spark, "staff", [
         {"_seq": 1, "username": " ali ", "name": "Ali", "privileges": "members, staff,x,,staff"},
         {"_seq": 2, "username": "ali", "name": "Ali 2", "staff_type": " "},
@@ -41,6 +43,7 @@ def test_privilege_matrix_shows_substring_over_grants(spark, workdir):
 
 
 def test_duplicate_members_normalise_name_and_phone(spark, workdir):
+    # Made-up people and phone numbers for the test.
     write_tables(spark, workdir, {"members": [
         {"member_id": 5, "name": "  Ali   Raza", "phone": "0300-1234567", "_seq": 1},
         {"member_id": 3, "name": "ali raza", "phone": "03001234567", "_seq": 2},
