@@ -298,15 +298,18 @@ def settle_sales(headers: DataFrame, lines: DataFrame, inventory: DataFrame, pro
 def stock_ledger(headers: DataFrame, lines: DataFrame, inventory: DataFrame,
                  products: DataFrame) -> DataFrame:
     """Stock after each sale with no oversell guard: ``sale_id, item_id, need,
-    stock_after``; the running sum is blocked so a hot item spreads over tasks."""
+    stock_after``.  The running sum is blocked so a hot item spreads over
+    tasks, and runs on exact thousandths of a serving."""
     lines = (lines.join(headers.select("sale_id"), "sale_id", "left_semi")
              .where(F.col("quantity").isNotNull() & (F.col("quantity") >= 1)))
     needs = line_needs(lines, products).join(known_items(inventory), "item_id", "left_semi")
     per_sale = needs.groupBy("sale_id", "item_id").agg(F.sum("need").cast(QTY).alias("need"))
-    swept = running(per_sale, ["item_id"], "sale_id", {"used": ("sum", "need")})
-    return (swept.join(small(opening_stock(inventory)), "item_id")
+    swept = running(per_sale.withColumn("_m", _milli("need")), ["item_id"], "sale_id", {"used": ("sum", "_m")})
+    opening = small(opening_stock(inventory).select("item_id", _milli("stock").alias("_open")))
+    return (swept.join(opening, "item_id")
             .select("sale_id", "item_id", "need",
-                    (F.col("stock") - F.col("used")).cast(QTY).alias("stock_after")))
+                    ((F.col("_open") - F.col("used")).cast("decimal(20,0)") / F.lit(1000)).cast(QTY)
+                    .alias("stock_after")))
 
 
 ADJUST_SCHEMA = "item_id long, opening decimal(18,3), closing decimal(18,3), applied long, refused long"
