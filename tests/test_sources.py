@@ -1,6 +1,7 @@
 """Typed reads, versioned writes, extracts and JSON records."""
 
 import decimal
+import os
 
 from memberflow.plans import exports
 from memberflow.sources.sinks import publish, read_published
@@ -44,3 +45,18 @@ def test_snapshots_and_month_extract_from_latest(spark, sf_small, workdir):
     live = {r.extract: r.rows_written for r in exports.export_month(spark, sf_small, "2025-11", f"{workdir}/y").collect()}
     assert {k: v[0] for k, v in from_backup.items()} == live
     assert {v[1] for v in from_backup.values()} == {"20251231_120000"}
+
+
+def test_csv_sheet_export_reads_with_declared_types(spark, workdir):
+    # Made-up ledger rows for the test, written as a sheet export with a header.
+    folder = f"{workdir}/sheets/payments"
+    os.makedirs(folder)
+    with open(f"{folder}/part.csv", "w", encoding="utf-8") as fh:
+        fh.write("member_id,member_name,package,amount,additional_cost,package_discount,additional_discount,"
+                 "date,comments,status,remaining_days,total,_seq\n")
+        fh.write("1001,Ali,Monthly,3000.00,,500,,5-3-2024,,Paid,30,Rs. 2500,1\n")
+        fh.write("1002,Sara,Monthly,3000,0,0,0,05-03-2024,note,Paid,30,3000.0,2\n")
+    df = load_table(spark, f"{workdir}/sheets", "payments", fmt="csv")
+    rows = sorted(df.collect())
+    assert rows[0].amount == D("3000.00") and rows[0].additional_cost is None and rows[0].total == "Rs. 2500"
+    assert rows[1]._seq == 2 and rows[1].remaining_days == 30
