@@ -10,6 +10,7 @@ from memberflow.functions.parsing import day_first_date, plain_decimal
 from memberflow.operators import carts as C
 from memberflow.operators import visits as V
 from memberflow.plans import REPORT_CLOCK, REPORT_MONTH
+from memberflow.plans import sqlparts as S
 from memberflow.plans.common import attach_row, month_bounds, ts_range
 from memberflow.schemas import MONEY, RAW
 from memberflow.session import scratch_path
@@ -112,3 +113,36 @@ def monthly_report(spark: SparkSession, root: str, month: str = REPORT_MONTH,
             publish(ex[name], base, name)
         publish(row, base, "summary")
     return row
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above
+# at their default month; tests compare each job with it.
+
+MONTHLY_REPORT_SQL = f"""
+WITH p AS (SELECT * FROM payments
+           WHERE {S.day_first('date')} >= DATE '2025-11-01' AND {S.day_first('date')} < DATE '2025-12-01'),
+h AS (SELECT * FROM sale_headers WHERE ts >= TIMESTAMP '2025-11-01' AND ts < TIMESTAMP '2025-12-01'),
+l AS ({S.sale_lines('h')}),
+mv AS ({S.member_visits()}), sv AS ({S.member_visits('staff_attendance_events', 'staff', 'username')}),
+agg AS (SELECT (SELECT CAST(coalesce(sum({S.plain_money('total')}), 0) AS DECIMAL(18,2)) FROM p) AS membership_revenue,
+               (SELECT CAST(coalesce(sum(total), 0) AS DECIMAL(18,2)) FROM l) AS sales_revenue,
+               (SELECT count(*) FROM p) AS payments_count, (SELECT count(*) FROM h) AS sales_count,
+               (SELECT count(*) FROM mv WHERE visit_date >= DATE '2025-11-01' AND visit_date < DATE '2025-12-01')
+                 AS member_visits,
+               (SELECT count(*) FROM sv WHERE visit_date >= DATE '2025-11-01' AND visit_date < DATE '2025-12-01')
+                 AS staff_visits)
+SELECT membership_revenue, sales_revenue, CAST(membership_revenue + sales_revenue AS DECIMAL(18,2)) AS total_revenue,
+       payments_count, sales_count, member_visits, staff_visits FROM agg"""
+
+EXPORT_MONTH_SQL = f"""
+WITH mv AS ({S.member_visits()}), sv AS ({S.member_visits('staff_attendance_events', 'staff', 'username')})
+SELECT 'members' AS extract, count(*) AS rows_written FROM members
+UNION ALL SELECT 'packages', count(*) FROM packages
+UNION ALL SELECT 'staff', count(*) FROM staff
+UNION ALL SELECT 'inventory', count(*) FROM inventory
+UNION ALL SELECT 'custom_products', count(*) FROM custom_products
+UNION ALL SELECT 'payments', count(*) FROM payments
+  WHERE {S.day_first('date')} >= DATE '2025-11-01' AND {S.day_first('date')} < DATE '2025-12-01'
+UNION ALL SELECT 'member_visits', count(*) FROM mv WHERE visit_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'
+UNION ALL SELECT 'staff_visits', count(*) FROM sv WHERE visit_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-30'
+UNION ALL SELECT 'sales', count(*) FROM sale_headers WHERE ts >= TIMESTAMP '2025-11-01' AND ts < TIMESTAMP '2025-12-01'"""

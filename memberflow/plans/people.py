@@ -433,3 +433,41 @@ SELECT _seq, member_id, package, amount, additional_cost, package_discount, addi
        CASE WHEN member_id NOT IN (SELECT member_id FROM members) THEN 'member'
             WHEN {S.day_first('date')} IS NULL THEN 'date' END AS reject_reason
 FROM payments"""
+
+_PHONE = r"^\+?\(?[0-9]{3}\)?[-. ]?[0-9]{3}[-. ]?[0-9]{4,6}$"
+_NUM = r"^[+-]?[0-9]+([.][0-9]+)?$"
+
+
+def _bad_measure_sql(col: str) -> str:
+    return (f"(coalesce(trim({col}), '') <> '' AND NOT coalesce(regexp_matches(trim({col}), '{_NUM}') "
+            f"AND TRY_CAST(trim({col}) AS DOUBLE) > 0, false))")
+
+
+def _bad_phone_sql(col: str) -> str:
+    return f"(coalesce(trim({col}), '') <> '' AND NOT regexp_matches(trim({col}), '{_PHONE}'))"
+
+
+MEMBER_PROFILE_CHECKS_SQL = f"""
+WITH m AS (SELECT *, {S.iso('dob')} AS d FROM members),
+a AS (SELECT *, date_diff('year', d, DATE '2025-12-31')
+                 - CASE WHEN (month(d), day(d)) > (12, 31) THEN 1 ELSE 0 END AS age FROM m)
+SELECT member_id, list_filter([
+         CASE WHEN {_bad_phone_sql('phone')} THEN 'phone' END,
+         CASE WHEN {_bad_phone_sql('next_of_kin_phone')} THEN 'next_of_kin_phone' END,
+         CASE WHEN d IS NOT NULL AND NOT (age BETWEEN 12 AND 100) THEN 'age' END,
+         CASE WHEN {_bad_measure_sql('height')} THEN 'height' END,
+         CASE WHEN {_bad_measure_sql('weight')} THEN 'weight' END], lambda x: x IS NOT NULL) AS profile_flags
+FROM a"""
+
+INGEST_MEMBERS_SQL = f"""
+WITH t AS (
+  SELECT member_id, name, phone, gender, {S.iso('dob')} AS dob, address, package, {S.day_first('join_date')} AS join_date,
+         CASE WHEN regexp_matches(trim(weight), '{_NUM}') THEN TRY_CAST(trim(weight) AS DOUBLE) END AS weight,
+         CASE WHEN regexp_matches(trim(height), '{_NUM}') THEN TRY_CAST(trim(height) AS DOUBLE) END AS height,
+         status, _seq FROM members)
+SELECT member_id, name, phone, gender, dob, address, package, join_date, weight, height, status,
+       CASE WHEN coalesce(trim(name), '') = '' THEN 'name' WHEN coalesce(trim(phone), '') = '' THEN 'phone'
+            WHEN coalesce(trim(address), '') = '' THEN 'address' WHEN dob IS NULL THEN 'dob'
+            WHEN join_date IS NULL THEN 'join_date' WHEN coalesce(trim(package), '') = '' THEN 'package' END
+         AS reject_reason, _seq
+FROM t"""
