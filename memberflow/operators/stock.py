@@ -172,7 +172,7 @@ def _finish_in_order(rows: DataFrame) -> DataFrame:
 def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
            max_rounds: int = 100_000, passes: int = 1,
            finish_rows: int = 20_000, window_rows: int = 1_000_000,
-           fold_every: int = 4) -> tuple[DataFrame, DataFrame]:
+           fold_every: int = 4, chain_small: int = 3) -> tuple[DataFrame, DataFrame]:
     """All-or-nothing settlement in ``sale_id`` order.
 
     ``candidates``: ``sale_id`` of sales that passed the pre-checks.
@@ -197,8 +197,8 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
     so later rounds only touch the contested tail of each item.  Running sums
     per item are blocked (see ``running``), so a hot item spreads over many
     tasks; while at most ``window_rows`` rows are live, no item can hold more,
-    so a plain window per item is used instead and decided rows are folded
-    only every ``fold_every`` passes.  Once at most ``finish_rows`` rows remain in the contested tails,
+    so a plain window per item is used instead, ``chain_small`` passes run
+    per write and decided rows are folded only every ``fold_every`` passes.  Once at most ``finish_rows`` rows remain in the contested tails,
     they are decided exactly by one ordered fold (``_finish_in_order``); the
     bound keeps that single task small whatever the data size.  Raises if
     ``max_rounds`` passes do not decide every sale rather than return an
@@ -246,7 +246,8 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
             LOG.info("settlement finished %d rows in order after %d passes", live_rows, passes_done)
             break
         cur = kept
-        for _ in range(passes):
+        # A plain window reads its input once, so small tails chain passes.
+        for _ in range(passes if not small_tail else max(passes, chain_small)):
             passes_done += 1
             if passes_done > max_rounds:
                 raise RuntimeError(f"settlement did not converge in {max_rounds} passes")
