@@ -85,7 +85,7 @@ def _staff_names(spark, root):
 def sales_item_list(spark: SparkSession, root: str) -> DataFrame:
     """Per sale with a known seller and at least one kept line: item names in cart
     order (NULL names skipped; NULL when none is left), total and the seller's
-    full name."""
+    full name; newest sale first, ties by id."""
     h = t(spark, root, "sale_headers").join(_staff_names(spark, root), "staff_name")
     lines = _lines(spark, root, h)
     per_sale = lines.groupBy("sale_id").agg(
@@ -95,13 +95,13 @@ def sales_item_list(spark: SparkSession, root: str) -> DataFrame:
     items = F.when(F.size(names) > 0, F.array_join(names, ", "))
     return h.join(per_sale, "sale_id").select(
         "sale_id", "ts", items.alias("items_list"),
-        "total_amount", "payment_method", "seller_name")
+        "total_amount", "payment_method", "seller_name").orderBy(F.col("ts").desc(), "sale_id")
 
 
 def sales_with_staff(spark: SparkSession, root: str) -> DataFrame:
-    """Sale headers with the seller's display name and staff type."""
+    """Sale headers with the seller's display name and staff type, newest first."""
     return t(spark, root, "sale_headers").join(_staff_names(spark, root), "staff_name").select(
-        "sale_id", "ts", "payment_method", "seller_name", "staff_type")
+        "sale_id", "ts", "payment_method", "seller_name", "staff_type").orderBy(F.col("ts").desc(), "sale_id")
 
 
 def recent_sales(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
