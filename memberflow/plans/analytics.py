@@ -92,20 +92,22 @@ def membership_periods(payments: DataFrame, packages: DataFrame) -> DataFrame:
     """One row per payment with a readable date and a package duration:
     ``member_id, _seq, start, end, duration, amount, prior_payments, next_start``.
 
-    ``next_start`` is the member's next payment date after ``start``; the
-    per-member window holds one member's dated payments.
+    ``prior_payments`` counts the member's payments on earlier days and
+    ``next_start`` is the member's next payment day.  Both come from windows
+    over one row per member and payment day, so a member with a huge ledger
+    is bounded by the calendar, not by its number of payments.
     """
     terms = B.package_terms(packages).select(F.col("name").alias("package"), "duration")
     p = (payments.select("member_id", "_seq", "package", "amount", day_first_date("date").alias("start"))
          .where(F.col("start").isNotNull()).join(terms, "package")
          .where(F.col("duration").isNotNull()))
-    w = Window.partitionBy("member_id").orderBy("start", "_seq")
-    return (p.withColumn("end", F.add_months("start", F.col("duration")))
-            .withColumn("prior_payments", F.row_number().over(w) - 1)
-            .withColumn("_day", _day_no("start"))
-            .withColumn("next_start", F.min("start").over(
-                Window.partitionBy("member_id").orderBy("_day").rangeBetween(1, Window.unboundedFollowing)))
-            .drop("_day"))
+    days = p.groupBy("member_id", "start").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("member_id").orderBy("start")
+    days = days.select("member_id", "start",
+                       F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                       .alias("prior_payments"),
+                       F.lead("start").over(w).alias("next_start"))
+    return p.withColumn("end", F.add_months("start", F.col("duration"))).join(days, ["member_id", "start"])
 
 
 def _visits_between(periods: DataFrame, visits: DataFrame) -> DataFrame:
