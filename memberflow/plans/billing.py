@@ -15,7 +15,7 @@ from memberflow.plans import REPORT_CLOCK, REPORT_MONTH
 from memberflow.plans import sqlparts as S
 from memberflow.plans.common import attach_row, month_bounds, month_calendar, t, to_day
 from memberflow.schemas import MONEY
-from memberflow.sources.sinks import publish
+from memberflow.sources.sinks import append, publish, read_appended
 
 
 def membership_status(spark: SparkSession, root: str, as_of=REPORT_CLOCK,
@@ -267,9 +267,9 @@ def record_payments(spark: SparkSession, root: str, output_root: str | None = No
     total, default the date to the request's day, reject unknown members and
     unreadable dates.
 
-    With ``output_root``, appends accepted requests to a new version of the
-    ledger with ``_seq`` after the current maximum, in request order; requests
-    already recorded there are not recorded again.
+    With ``output_root``, appends accepted requests to the ledger additions
+    there with ``_seq`` after the current maximum, in request order, each with
+    its ``request_id``; requests already recorded are not recorded again.
     """
     req = t(spark, root, "payment_requests")
     members = t(spark, root, "members").select(
@@ -299,15 +299,18 @@ def record_payments(spark: SparkSession, root: str, output_root: str | None = No
         keep(F.lit("Paid")).alias("status"), keep(F.lit(30)).alias("remaining_days"),
         "reject_reason")
     if output_root:
-        ledger = t(spark, root, "payments").withColumn("request_id", F.lit(None).cast("bigint"))
+        recorded = read_appended(spark, output_root, "payments")
         accepted = out.where(F.col("reject_reason").isNull())
-        start = ledger.agg(F.coalesce(F.max("_seq"), F.lit(0))).collect()[0][0] + 1
-        rows = number_rows(accepted, "request_id", start=start, out="_seq").select(
+        top = t(spark, root, "payments").agg(F.max("_seq")).collect()[0][0] or 0
+        if recorded is not None:
+            accepted = accepted.join(recorded.select("request_id"), "request_id", "left_anti")
+            top = max(top, recorded.agg(F.max("_seq")).collect()[0][0] or 0)
+        rows = number_rows(accepted, "request_id", start=top + 1, out="_seq").select(
             "member_id", "member_name", "package", "amount", "additional_cost",
             "package_discount", "additional_discount",
             F.date_format("date", "dd-MM-yyyy").alias("date"), F.lit(None).cast("string").alias("comments"),
             "status", "remaining_days", F.col("total").cast("string").alias("total"), "_seq", "request_id")
-        publish(ledger.unionByName(rows), output_root, "payments")
+        append(rows, output_root, "payments")
         publish(out.where(F.col("reject_reason").isNotNull()), output_root, "payment_request_rejects")
     return out
 

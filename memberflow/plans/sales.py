@@ -15,7 +15,7 @@ from memberflow.plans import REPORT_MONTH
 from memberflow.plans import sqlparts as S
 from memberflow.plans.common import attach_row, month_bounds, t, to_day, ts_range
 from memberflow.schemas import MONEY
-from memberflow.sources.sinks import publish, read_published
+from memberflow.sources.sinks import append, read_appended
 
 
 def _shop(spark, root):
@@ -34,9 +34,10 @@ def record_sales(spark: SparkSession, root: str, output_root: str | None = None,
     order and ``total_amount``.
 
     ``sale_ids`` (a ``sale_id`` column) limits the batch.  With ``output_root``,
-    writes the ``sales`` table and flat ``sale_details`` lines (item_type
-    ``item`` or ``product``) as new versions; sale ids already in the latest
-    ``sales`` version are skipped, so a rerun writes nothing twice.
+    appends the sales and their flat ``sale_details`` lines (item_type ``item``
+    or ``product``); sales already recorded there are skipped, so a rerun
+    writes nothing twice.  Lines are appended before their sales, so a sale
+    is only ever marked recorded once its lines are written.
     """
     h, ce, inv, prod = _shop(spark, root)
     if sale_ids is not None:
@@ -44,19 +45,18 @@ def record_sales(spark: SparkSession, root: str, output_root: str | None = None,
     lines = C.sale_lines(ce, h, inv, prod)
     out = C.sales(h, lines)
     if output_root:
-        try:
-            done = read_published(spark, output_root, "sales").select("sale_id")
-            fresh = out.join(done, "sale_id", "left_anti")
-            lines = lines.join(done, "sale_id", "left_anti")
-        except FileNotFoundError:
-            fresh = out
-        details = lines.select(
+        done = read_appended(spark, output_root, "sales")
+        fresh, fresh_lines = out, lines
+        if done is not None:
+            fresh = out.join(done.select("sale_id"), "sale_id", "left_anti")
+            fresh_lines = lines.join(done.select("sale_id"), "sale_id", "left_anti")
+        details = fresh_lines.select(
             "sale_id", "position", F.col("kind").alias("item_type"),
             F.when(F.col("kind") == "product", F.col("ref_id")).alias("product_id"),
             F.when(F.col("kind") == "item", F.col("ref_id")).alias("item_id"),
             "quantity", "price")
-        publish(fresh, output_root, "sales")
-        publish(details, output_root, "sale_details")
+        append(details, output_root, "sale_details")
+        append(fresh, output_root, "sales")
     return out
 
 

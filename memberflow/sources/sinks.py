@@ -55,3 +55,21 @@ def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parque
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(latest_version_path(spark, root, name, fmt))
+
+
+def append(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
+    """Append ``df`` to fact table ``name`` (new files only; nothing is rewritten)."""
+    path = f"{root.rstrip('/')}/{name}"
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def read_appended(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All rows appended to fact table ``name`` so far, or None before the first."""
+    try:
+        return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    except AnalysisException:
+        return None

@@ -60,3 +60,20 @@ def test_csv_sheet_export_reads_with_declared_types(spark, workdir):
     rows = sorted(df.collect())
     assert rows[0].amount == D("3000.00") and rows[0].additional_cost is None and rows[0].total == "Rs. 2500"
     assert rows[1]._seq == 2 and rows[1].remaining_days == 30
+
+
+def test_recording_sales_and_payments_twice_writes_nothing_twice(spark, sf_small, workdir):
+    from memberflow.plans import billing, sales
+    out = f"{workdir}/out"
+    first = sales.record_sales(spark, sf_small, out).count()
+    sales.record_sales(spark, sf_small, out)
+    sales.record_sales(spark, sf_small, out)
+    assert spark.read.parquet(f"{out}/sales").count() == first
+    assert spark.read.parquet(f"{out}/sales").select("sale_id").distinct().count() == first
+    accepted = billing.record_payments(spark, sf_small, out).where("reject_reason is null").count()
+    billing.record_payments(spark, sf_small, out)
+    ledger = spark.read.parquet(f"{out}/payments")
+    assert ledger.count() == accepted == ledger.select("request_id").distinct().count()
+    top = load_table(spark, sf_small, "payments").agg({"_seq": "max"}).collect()[0][0]
+    seqs = sorted(r._seq for r in ledger.collect())
+    assert seqs == list(range(top + 1, top + 1 + accepted))
