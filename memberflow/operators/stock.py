@@ -283,7 +283,7 @@ def settle_sales(headers: DataFrame, lines: DataFrame, inventory: DataFrame, pro
     servings; ``settle_options`` go to ``settle``.
     """
     opening = opening if opening is not None else opening_stock(inventory)
-    lines = lines.join(headers.select("sale_id"), "sale_id", "left_semi")
+    lines = materialize(lines.join(headers.select("sale_id"), "sale_id", "left_semi"), "settle-lines")
     checked = materialize(precheck(headers, lines, inventory, products), "settle-precheck")
     candidates = checked.where(F.col("reject_reason").isNull()).select("sale_id")
     demand = sale_item_needs(line_needs(lines.join(candidates, "sale_id", "left_semi"), products))
