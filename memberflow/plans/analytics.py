@@ -126,78 +126,104 @@ def _visits_between(periods: DataFrame, visits: DataFrame) -> DataFrame:
     return periods.join(counts, ["member_id", "_seq"], "left")
 
 
-def lapse_prediction(spark: SparkSession, root: str, as_of=REPORT_CLOCK, horizon_days: int = 60) -> DataFrame:
-    """Chance that each paid-up member does not renew within ``horizon_days`` of
-    expiry.
+LAPSE_FEATURES = ["f_duration", "f_amount", "f_prior", "f_rate"]
 
-    Past membership periods whose outcome is known by ``as_of`` are labelled
-    (no next payment within the horizon after the period's end) and a logistic
-    regression (Spark ML, distributed) learns from the package length, amount,
-    number of earlier payments and visits per day during the period.  Members
-    who are Paid at ``as_of`` are scored on their current period.
-    """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
-    as_of_day = to_day(as_of)
+def lapse_periods(spark: SparkSession, root: str, horizon_days: int = 60) -> DataFrame:
+    """Membership periods with their model features and, via ``next_start``,
+    what happened after them: ``member_id, _seq, start, end, next_start`` and
+    the ``LAPSE_FEATURES`` (package months, amount, earlier payment days and
+    visits per day during the period)."""
     members, payments, packages = t(spark, root, "members"), t(spark, root, "payments"), t(spark, root, "packages")
     visits = V.member_visits(t(spark, root, "attendance_events"), members)
     periods = _visits_between(membership_periods(payments, packages), visits)
     days = F.greatest(F.datediff("end", "start"), F.lit(1))
-    feats = periods.select(
+    return periods.select(
         "member_id", "_seq", "start", "end", "next_start",
         F.col("duration").cast("double").alias("f_duration"),
         F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("f_amount"),
         F.col("prior_payments").cast("double").alias("f_prior"),
         (F.coalesce(F.col("visits_in_period"), F.lit(0)) / days).cast("double").alias("f_rate"))
-    feats = materialize(feats, "lapse-features")
+
+
+def lapse_labels(periods: DataFrame, known_by, horizon_days: int = 60) -> DataFrame:
+    """Periods whose outcome is known by ``known_by``, labelled 1 when no next
+    payment came within ``horizon_days`` after the period's end."""
     horizon_end = F.date_add("end", horizon_days)
-    train = feats.where(horizon_end <= F.lit(as_of_day)).withColumn(
+    return periods.where(horizon_end <= F.lit(to_day(known_by))).withColumn(
         "label", (F.col("next_start").isNull() | (F.col("next_start") > horizon_end)).cast("double"))
-    cols = ["f_duration", "f_amount", "f_prior", "f_rate"]
-    assembler = VectorAssembler(inputCols=cols, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
-    scaled = scaler.fit(assembler.transform(train)).transform
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(scaled(assembler.transform(train)))
+
+
+def fit_lapse_model(train: DataFrame):
+    """Scaled features and a logistic regression, fitted with Spark ML."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    return Pipeline(stages=[VectorAssembler(inputCols=LAPSE_FEATURES, outputCol="raw"),
+                            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+                            LogisticRegression(maxIter=50, regParam=0.01)]).fit(train)
+
+
+def lapse_prediction(spark: SparkSession, root: str, as_of=REPORT_CLOCK, horizon_days: int = 60) -> DataFrame:
+    """Chance that each paid-up member does not renew within ``horizon_days`` of
+    expiry.
+
+    Past membership periods whose outcome is known by ``as_of`` are labelled
+    (no next payment within the horizon after the period's end) and a logistic
+    regression (Spark ML, distributed) learns from the package length, amount,
+    number of earlier payment days and visits per day during the period.
+    Members who are Paid at ``as_of`` are scored on their current period.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    members, payments, packages = t(spark, root, "members"), t(spark, root, "payments"), t(spark, root, "packages")
+    feats = materialize(lapse_periods(spark, root, horizon_days), "lapse-features")
+    model = fit_lapse_model(lapse_labels(feats, as_of, horizon_days))
     status = B.membership_status(members, payments, packages, as_of).where(F.col("status") == "Paid")
     last = payments.groupBy("member_id").agg(F.max("_seq").alias("_seq"))
     current = feats.join(last, ["member_id", "_seq"]).join(status.select("member_id", "package", "expiry_date"),
                                                            "member_id")
-    scored = model.transform(scaled(assembler.transform(current)))
+    scored = model.transform(current)
     return scored.select("member_id", "package", "expiry_date",
                          vector_to_array("probability")[1].alias("lapse_probability"),
                          F.col("f_rate").alias("visits_per_day"), F.col("f_prior").cast("int").alias("prior_payments"))
 
 
-def checkin_forecast(spark: SparkSession, root: str, days: int = 14, weeks: int = 8) -> DataFrame:
+def checkin_forecast(spark: SparkSession, root: str, days: int = 14, recent_days: int = 28,
+                     history_until=None) -> DataFrame:
     """Daily check-ins for the ``days`` days after the feed's last day.
 
-    Each day's forecast is the mean of the same weekday over the last
-    ``weeks`` weeks, scaled by the trend of the last four weeks against the
-    four before (bounded to 0.5 to 2).  The series is one row per day, so the
-    model work after the aggregation is small.
+    The level is the mean of the last ``recent_days`` days; each weekday's
+    factor is its mean over the whole history divided by the overall mean, so
+    a weekly pattern shows only as far as the history supports it.  The series
+    is one row per day, so the work after the aggregation is small.
+    ``history_until`` ends the history early, to check forecasts against the
+    days that followed.
     """
     visits = V.member_visits(t(spark, root, "attendance_events"), t(spark, root, "members"))
     daily = visits.groupBy("visit_date").agg(F.count(F.lit(1)).alias("n"))
-    last = daily.agg(F.max("visit_date")).collect()[0][0]
-    if last is None:
+    if history_until is not None:
+        daily = daily.where(F.col("visit_date") <= F.lit(to_day(history_until)))
+    bounds = daily.agg(F.min("visit_date").alias("first"), F.max("visit_date").alias("last")).collect()[0]
+    if bounds["last"] is None:
         return spark.createDataFrame([], "forecast_date date, weekday int, forecast double, recent_average double")
-    first = last - dt.timedelta(days=7 * weeks - 1)
-    cal = spark.range(7 * weeks).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("visit_date"))
-    series = cal.join(daily, "visit_date", "left").select("visit_date", F.coalesce("n", F.lit(0)).alias("n"),
-                                                          (F.weekday("visit_date") + 1).alias("weekday"))
-    recent = F.sum(F.when(F.col("visit_date") > F.lit(last - dt.timedelta(days=28)), F.col("n")))
-    before = F.sum(F.when(F.col("visit_date").between(F.lit(last - dt.timedelta(days=55)),
-                                                      F.lit(last - dt.timedelta(days=28))), F.col("n")))
-    trend = series.agg(F.when(before > 0, F.least(F.greatest(recent / before, F.lit(0.5)), F.lit(2.0)))
-                       .otherwise(F.lit(1.0)).alias("trend"))
-    profile = series.groupBy("weekday").agg(F.avg("n").alias("recent_average"))
+    first, last = bounds["first"], bounds["last"]
+    span = (last - first).days + 1
+    cal = spark.range(span).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("visit_date"))
+    series = (cal.join(daily, "visit_date", "left")
+              .select("visit_date", F.coalesce("n", F.lit(0)).cast("double").alias("n"),
+                      (F.weekday("visit_date") + 1).alias("weekday")))
+    recent_start = last - dt.timedelta(days=recent_days - 1)
+    level = series.agg(F.avg(F.when(F.col("visit_date") >= F.lit(recent_start), F.col("n"))).alias("level"),
+                       F.avg("n").alias("overall"))
+    profile = series.groupBy("weekday").agg(F.avg("n").alias("weekday_mean"))
     ahead = spark.range(1, days + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("forecast_date"))
+    factor = F.when(F.col("overall") > 0, F.col("weekday_mean") / F.col("overall")).otherwise(F.lit(1.0))
     return (ahead.withColumn("weekday", (F.weekday("forecast_date") + 1).cast("int"))
-            .join(profile, "weekday").join(F.broadcast(trend), how="cross")
-            .select("forecast_date", "weekday", (F.col("recent_average") * F.col("trend")).alias("forecast"),
-                    "recent_average"))
+            .join(profile, "weekday").join(F.broadcast(level), how="cross")
+            .select("forecast_date", "weekday", (F.col("level") * factor).alias("forecast"),
+                    F.col("level").alias("recent_average")))
 
 
 def item_demand_forecast(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:

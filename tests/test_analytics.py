@@ -59,3 +59,32 @@ def test_open_jobs_have_rows_and_columns(spark, sf_small):
     assert an.where("size(flags) = 0").count() == 0
     lp = analytics.lapse_prediction(spark, sf_small)
     assert lp.where("lapse_probability < 0 or lapse_probability > 1").count() == 0
+
+
+def test_lapse_model_ranks_held_out_periods(spark, data_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+
+    periods = analytics.lapse_periods(spark, f"{data_dir}/sf0.01")
+    labelled = analytics.lapse_labels(periods, "2025-12-31")
+    train = labelled.where(F.col("end") < F.lit("2025-03-01"))
+    held_out = labelled.where(F.col("end") >= F.lit("2025-03-01"))
+    model = analytics.fit_lapse_model(train)
+    assert BinaryClassificationEvaluator().evaluate(model.transform(held_out)) > 0.6
+
+
+def test_checkin_forecast_holds_up_on_held_out_days(spark, data_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    root, cut = f"{data_dir}/sf0.01", dt.date(2025, 12, 17)
+    forecast = {r.forecast_date: r.forecast
+                for r in analytics.checkin_forecast(spark, root, history_until=cut).collect()}
+    visits = V.member_visits(load_table(spark, root, "attendance_events"), load_table(spark, root, "members"))
+    daily = {r.visit_date: r.n for r in visits.groupBy("visit_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    recent = [n for d, n in daily.items() if 0 <= (cut - d).days < 56]
+    naive = sum(recent) / len(recent)
+    err = sum(abs(forecast[d] - daily.get(d, 0)) for d in forecast) / len(forecast)
+    naive_err = sum(abs(naive - daily.get(d, 0)) for d in forecast) / len(forecast)
+    assert len(forecast) == 14 and err <= 1.1 * naive_err
