@@ -268,9 +268,17 @@ def payment_anomalies(spark: SparkSession, root: str, as_of=REPORT_CLOCK, z_limi
     mad = (p.join(med, "package").groupBy("package")
            .agg(F.percentile_approx(F.abs(F.col("amount").cast("double") - F.col("med")), 0.5, 10_000).alias("mad")))
     fields = [c for c in p.columns if c != "_seq"]
+    # Copies are equal in every stored field, NULLs included, so the join back
+    # to each group's first row compares NULL-safely.
     firsts = p.groupBy(*fields).agg(F.min("_seq").alias("_first"))
-    j = (p.join(members, "member_id", "left").join(terms, "package", "left").join(med, "package", "left")
-         .join(mad, "package", "left").join(firsts, fields, "left"))
+    firsts = firsts.select(*[F.col(c).alias(f"_g_{c}") for c in fields], "_first")
+    same = None
+    for c in fields:
+        cond = F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+        same = cond if same is None else same & cond
+    j = (p.join(firsts, same, "left").drop(*[f"_g_{c}" for c in fields])
+         .join(members, "member_id", "left").join(terms, "package", "left").join(med, "package", "left")
+         .join(mad, "package", "left"))
     stored = plain_decimal("total")
     dev = F.abs(F.col("amount").cast("double") - F.col("med"))
     # A package whose amounts barely vary has a MAD of 0; a floor of 5% of the

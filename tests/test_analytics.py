@@ -88,3 +88,28 @@ def test_checkin_forecast_holds_up_on_held_out_days(spark, data_dir):
     err = sum(abs(forecast[d] - daily.get(d, 0)) for d in forecast) / len(forecast)
     naive_err = sum(abs(naive - daily.get(d, 0)) for d in forecast) / len(forecast)
     assert len(forecast) == 14 and err <= 1.1 * naive_err
+
+
+def test_payment_anomaly_flags(spark, workdir):
+    from tests.helpers import money, write_tables
+
+    # Made-up ledger rows for the test, one per kind of anomaly.
+    base = {"member_id": 1, "package": "Monthly", "amount": money(3000), "package_discount": money(0),
+            "additional_cost": money(0), "additional_discount": money(0), "date": "05-03-2024",
+            "status": "Paid", "total": "3000.00"}
+    rows = [dict(base, _seq=i) for i in range(1, 21)]
+    rows += [dict(base, _seq=21, member_id=99), dict(base, _seq=22, package="Gold"),
+             dict(base, _seq=23, amount=money(30000), total="30000"),
+             dict(base, _seq=24, package_discount=money(4000), total="-1000"),
+             dict(base, _seq=25, total="Rs. 3000"), dict(base, _seq=26, total="2500"),
+             dict(base, _seq=27, date="05-03-2027"), dict(base, _seq=28, comments="late")]
+    rows.append(dict(rows[-1], _seq=29))
+    write_tables(spark, workdir, {
+        "payments": rows, "members": [{"member_id": 1, "_seq": 1}],
+        "packages": [{"name": "Monthly", "price": money(3000), "duration": 1, "_seq": 1}]})
+    flags = {r._seq: r.flags for r in analytics.payment_anomalies(spark, workdir).collect()}
+    assert flags[21] == ["unknown_member"] and flags[22] == ["unknown_package"]
+    assert flags[23] == ["amount_outlier"] and flags[24] == ["discount_exceeds_amount"]
+    assert flags[25] == ["unreadable_total"] and flags[26] == ["total_mismatch"]
+    assert flags[27] == ["future_date"] and flags[29] == ["repeat_submission"]
+    assert 28 not in flags and 1 not in flags and 2 in flags
