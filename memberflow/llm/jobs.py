@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberflow.llm import sharding, substring_dedup
+from memberflow.llm import sharding, simhash, substring_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The training shard of every document, now and with one more shard."""
     return sharding.shard_documents(_table(spark, root, "documents"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document whose fingerprint is close to another's."""
+    return simhash.near_duplicate_groups(_table(spark, root, "documents"))
