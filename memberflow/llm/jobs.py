@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberflow.llm import sharding, simhash, substring_dedup
+from memberflow.llm import (decontamination, html_extraction, language_id, sharding, simhash, substring_dedup,
+                            url_filter)
+from memberflow.llm.url_filter import ALLOW, BLOCK, UrlRule
+
+# Hosts and paths that the crawl takes or leaves.
+URL_RULES = (
+    UrlRule("org", "/", ALLOW),
+    UrlRule("example.org", "/es/", BLOCK),
+    UrlRule("example.org", "/en/1", BLOCK),
+    UrlRule("com", "/fr/", ALLOW),
+    UrlRule("com", "/de/", BLOCK),
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,3 +35,23 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of every document whose fingerprint is close to another's."""
     return simhash.near_duplicate_groups(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which benchmark items each document repeats, and how many of its words."""
+    return decontamination.contamination_report(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every crawled page."""
+    return html_extraction.extract_pages(_table(spark, root, "pages"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each crawled page's address is allowed, and by which rule."""
+    return url_filter.judge_urls(_table(spark, root, "pages"), URL_RULES).drop("url")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a model that one fifth of them can test."""
+    return language_id.held_out_languages(_table(spark, root, "documents"))

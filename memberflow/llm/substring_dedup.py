@@ -17,7 +17,6 @@ from (row and word position), where the repeated spans are cut out.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
