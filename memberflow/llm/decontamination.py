@@ -11,12 +11,14 @@ of them enters the index as one separator.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from memberflow.llm.wordhash import text_slices
 
@@ -157,7 +159,8 @@ def merge_spans(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_RESULT = "n_words long, items array<long>, spans array<struct<start: long, end: long>>"
+_FOUND = StructType([StructField("n_words", LongType()), StructField("items", ArrayType(LongType())),
+                     StructField("spans", ArrayType(StructType().add("start", "long").add("end", "long")))])
 
 
 def _search(blocks):
@@ -180,11 +183,12 @@ def _search(blocks):
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     """Find runs of ``size`` words that documents share with benchmark items.
 
-    ``documents`` has doc_id and text, ``benchmark`` item_id and text; other
-    columns are ignored.  An item with fewer words is looked up whole.  Returns
-    doc_id, text, n_words, items (the ids found) and spans (merged word ranges,
-    end exclusive).  Null and blank texts have no words; a null item_id counts
-    as no item; repeated rows stay.
+    ``documents`` has a text, ``benchmark`` item_id and text; other
+    columns of the latter are ignored.  An item with fewer words is looked up
+    whole.  Adds n_words, items (the ids found) and spans (merged word ranges,
+    end exclusive) to the columns of ``documents``, in place of any so named.
+    Null and blank texts have no words; a null item_id counts as no item;
+    repeated rows stay.
 
     The benchmark is read in blocks of at most ``ITEM_BLOCK_WORDS`` words (or
     one item), which are handed to the tasks one by one, so that neither the
@@ -199,12 +203,38 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: in
             blocks.append(sc.broadcast(Phrases(held, size)))
             held, words = [], 0
     blocks.append(sc.broadcast(Phrases(held, size)))
-    return documents.select("doc_id", "text").mapInArrow(_search(blocks), "doc_id long, text string, " + _RESULT)
+    rows = documents.drop(*_FOUND.names)
+    return rows.mapInArrow(_search(blocks), StructType(rows.schema.fields + _FOUND.fields))
+
+
+def cut_words(text: str, spans: Sequence[tuple[int, int]]) -> str:
+    """The text without the given word ranges; what stood around them stays, and a space takes their place."""
+    data = text.encode()
+    words = [m.span() for m in re.finditer(rb"[^ ]+", data.translate(_WORDS))]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(data[at:words[start][0]])
+        at = words[end - 1][1]
+    return b" ".join([*kept, data[at:]]).decode()
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = [cut_words(t, [(s["start"], s["end"]) for s in spans]) if spans else t
+                 for t, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
+        columns = {c: pa.array(texts, pa.string()) if c == "text" else batch[c] for c in batch.schema.names if c != "spans"}
+        yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
+    """Cut the passages that ``find_benchmark_passages`` finds out of the texts; all other columns and rows stay."""
+    found = find_benchmark_passages(documents, benchmark, size).drop("n_words", "items")
+    return found.mapInArrow(_cut, StructType([f for f in found.schema.fields if f.name != "spans"]))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document: its words, how many lie in benchmark passages, and which items they come from."""
-    found = find_benchmark_passages(documents, benchmark)
+    found = find_benchmark_passages(documents.select("doc_id", "text"), benchmark)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     names = F.concat_ws(",", F.array_sort(F.transform("items", lambda i: i.cast("string"))))
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberflow.llm import (decontamination, fingerprints, html_extraction, language_id, sentencepiece_codec,
-                            sharding, simhash, substring_dedup, url_filter)
+from memberflow.llm import (decontamination, fingerprints, html_extraction, language_id, pii,
+                            sentencepiece_codec, sharding, simhash, substring_dedup, url_filter)
 from memberflow.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 # Hosts and paths that the crawl takes or leaves.
@@ -65,3 +65,8 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents and of edited versions, with their likeness."""
     return fingerprints.fingerprint_edits(_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Places of personal data in every document."""
+    return pii.personal_data_report(_table(spark, root, "documents"))

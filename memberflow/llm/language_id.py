@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from memberflow.llm.wordhash import mix, text_slices
 
@@ -127,8 +128,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.drop("lang_pred", "score")
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema)
-    return rows.mapInArrow(_predict(shared), schema + "lang_pred string, score double")
+    schema = StructType(list(rows.schema.fields)).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(_predict(shared), schema)
 
 
 def held_out_languages(documents: DataFrame, folds: int = 5) -> DataFrame:

@@ -148,3 +148,14 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE_WORDS, ma
     groups = rooted.join(smallest, "root").select(F.col("print").alias("at"), "component_id")
     return rows.join(groups, F.col("print") == F.col("at")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep one document of each group, the one with the smallest doc_id, with all its columns.
+
+    Rows that repeat both doc_id and text count once.
+    """
+    groups = near_duplicate_groups(documents, shingle, max_bits)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
+    rows = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return rows.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
