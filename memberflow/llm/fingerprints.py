@@ -15,15 +15,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+# Lanes are bytes, eight to a number.
 LANES = 256
-_LANE_SIZE = 256
 # Two numbers below 2**62 add up without overflow.
 _WHOLE = (1 << 62) - 1
+_EVEN_BYTES, _CARRY = 0x00FF00FF00FF00FF, 0x0100010001000100
+_LOW_BITS = 0x0101010101010101
 _BLOCK_ROWS, _MAX_BLOCKS = 128, 1 << 16
 
 
+def _shift(value: Column, bits: Column | int, way: str = "left") -> Column:
+    return F.call_function("shiftleft" if way == "left" else "shiftrightunsigned", value, bits if isinstance(bits, Column) else F.lit(bits))
+
+
 def fingerprint(text: Column) -> Column:
-    """The vector of a text: struct of first, second (whole-paragraph sums), sentences and lanes.
+    """The vector of a text as an array of numbers: two sums of paragraph hashes, the sentences, then the lanes.
 
     Paragraphs are lines; empty ones do not count.  A null text counts as empty.
     """
@@ -36,31 +42,36 @@ def fingerprint(text: Column) -> Column:
         return F.aggregate(pieces("\n"), F.lit(0).cast("long"),
                            lambda s, p: (s + F.xxhash64(p, F.lit(seed)).bitwiseAND(_WHOLE)).bitwiseAND(_WHOLE))
 
-    def change(lanes: Column, key: Column) -> Column:
-        lane = F.pmod(key, F.lit(LANES)).cast("int")
-        step = F.shiftrightunsigned(key, 32) % (_LANE_SIZE - 1) + 1
-        value = ((F.get(lanes, lane) + step) % _LANE_SIZE).cast("int")
-        return F.concat(F.slice(lanes, 1, lane), F.array(value), F.slice(lanes, lane + 2, LANES))
+    def lane_word(found: Column, at: Column) -> Column:
+        """Eight lanes: the top bits of a sentence's hash choose them, and the others which one changes by how much."""
+        def change(word: Column, key: Column) -> Column:
+            bits = (key.bitwiseAND(7) * 8).cast("int")
+            old = _shift(word, bits, "right").bitwiseAND(255)
+            new = (old + _shift(key, 32, "right") % 255 + 1).bitwiseAND(255)
+            return F.when(_shift(key, 59, "right") == at, word.bitwiseXOR(_shift(old.bitwiseXOR(new), bits))).otherwise(word)
+        return F.aggregate(found, F.lit(0).cast("long"), change)
 
     sentences = F.transform(pieces(r"\n|(?<=[.!?]) +"), lambda s: F.xxhash64(s))
-    return F.struct(total(1).alias("first"), total(2).alias("second"), F.size(sentences).cast("long").alias("sentences"),
-                    F.aggregate(sentences, F.array_repeat(F.lit(0), LANES), change).alias("lanes"))
+    words = F.sequence(F.lit(0).cast("long"), F.lit(LANES // 8 - 1).cast("long"))
+    # The array of one holds the sentences, so that they are cut only once.
+    return F.transform(F.array(sentences), lambda found: F.concat(
+        F.array(total(1), total(2), F.size(found).cast("long")), F.transform(words, lambda at: lane_word(found, at))))[0]
 
 
 def combine(a: Column, b: Column, sign: int = 1) -> Column:
     """The fingerprint of the paragraphs of ``a`` together with those of ``b``, or with ``sign=-1`` without them."""
-    def whole(name: str) -> Column:
-        return F.pmod(a[name] + sign * b[name], F.lit(_WHOLE + 1)).alias(name)
-    lanes = F.zip_with(a["lanes"], b["lanes"], lambda x, y: F.pmod(x + sign * y, F.lit(_LANE_SIZE)))
-    return F.struct(whole("first"), whole("second"), (a["sentences"] + sign * b["sentences"]).alias("sentences"), lanes.alias("lanes"))
+    def lanes(x: Column, y: Column) -> Column:
+        even, odd = ((u + _CARRY + sign * v).bitwiseAND(_EVEN_BYTES) for u, v in (
+            (x.bitwiseAND(_EVEN_BYTES), y.bitwiseAND(_EVEN_BYTES)),
+            (_shift(x, 8, "right").bitwiseAND(_EVEN_BYTES), _shift(y, 8, "right").bitwiseAND(_EVEN_BYTES))))
+        return even.bitwiseOR(_shift(odd, 8))
+    whole = F.zip_with(F.slice(a, 1, 3), F.slice(b, 1, 3), lambda x, y: (x + sign * y).bitwiseAND(_WHOLE))
+    return F.concat(whole, F.zip_with(F.slice(a, 4, LANES), F.slice(b, 4, LANES), lanes))
 
 
 def fingerprint_text(vector: Column) -> Column:
     """The fingerprint as hexadecimal text; equal texts have equal fingerprints."""
-    def digits(number: Column, size: int) -> Column:
-        return F.lpad(F.lower(F.hex(number)), size, "0")
-    lanes = F.array_join(F.transform(vector["lanes"], lambda v: digits(v, 2)), "")
-    return F.concat(digits(vector["first"], 16), digits(vector["second"], 16), digits(vector["sentences"], 8), lanes)
+    return F.lower(F.array_join(F.transform(vector, lambda v: F.lpad(F.hex(v), 16, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -69,37 +80,42 @@ def likeness(a: Column, b: Column) -> Column:
     The estimate follows the number of lanes that differ.  Once nearly all do,
     as in texts with many hundred different sentences, it is 0.
     """
-    same = F.aggregate(F.zip_with(a["lanes"], b["lanes"], lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
+    def changed(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        for by in (4, 2, 1):
+            bits = bits.bitwiseOR(_shift(bits, by, "right"))
+        return F.bit_count(bits.bitwiseAND(_LOW_BITS))
+    lanes = F.zip_with(F.slice(a, 4, LANES), F.slice(b, 4, LANES), lambda x, y: F.struct(x.alias("x"), y.alias("y")))
+    same = LANES - F.aggregate(lanes, F.lit(0), lambda s, pair: s + changed(pair["x"], pair["y"]))
     differing = -F.log(F.greatest(same, F.lit(1)) / F.lit(float(LANES))) * LANES
-    total = a["sentences"] + b["sentences"]
+    total = a[2] + b[2]
     estimate = F.when((same * 50 < LANES) | (total == 0), F.lit(0.0)).otherwise(
         F.greatest(F.lit(0.0), (total - differing) / (total + differing)))
-    return F.when((a["first"] == b["first"]) & (a["second"] == b["second"]), F.lit(1.0)).otherwise(estimate)
+    return F.when(a == b, F.lit(1.0)).otherwise(estimate)
 
 
-def with_following(documents: DataFrame) -> DataFrame:
-    """Add following, the text of the next document in descending doc_id; after the last comes the first.
+def with_following(rows: DataFrame) -> DataFrame:
+    """Add next, a struct of the columns of the next row in descending doc_id; after the last comes the first.
 
     The ids are cut into ranges, and each range is ordered by itself.  The first
-    document of a range also visits the range before, to stand after its last.
+    row of a range also visits the range before, to stand after its last.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    columns = rows.columns
     low, high, count = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     low, high = low or 0, high or 0
     width = (high - low) // max(1, min(_MAX_BLOCKS, count // _BLOCK_ROWS)) + 1
     # Rows without an id come last, in a range of their own.
-    block = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("long")
-    rows = rows.withColumn("block", block)
+    block = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("long").alias("block")
     # At most _MAX_BLOCKS + 1 rows of numbers, in one task.
-    firsts = rows.groupBy("block").agg(F.max("doc_id").alias("first"))
+    firsts = rows.groupBy(block).agg(F.max("doc_id").alias("first"))
     order = Window.orderBy(F.desc("block"))
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     visits = firsts.select("first", F.coalesce(F.lag("block").over(order), F.last("block").over(everything)).alias("to"))
     visitors = rows.join(F.broadcast(visits), F.col("doc_id").eqNullSafe(F.col("first"))).select(
-        "doc_id", "text", F.col("to").alias("block"), F.lit(True).alias("visits"))
-    placed = rows.withColumn("visits", F.lit(False)).unionByName(visitors)
-    inside = Window.partitionBy("block").orderBy("visits", F.desc("doc_id"), F.desc("text"))
-    return placed.withColumn("following", F.lead("text").over(inside)).where("not visits").select("doc_id", "text", "following")
+        *columns, F.col("to").alias("block"), F.lit(True).alias("visits"))
+    placed = rows.select(*columns, block, F.lit(False).alias("visits")).union(visitors)
+    inside = Window.partitionBy("block").orderBy("visits", F.desc("doc_id"), *(F.desc(c) for c in columns if c != "doc_id"))
+    return placed.withColumn("next", F.lead(F.struct(*columns)).over(inside)).where("not visits").select(*columns, "next")
 
 
 def fingerprint_edits(documents: DataFrame) -> DataFrame:
@@ -110,14 +126,15 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     the two) and near_next (to the next document).  Null texts count as empty;
     a single document is its own next; repeated rows follow each other.
     """
-    rows = with_following(documents)
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_following(texts.select("doc_id", "text", fingerprint(F.col("text")).alias("own")))
     size = F.char_length("text")
     third = F.floor(size / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - third), F.substring("following", F.lit(1), third))
-    vectors = rows.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"),
-                          fingerprint(F.col("text")).alias("own"), fingerprint(F.col("following")).alias("next"))
-    vectors = vectors.withColumn("other", fingerprint(F.col("edited")))
-    return vectors.select(
+    edited = F.concat(F.substring("text", F.lit(1), size - third), F.substring(F.col("next.text"), F.lit(1), third))
+    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "own", F.col("next.own").alias("following"))
+    # A vector is an array, which Spark computes once for all its uses below.
+    rows = rows.withColumn("other", fingerprint(F.col("edited")))
+    return rows.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint_text(F.col("own")).alias("fingerprint"),
         fingerprint_text(F.col("other")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("other")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next")).alias("near_next"))
+        likeness(F.col("own"), F.col("following")).alias("near_next"))
