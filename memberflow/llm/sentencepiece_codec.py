@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ from memberflow.llm.wordhash import text_slices
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Entries in each of a worker's tables of known words and of pieces that fit together.
-_REMEMBERED = 600_000
+_REMEMBERED = 1_000_000
 _COMMIT = 256
 
 
@@ -67,6 +68,8 @@ class Codec:
             if len(piece) > 1:
                 end = piece[-3:]
                 self.sizes[end] = tuple(sorted({len(piece), *self.sizes.get(end, ())}, reverse=True))
+        # Of these, what can end at a position, by its last three characters; filled in as texts need it.
+        self.endings: dict[str, tuple[int, ...]] = {}
         self.longest = max(map(len, model.pieces))
         self.ids = {piece: i for piece, (i, _) in model.pieces.items()}
         self.fits: dict[int, bool] = {}
@@ -99,6 +102,11 @@ class Codec:
             at = min(found)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
+    def _ending(self, last: str) -> tuple[int, ...]:
+        longer = self.sizes.get(last, ()) if len(last) == 3 else ()
+        found = self.endings[last] = (*longer, *self.sizes.get(last[-2:], ()), 1)
+        return found
+
     def _fit(self, left: str, right: str, key: int) -> bool:
         """Whether the merges leave ``left`` and ``right`` beside each other."""
         if len(self.fits) > _REMEMBERED:
@@ -108,12 +116,12 @@ class Codec:
 
     def viterbi(self, text: str) -> Iterator[str]:
         """Give out the pieces of ``text`` as soon as they are final."""
-        ids, sizes, fits, longest = self.ids, self.sizes, self.fits, self.longest
+        ids, endings, fits, longest = self.ids, self.endings, self.fits, self.longest
         # A node is [node before, piece, its id, number of pieces so far].
         window = [[None, "", -1, 0]]
         for end in range(1, len(text) + 1):
-            three, two = text[max(0, end - 3):end], text[max(0, end - 2):end]
-            for size in (*sizes.get(three, ()), *(sizes.get(two, ()) if three != two else ()), 1):
+            last = text[end - 3:end] if end > 2 else text[:end]
+            for size in endings.get(last) or self._ending(last):
                 if size > end:
                     continue
                 piece = text[end - size:end]
@@ -162,9 +170,9 @@ class Codec:
     def _ids(self, part: str) -> bytes:
         ids: list[int] = []
         for piece in self.viterbi(part):
-            known = self.model.pieces.get(piece)
-            ids += [known[0]] if known else [self.model.byte_ids[b] for b in piece.encode()]
-        packed = np.array(ids, np.int32).tobytes()
+            known = self.ids.get(piece)
+            ids += (known,) if known is not None else [self.model.byte_ids[b] for b in piece.encode()]
+        packed = array("i", ids).tobytes()
         if len(part) <= 64:
             if len(self.known) > _REMEMBERED:
                 self.known.clear()
