@@ -12,33 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 DEFAULT_BLOCK = 1 << 12
-# Most blocks the carry-in window of a keyless order may hold: that window
-# runs in one task, so for a global order the block width grows with the data.
+# Most blocks the carry-in window of a key may hold: that window runs in one
+# task, so the block width grows with the data.
 MAX_BLOCKS = 200_000
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 _MERGE = {"sum": lambda a, b: a + b, "max": F.greatest, "min": F.least}
 
 
 def running(df: DataFrame, keys: list[str], order: str, specs: dict[str, tuple[str, str]],
-            block: int = DEFAULT_BLOCK, inclusive: bool = True, blocked: bool = True) -> DataFrame:
+            block: int = DEFAULT_BLOCK, inclusive: bool = True) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` (an integral column; rows
     with equal ``order`` must not need ordering among themselves).
 
     ``specs`` maps output name -> (``'sum'`` | ``'max'`` | ``'min'``, input column).
     ``inclusive=False`` covers only rows strictly before the current one; an
-    empty frame gives NULL for max/min and 0 for sums.  ``blocked=False`` uses
-    one window per key, for callers that know the whole input is small.
+    empty frame gives NULL for max/min and 0 for sums.
     """
-    if not keys and blocked:
-        block = max(block, _global_block_width(df, order))
-    if not blocked:
-        upto = Window.currentRow if inclusive else -1
-        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, upto)
-        cols = []
-        for out, (fn, src) in specs.items():
-            value = _AGG[fn](src).over(w)
-            cols.append((F.coalesce(value, F.lit(0)) if fn == "sum" else value).alias(out))
-        return df.select(*df.columns, *cols)
+    if not keys:
+        block = max(block, block_width(df, order))
     with_block = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
     totals = with_block.groupBy(*keys, "_blk").agg(
         *[_AGG[fn](src).alias(f"_bt_{out}") for out, (fn, src) in specs.items()])
@@ -63,8 +54,8 @@ def running(df: DataFrame, keys: list[str], order: str, specs: dict[str, tuple[s
     return joined.select(*df.columns, *cols)
 
 
-def _global_block_width(df: DataFrame, order: str) -> int:
-    """Block width for a keyless order: at most ``MAX_BLOCKS`` blocks over the
+def block_width(df: DataFrame, order: str) -> int:
+    """Block width for an order that grows with the data: at most ``MAX_BLOCKS`` blocks over the
     observed range (one small aggregate job)."""
     lo, hi = df.agg(F.min(order), F.max(order)).collect()[0]
     if lo is None:

@@ -8,18 +8,23 @@ quantity of the element's item.  Other skus use no stock.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from memberflow.functions.parsing import sku_kind, sku_number
 from memberflow.operators.catalog import known_items, recipe_lines
-from memberflow.operators.sequences import running
+from memberflow.operators.sequences import DEFAULT_BLOCK, block_width, running
 from memberflow.operators.sizing import small
 from memberflow.schemas import QTY
 from memberflow.session import materialize
 
 LOG = logging.getLogger(__name__)
 
+WAITING, ACCEPTED, REJECTED = 0, 1, 2
+# Consecutive sale ids that settlement folds in one task.
+BLOCK_SALES = 2_500
+
 REASONS = ["empty", "bad_quantity", "unknown_item", "unknown_product", "bad_recipe",
            "unknown_ingredient"]
 
@@ -94,85 +99,54 @@ def precheck(headers: DataFrame, lines: DataFrame, inventory: DataFrame,
     return j.select("sale_id", reason.alias("reject_reason"))
 
 
-def _decide(rows: DataFrame, blocked: bool = True) -> DataFrame:
-    """One decision pass over ``sale_id, item_id, T, P, stock, state`` rows.
-
-    Running sums per item (blocked) give each row the accepted and undecided
-    demand of earlier sales; a window per sale (one sale's items, bounded by
-    its cart) combines its items' verdicts.  Rejected rows add nothing.  The
-    input is read once, so passes can be chained without recomputation.
-    """
-    state, T = F.col("state"), F.col("T")
-    marked = rows.select(
-        *rows.columns,
-        F.when(state == 1, T).otherwise(0).alias("t_acc"),
-        F.when(state == 0, F.greatest(T, F.lit(0))).otherwise(0).alias("t_pos"),
-        F.when(state == 0, F.least(T, F.lit(0))).otherwise(0).alias("t_neg"))
-    swept = running(marked, ["item_id"], "sale_id",
-                    {"acc": ("sum", "t_acc"), "upos": ("sum", "t_pos"), "uneg": ("sum", "t_neg")},
-                    inclusive=False, blocked=blocked)
-    left = F.col("stock") - F.col("acc")
-    bad = (state == 0) & (F.col("P") > left - F.col("uneg"))
-    ok = (state != 0) | (F.col("P") <= left - F.col("upos"))
-    per_sale = Window.partitionBy("sale_id")
-    any_bad = F.max(bad.cast("int")).over(per_sale) == 1
-    all_ok = F.min(ok.cast("int")).over(per_sale) == 1
-    new_state = (F.when(state != 0, state).when(any_bad, F.lit(2)).when(all_ok, F.lit(1)).otherwise(F.lit(0)))
-    return swept.select(*[c for c in rows.columns if c != "state"], new_state.alias("state"))
-
-
 def _milli(col: str) -> F.Column:
     """A DECIMAL(18,3) amount as exact whole thousandths."""
     return (F.col(col) * F.lit(1000)).cast("bigint")
 
 
-def _finish_in_order(rows: DataFrame) -> DataFrame:
-    """Decide the remaining sales by folding their rows in ``sale_id`` order.
+def _fold_block(rows):
+    """Decide one block of sales in ``sale_id`` order, as far as the stock at its start is known.
 
-    ``rows`` hold the contested tail after folding: each item's rows carry the
-    stock left at the item's first remaining sale, accepted sales after it
-    still consume, and undecided sales are taken in order.  Runs as one
-    ordered task, so it is only used on a tail of bounded size.
+    An item's stock is kept as an interval.  A sale that fits even the low ends
+    is accepted, one that exceeds a high end is rejected, and one in between
+    waits and widens the intervals of its items.
     """
-    def fold(batches):
-        import pandas as pd
-
-        left, out = {}, []
-        sale, parts = None, []
-
-        def close(sid, items):
-            for item, _t, _p, stock, _s in items:
-                left.setdefault(item, stock)
-            if items[0][4] == 1:
-                for item, t_need, _p, _st, _s in items:
-                    left[item] -= t_need
-                return
-            fits = all(p_need <= left[item] for item, _t, p_need, _st, _s in items)
-            if fits:
-                for item, t_need, _p, _st, _s in items:
-                    left[item] -= t_need
-            out.append((sid, 1 if fits else 2))
-
-        for pdf in batches:
-            for row in zip(pdf["sale_id"].tolist(), pdf["item_id"].tolist(), pdf["T"].tolist(),
-                           pdf["P"].tolist(), pdf["stock"].tolist(), pdf["state"].tolist()):
-                if row[0] != sale:
-                    if sale is not None:
-                        close(sale, parts)
-                    sale, parts = row[0], []
-                parts.append(row[1:])
-        if sale is not None:
-            close(sale, parts)
-        yield pd.DataFrame(out, columns=["sale_id", "state"])
-
-    ordered = rows.repartition(1).sortWithinPartitions("sale_id", "item_id")
-    return ordered.mapInPandas(fold, "sale_id long, state int")
+    rows = rows.sort_values("sale_id", kind="stable").reset_index(drop=True)
+    low = dict(zip(rows["item_id"], rows["stock"] - rows["most_before"]))
+    high = dict(zip(rows["item_id"], rows["stock"] - rows["least_before"]))
+    items, totals, peaks = (rows[c].tolist() for c in ("item_id", "T", "P"))
+    sales, states = rows["sale_id"].tolist(), rows["state"].tolist()
+    start = 0
+    while start < len(sales):
+        end = start
+        while end < len(sales) and sales[end] == sales[start]:
+            end += 1
+        state, own = states[start], range(start, end)
+        if state == WAITING:
+            if all(peaks[i] <= low[items[i]] for i in own):
+                state = ACCEPTED
+            elif any(peaks[i] > high[items[i]] for i in own):
+                state = REJECTED
+        for i in own:
+            states[i] = state
+            if state != REJECTED:
+                low[items[i]] -= totals[i] if state == ACCEPTED else max(totals[i], 0)
+                high[items[i]] -= totals[i] if state == ACCEPTED else min(totals[i], 0)
+        start = end
+    rows["state"] = states
+    return rows[["block", "sale_id", "item_id", "T", "P", "stock", "state"]]
+
+
+def _block_use(rows: DataFrame) -> DataFrame:
+    """Least and most that each block of sales can take of each item, given the verdicts so far."""
+    def total(waiting):
+        return F.sum(F.when(F.col("state") == ACCEPTED, F.col("T")).when(F.col("state") == WAITING, waiting).otherwise(0))
+    return rows.groupBy("block", "item_id").agg(total(F.least("T", F.lit(0))).alias("least"),
+                                                total(F.greatest("T", F.lit(0))).alias("most"))
 
 
 def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
-           max_rounds: int = 100_000, passes: int = 1,
-           finish_rows: int = 20_000, window_rows: int = 1_000_000,
-           fold_every: int = 4, chain_small: int = 3) -> tuple[DataFrame, DataFrame]:
+           block_sales: int = BLOCK_SALES) -> tuple[DataFrame, DataFrame]:
     """All-or-nothing settlement in ``sale_id`` order.
 
     ``candidates``: ``sale_id`` of sales that passed the pre-checks.
@@ -181,91 +155,43 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
 
     A running sum is not enough: a rejected sale frees stock for later ones,
     and a per-item fold is not enough either, since one sale spans several
-    items.  The decision runs in passes.  For an undecided sale and item, the
-    stock left lies between ``stock - accepted_before - positive_undecided_before``
-    and ``stock - accepted_before - negative_undecided_before``.  A sale whose
-    peak need fits the low end on every item is accepted; one whose need
-    exceeds the high end on some item is rejected; the rest wait.  The
-    earliest undecided sale has exact bounds, so every pass decides at least
-    one sale and the result is exact.
-
-    Each round runs ``passes`` passes and writes its state to the shared
-    checkpoint folder, which cuts lineage (the blocked running sums read their
-    input twice, so chaining many passes would recompute earlier ones).  Before each round, accepted rows
-    before an item's earliest undecided sale are folded into that item's
-    stock and rejected rows are dropped (their verdicts are written aside),
-    so later rounds only touch the contested tail of each item.  Running sums
-    per item are blocked (see ``running``), so a hot item spreads over many
-    tasks; while at most ``window_rows`` rows are live, no item can hold more,
-    so a plain window per item is used instead, ``chain_small`` passes run
-    per write and decided rows are folded only every ``fold_every`` passes.  Once at most ``finish_rows`` rows remain in the contested tails,
-    they are decided exactly by one ordered fold (``_finish_in_order``); the
-    bound keeps that single task small whatever the data size.  Raises if
-    ``max_rounds`` passes do not decide every sale rather than return an
-    approximation.
-
+    items.  Sales are cut into blocks of ``block_sales`` consecutive ids, and
+    all blocks are folded side by side in passes.  What earlier blocks take of
+    an item is known between bounds, which running sums over blocks carry
+    forward; a sale is decided once its verdict is the same at both ends.  The
+    first undecided block has exact bounds, so each pass decides at least that
+    one, and most passes decide nearly all.  Only blocks with undecided sales
+    enter the next pass.  A hot item is spread over the blocks, and no task
+    holds more than a block.
+
+    Each pass is written to the shared checkpoint folder, which cuts lineage.
     Returns ``(verdicts, closing)``: ``sale_id, accepted`` for the candidates
     and ``item_id, stock, sold`` for every opening item.
     """
     demand = materialize(demand.join(candidates, "sale_id", "left_semi"), "settle-demand")
-    # Servings have three decimals; as whole thousandths they are exact BIGINTs,
-    # whose running sums stay in primitive arithmetic (wide decimals do not).
-    start = demand.select("sale_id", "item_id", _milli("T").alias("T"), _milli("P").alias("P")).join(
-        small(opening.select("item_id", _milli("stock").alias("stock"))), "item_id")
-    rows = materialize(start.withColumn("state", F.lit(0)).withColumn("kind", F.lit("row")), "settle-round")
-    cols = ["sale_id", "item_id", "T", "P", "stock", "state"]
-    paths, passes_done = [rows], 0
-    counts = rows.agg(F.count(F.when(F.col("state") == 0, 1)).alias("u"), F.count(F.lit(1)).alias("n")).collect()[0]
-    undecided, live_rows = counts["u"], counts["n"]
-    while undecided:
-        live = rows.where(F.col("kind") == "row").select(*cols)
-        small_tail = live_rows <= window_rows
-        fold_now = live_rows <= finish_rows or not small_tail or passes_done % fold_every == 0
-        if fold_now:
-            frontier = live.where(F.col("state") == 0).groupBy("item_id").agg(F.min("sale_id").alias("_front"))
-            marked = live.join(frontier, "item_id", "left")
-            settled = (F.col("state") == 2) | ((F.col("state") == 1) & (
-                F.col("_front").isNull() | (F.col("sale_id") < F.col("_front"))))
-            folded = (marked.where(settled & (F.col("state") == 1)).groupBy("item_id")
-                      .agg(F.sum("T").alias("_used")))
-            kept = (marked.where(~settled).join(folded, "item_id", "left")
-                    .select("sale_id", "item_id", "T", "P",
-                            (F.col("stock") - F.coalesce(F.col("_used"), F.lit(0))).alias("stock"), "state"))
-            aside = (marked.where(settled).select("sale_id", "state").distinct()
-                     .select("sale_id", F.lit(None).cast("bigint").alias("item_id"),
-                             F.lit(None).cast("bigint").alias("T"), F.lit(None).cast("bigint").alias("P"),
-                             F.lit(None).cast("bigint").alias("stock"), "state", F.lit("verdict").alias("kind")))
-        else:
-            kept, aside = live, None
-        if live_rows <= finish_rows:
-            last = _finish_in_order(kept).select(
-                "sale_id", F.lit(None).cast("bigint").alias("item_id"), F.lit(None).cast("bigint").alias("T"),
-                F.lit(None).cast("bigint").alias("P"), F.lit(None).cast("bigint").alias("stock"), "state",
-                F.lit("verdict").alias("kind"))
-            paths.append(materialize(last.unionByName(aside), "settle-finish"))
-            LOG.info("settlement finished %d rows in order after %d passes", live_rows, passes_done)
+    first = demand.agg(F.min("sale_id")).first()[0] or 0
+    # Servings have three decimals; as whole thousandths they are exact BIGINTs.
+    waiting = demand.join(small(opening.select("item_id", _milli("stock").alias("stock"))), "item_id").select(
+        F.floor((F.col("sale_id") - first) / block_sales).alias("block"), "sale_id", "item_id",
+        _milli("T").alias("T"), _milli("P").alias("P"), "stock", F.lit(WAITING).alias("state"))
+    use, passes = materialize(_block_use(waiting), "settle-use"), []
+    while True:
+        before = running(use, ["item_id"], "block", {"least_before": ("sum", "least"), "most_before": ("sum", "most")},
+                         block=max(DEFAULT_BLOCK, block_width(use, "block")), inclusive=False).drop("least", "most")
+        folded = materialize(waiting.join(before, ["block", "item_id"]).groupBy("block").applyInPandas(
+            _fold_block, "block long, sale_id long, item_id long, T long, P long, stock long, state int"), "settle-pass")
+        passes.append(folded.where(F.col("state") != WAITING).select("sale_id", "state"))
+        open_blocks = folded.where(F.col("state") == WAITING).select("block").distinct()
+        left = open_blocks.count()
+        LOG.info("settlement after %d passes: %d open blocks", len(passes), left)
+        if not left:
             break
-        cur = kept
-        # A plain window reads its input once, so small tails chain passes.
-        for _ in range(passes if not small_tail else max(passes, chain_small)):
-            passes_done += 1
-            if passes_done > max_rounds:
-                raise RuntimeError(f"settlement did not converge in {max_rounds} passes")
-            cur = _decide(cur, blocked=not small_tail)
-        out = cur.withColumn("kind", F.lit("row"))
-        rows = materialize(out.unionByName(aside) if aside is not None else out, "settle-round")
-        paths.append(rows)
-        counts = rows.where(F.col("kind") == "row").agg(
-            F.count(F.when(F.col("state") == 0, 1)).alias("u"), F.count(F.lit(1)).alias("n")).collect()[0]
-        undecided, live_rows = counts["u"], counts["n"]
-        LOG.info("settlement after %d passes: %d undecided rows", passes_done, undecided)
-    every = paths[0]
-    for part in paths[1:]:
-        every = every.unionByName(part)
-    sale_state = (every.where((F.col("kind") == "verdict") | (F.col("state") != 0))
-                  .groupBy("sale_id").agg(F.max("state").alias("state")))
-    verdicts = (candidates.join(sale_state, "sale_id", "left")
-                .select("sale_id", (F.coalesce(F.col("state"), F.lit(1)) == 1).alias("accepted")))
+        use = materialize(use.join(folded.select("block").distinct(), "block", "left_anti").unionByName(_block_use(folded)),
+                          "settle-use")
+        waiting = folded.join(open_blocks, "block", "left_semi")
+    states = reduce(DataFrame.unionByName, passes).groupBy("sale_id").agg(F.max("state").alias("state"))
+    verdicts = (candidates.join(states, "sale_id", "left")
+                .select("sale_id", (F.coalesce(F.col("state"), F.lit(ACCEPTED)) == ACCEPTED).alias("accepted")))
     sold = (demand.join(verdicts.where("accepted"), "sale_id", "left_semi")
             .groupBy("item_id").agg(F.sum("T").cast(QTY).alias("sold")))
     closing = (opening.join(sold, "item_id", "left")
@@ -305,7 +231,8 @@ def stock_ledger(headers: DataFrame, lines: DataFrame, inventory: DataFrame,
              .where(F.col("quantity").isNotNull() & (F.col("quantity") >= 1)))
     needs = line_needs(lines, products).join(known_items(inventory), "item_id", "left_semi")
     per_sale = needs.groupBy("sale_id", "item_id").agg(F.sum("need").cast(QTY).alias("need"))
-    swept = running(per_sale.withColumn("_m", _milli("need")), ["item_id"], "sale_id", {"used": ("sum", "_m")})
+    swept = running(per_sale.withColumn("_m", _milli("need")), ["item_id"], "sale_id", {"used": ("sum", "_m")},
+                    block=max(DEFAULT_BLOCK, block_width(headers, "sale_id")))
     opening = small(opening_stock(inventory).select("item_id", _milli("stock").alias("_open")))
     return (swept.join(opening, "item_id")
             .select("sale_id", "item_id", "need",

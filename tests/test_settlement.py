@@ -86,9 +86,8 @@ def serial_settle(sale_ids, clicks, inventory, products):
     return verdicts, stock
 
 
-# Rounds with blocked sums, rounds with one window per item, and the ordered
-# finish on a small tail must all give the serial answer.
-MODES = [dict(finish_rows=0, window_rows=0), dict(finish_rows=0), dict()]
+# One sale a block, a few, and all in one must all give the serial answer.
+MODES = [dict(block_sales=1), dict(block_sales=5), dict()]
 
 
 def _run(spark, headers, clicks, inventory, products, **options):
@@ -110,7 +109,7 @@ def test_hand_worked_sales(spark):
     clicks = [{"sale_id": s, "sku": k, "quantity": q, "action": "add", "_seq": i}
               for i, (s, k, q) in enumerate(carts, 1)]
     headers = [{"sale_id": s, "_seq": s} for s in range(1, 6)]
-    verdicts, closing = _run(spark, headers, clicks, inventory, products, finish_rows=0)
+    verdicts, closing = _run(spark, headers, clicks, inventory, products, block_sales=2)
     assert verdicts == {1: (True, None), 2: (False, "stock"), 3: (False, "stock"), 4: (True, None),
                         5: (False, "unknown_item")}
     assert closing == {1: D(0), 2: D(0)}
