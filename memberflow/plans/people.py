@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from memberflow.functions.parsing import (PHONE_SHAPE, day_first_date, integer_text, is_blank,
@@ -219,67 +221,48 @@ def table_profile(spark: SparkSession, root: str, names=tuple(STORED_TABLES)) ->
     return out
 
 
-def _orphan_relation(name: str, refs: DataFrame, parent_keys: DataFrame):
-    """``refs`` has one column ``key`` (non-null references, every row); the keys
-    are pre-aggregated before meeting the parent, so a hot key costs one row."""
-    per_key = refs.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    parents = parent_keys.select(F.col("key").alias("key")).distinct().withColumn("_hit", F.lit(True))
-    j = per_key.join(parents, "key", "left")
-    summary = j.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
-                    F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("orphans"),
-                    F.count(F.when(F.col("_hit").isNull(), 1)).cast("bigint").alias("orphan_keys"))
-    orphan_keys = j.where(F.col("_hit").isNull()).select(F.col("key").cast("string").alias("key"))
-    return summary.select(F.lit(name).alias("relation"), "checked", "orphans", "orphan_keys"), orphan_keys
-
-
 def orphan_references(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Per reference relation: references checked, orphans and distinct orphan keys.
 
-    With ``output_root``, writes the orphan rows of every relation.
+    With ``output_root``, writes each relation's orphan rows, with all their
+    columns, as a table ``orphans_<relation>``.
     """
-    members = t(spark, root, "members").select(F.col("member_id").alias("key"))
-    staff = t(spark, root, "staff").select(F.col("username").alias("key"))
-    headers = t(spark, root, "sale_headers").select(F.col("sale_id").alias("key"))
-    items = t(spark, root, "inventory").select(F.col("id").alias("key"))
-    products = t(spark, root, "custom_products").select(F.col("product_id").alias("key"))
-    ce = t(spark, root, "cart_events")
-
-    def refs(name, col):
-        return t(spark, root, name).select(F.col(col).alias("key")).where(F.col("key").isNotNull())
-
-    def sku_refs(prefix):
-        rest = F.substring("sku", 3, 1 << 20)
-        return ce.where(F.col("sku").startswith(prefix)).select(integer_text(rest).alias("key")) \
-            .where(F.col("key").isNotNull())
-
-    recipe = recipe_lines(t(spark, root, "custom_products")).where(F.col("parse_status") == "ok") \
-        .select(F.col("item_id").alias("key")).where(F.col("key").isNotNull())
+    def parents(name, col):
+        return t(spark, root, name).select(F.col(col).alias("_parent")).where(F.col(col).isNotNull()).distinct()
+
+    members, staff = parents("members", "member_id"), parents("staff", "username")
+    items, products = parents("inventory", "id"), parents("custom_products", "product_id")
+    clicks = t(spark, root, "cart_events")
+
+    def by_sku(prefix):
+        return F.when(F.col("sku").startswith(prefix), integer_text(F.substring("sku", 3, 1 << 20)))
+
+    recipe = recipe_lines(t(spark, root, "custom_products")).where(F.col("parse_status") == "ok")
     relations = [
-        ("payments_member", refs("payments", "member_id"), members),
-        ("payment_requests_member", refs("payment_requests", "member_id"), members),
-        ("member_edits_member", refs("member_edits", "member_id"), members),
-        ("attendance_member", refs("attendance_events", "member_id"), members),
-        ("staff_attendance_staff", refs("staff_attendance_events", "username"), staff),
-        ("sale_staff", refs("sale_headers", "staff_name"), staff),
-        ("cart_sale", refs("cart_events", "sale_id"), headers),
-        ("cart_item", sku_refs("R_"), items),
-        ("cart_product", sku_refs("C_"), products),
-        ("recipe_item", recipe, items),
+        ("payments_member", t(spark, root, "payments"), F.col("member_id"), members),
+        ("payment_requests_member", t(spark, root, "payment_requests"), F.col("member_id"), members),
+        ("member_edits_member", t(spark, root, "member_edits"), F.col("member_id"), members),
+        ("attendance_member", t(spark, root, "attendance_events"), F.col("member_id"), members),
+        ("staff_attendance_staff", t(spark, root, "staff_attendance_events"), F.col("username"), staff),
+        ("sale_staff", t(spark, root, "sale_headers"), F.col("staff_name"), staff),
+        ("cart_sale", clicks, F.col("sale_id"), parents("sale_headers", "sale_id")),
+        ("cart_item", clicks, by_sku("R_"), items),
+        ("cart_product", clicks, by_sku("C_"), products),
+        ("recipe_item", recipe, F.col("item_id"), items),
     ]
-    summaries, orphan_sets = [], []
-    for name, r, parent in relations:
-        summary, keys = _orphan_relation(name, r, parent)
-        summaries.append(summary)
-        orphan_sets.append(keys.withColumn("relation", F.lit(name)))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    if output_root:
-        allk = orphan_sets[0]
-        for k in orphan_sets[1:]:
-            allk = allk.unionByName(k)
-        publish(allk, output_root, "orphan_keys")
-    return out
+    summaries = []
+    for name, rows, key, parent in relations:
+        # References are counted by key before they meet the parent, so a hot key costs one row.
+        keys = rows.select(key.alias("key")).where("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+        orphan = F.col("_parent").isNull()
+        summaries.append(keys.join(parent, F.col("key") == F.col("_parent"), "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("bigint").alias("orphans"),
+            F.count(F.when(orphan, 1)).cast("bigint").alias("orphan_keys")).select(F.lit(name).alias("relation"), "*"))
+        if output_root:
+            found = rows.withColumn("_key", key).where("_key is not null")
+            publish(found.join(parent, F.col("_key") == F.col("_parent"), "left_anti").drop("_key"), output_root, f"orphans_{name}")
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def backfill_member_ids(spark: SparkSession, root: str, first_id: int = 1001) -> DataFrame:

@@ -35,9 +35,8 @@ def record_sales(spark: SparkSession, root: str, output_root: str | None = None,
 
     ``sale_ids`` (a ``sale_id`` column) limits the batch.  With ``output_root``,
     appends the sales and their flat ``sale_details`` lines (item_type ``item``
-    or ``product``); sales already recorded there are skipped, so a rerun
-    writes nothing twice.  Lines are appended before their sales, so a sale
-    is only ever marked recorded once its lines are written.
+    or ``product``).  Sales and lines already there are skipped, each by its own
+    table, so a rerun writes nothing twice, also after a failure between the two.
     """
     h, ce, inv, prod = _shop(spark, root)
     if sale_ids is not None:
@@ -45,18 +44,17 @@ def record_sales(spark: SparkSession, root: str, output_root: str | None = None,
     lines = C.sale_lines(ce, h, inv, prod)
     out = C.sales(h, lines)
     if output_root:
-        done = read_appended(spark, output_root, "sales")
-        fresh, fresh_lines = out, lines
-        if done is not None:
-            fresh = out.join(done.select("sale_id"), "sale_id", "left_anti")
-            fresh_lines = lines.join(done.select("sale_id"), "sale_id", "left_anti")
-        details = fresh_lines.select(
+        def fresh(rows, name):
+            done = read_appended(spark, output_root, name)
+            return rows if done is None else rows.join(done.select("sale_id"), "sale_id", "left_anti")
+
+        details = fresh(lines, "sale_details").select(
             "sale_id", "position", F.col("kind").alias("item_type"),
             F.when(F.col("kind") == "product", F.col("ref_id")).alias("product_id"),
             F.when(F.col("kind") == "item", F.col("ref_id")).alias("item_id"),
             "quantity", "price")
         append(details, output_root, "sale_details")
-        append(fresh, output_root, "sales")
+        append(fresh(out, "sales"), output_root, "sales")
     return out
 
 

@@ -13,18 +13,16 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from memberflow.functions.parsing import day_first_date
 from memberflow.schemas import RAW
-from memberflow.sources.sinks import latest_version_path, publish
+from memberflow.sources.sinks import latest_version_path, publish, subfolders
 from memberflow.sources.tables import load_table
 
 # Day-first date text columns of the stored sheets.
 DAY_FIRST_COLUMNS = {"payments": ["date"], "members": ["join_date"], "inventory": ["date_added"]}
-_SNAPSHOT = re.compile(r"/snapshot_id=([0-9_]+)/")
 
 
 def flatten_for_text(df: DataFrame) -> DataFrame:
@@ -48,7 +46,7 @@ def write_text_extract(df: DataFrame, root: str, name: str) -> str:
 
 
 def count_text_extract(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", True).csv(path).count()
+    return spark.read.option("header", True).option("multiLine", True).csv(path).count()
 
 
 def snapshot_id(as_of) -> str:
@@ -86,11 +84,10 @@ def snapshot_tables(spark: SparkSession, root: str, backup_root: str, as_of,
 
 
 def latest_snapshot_id(spark: SparkSession, backup_root: str, name: str = "members") -> str:
-    files = spark.read.parquet(f"{backup_root.rstrip('/')}/{name}").inputFiles()
-    ids = {m.group(1) for m in (_SNAPSHOT.search(f) for f in files) if m}
+    ids = subfolders(spark, f"{backup_root.rstrip('/')}/{name}", "snapshot_id=")
     if not ids:
         raise FileNotFoundError(f"no snapshot under {backup_root}")
-    return max(ids)
+    return ids[0]
 
 
 def read_snapshot(spark: SparkSession, backup_root: str, name: str, sid: str) -> DataFrame:

@@ -1,21 +1,41 @@
 """Versioned table writes.
 
 A job never overwrites the folder it reads, and never deletes earlier output:
-each run writes a new ``version=<id>`` folder under the table's folder, and
-readers take the greatest committed version.  A rerun therefore replaces what
-readers see, while a failed run leaves the previous version in place.
+each run writes a new ``version=<id>`` folder under the table's folder and,
+once all data is there, marks it finished.  Readers take the greatest finished
+version.  A rerun therefore replaces what readers see, also with an empty
+table, while a failed run leaves the previous version in place.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"/version=([^/]+)/")
+# Written last into a version's folder; holds the table's schema.
+FINISHED = "_finished"
+
+
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path for it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """What follows ``prefix`` in the names of a folder's entries, greatest first; none if it does not exist."""
+    files, folder = _folder(spark, path)
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted((n[len(prefix):] for n in names if n.startswith(prefix)), reverse=True)
+
+
+def path_is_missing(error: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(error)
 
 
 def new_version() -> str:
@@ -33,28 +53,36 @@ def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)
+    files, mark = _folder(df.sparkSession, f"{path}/{FINISHED}")
+    out = files.create(mark)
+    out.write(bytearray(df.schema.json().encode()))
+    out.close()
     return path
 
 
-def latest_version_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
+def latest_version_path(spark: SparkSession, root: str, name: str) -> str:
     base = f"{root.rstrip('/')}/{name}"
-    try:
-        files = spark.read.format(fmt).load(base).inputFiles()
-    except AnalysisException as err:
-        raise FileNotFoundError(f"no published version of {name} under {root}") from err
-    versions = {m.group(1) for m in (_VERSION.search(f) for f in files) if m}
-    if not versions:
-        raise FileNotFoundError(f"no published version of {name} under {root}")
-    return f"{base}/version={max(versions)}"
+    for version in subfolders(spark, base, "version="):
+        files, mark = _folder(spark, f"{base}/version={version}/{FINISHED}")
+        if files.exists(mark):
+            return f"{base}/version={version}"
+    raise FileNotFoundError(f"no published version of {name} under {root}")
 
 
 def read_published(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
                    schema=None) -> DataFrame:
     """The latest published version of table ``name``."""
+    path = latest_version_path(spark, root, name)
     reader = spark.read.format(fmt)
+    if schema is None and fmt == "parquet":
+        # The files alone would not tell the columns of an empty partitioned table.
+        files, mark = _folder(spark, f"{path}/{FINISHED}")
+        stream = files.open(mark)
+        schema = StructType.fromJson(json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")))
+        stream.close()
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(latest_version_path(spark, root, name, fmt))
+    return reader.load(path)
 
 
 def append(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
@@ -71,5 +99,7 @@ def read_appended(spark: SparkSession, root: str, name: str) -> DataFrame | None
     """All rows appended to fact table ``name`` so far, or None before the first."""
     try:
         return spark.read.parquet(f"{root.rstrip('/')}/{name}")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if path_is_missing(error):
+            return None
+        raise

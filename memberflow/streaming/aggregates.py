@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from memberflow.schemas import MONEY
 from memberflow.streaming.batches import BatchLog, latest_per_key
 from memberflow.streaming.feeds import read_feed, with_event_time
 
@@ -21,23 +20,14 @@ def daily_checkins_stream(events: DataFrame, members: DataFrame, lateness: str =
     ids = members.select("member_id").where(F.col("member_id").isNotNull()).distinct()
     ev = (with_event_time(events, lateness).where(F.col("action") == "check_in")
           .join(ids, "member_id", "left_semi")
-          .withColumn("visit_date", F.to_date("event_time"))
-          .dropDuplicatesWithinWatermark(["member_id", "visit_date"]))
-    return (ev.groupBy(F.window("event_time", "1 day").alias("w"))
+          .withColumn("w", F.window("event_time", "1 day"))
+          # The day is part of the key, so a member is remembered until it closes.
+          .dropDuplicates(["member_id", "w"]))
+    return (ev.groupBy("w")
             .agg(F.count(F.lit(1)).alias("checkins"))
             .select(F.to_date(F.col("w.start")).alias("visit_date"), "checkins"))
 
 
-def hourly_sales_stream(headers: DataFrame, sale_totals: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Sales and priced revenue per clock hour; ``sale_totals`` (static) holds
-    ``sale_id, revenue``."""
-    h = with_event_time(headers, lateness).join(sale_totals, "sale_id", "left")
-    return (h.groupBy(F.window("event_time", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("sales"),
-                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
-            .select(F.col("w.start").alias("hour_start"), "sales", "revenue"))
-
-
 def start_update_counter(spark: SparkSession, counters: DataFrame, output: str, checkpoint: str,
                          name: str, available_now: bool = True) -> StreamingQuery:
     log = BatchLog(spark, output)
@@ -61,10 +51,3 @@ def start_daily_checkins(spark: SparkSession, feed_folder: str, members: DataFra
     events = read_feed(spark, feed_folder, "attendance_events")
     return start_update_counter(spark, daily_checkins_stream(events, members, lateness), output, checkpoint,
                                 "daily_checkins", available_now)
-
-
-def start_hourly_sales(spark: SparkSession, feed_folder: str, sale_totals: DataFrame, output: str,
-                       checkpoint: str, lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
-    headers = read_feed(spark, feed_folder, "sale_headers")
-    return start_update_counter(spark, hourly_sales_stream(headers, sale_totals, lateness), output, checkpoint,
-                                "hourly_sales", available_now)

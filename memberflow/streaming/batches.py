@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from memberflow.sources.sinks import new_version
+from memberflow.sources.sinks import new_version, path_is_missing
 
 LOG_SCHEMA = "batch_id long, version string"
 
@@ -22,22 +22,26 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def committed(self) -> dict[int, str]:
+    def _commits(self) -> DataFrame:
+        """One row per committed batch."""
+        path = f"{self.root}/_commits"
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return {}
-        out: dict[int, str] = {}
-        for r in rows:
-            out.setdefault(r["batch_id"], r["version"])
-        return out
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(path)
+        except AnalysisException as error:
+            if not path_is_missing(error):
+                raise
+            rows = self.spark.createDataFrame([], LOG_SCHEMA)
+        return rows.groupBy("batch_id").agg(F.min("version").alias("version"))
+
+    def is_committed(self, batch_id: int) -> bool:
+        return bool(self._commits().where(F.col("batch_id") == batch_id).take(1))
 
     def path(self, name: str, batch_id: int, version: str) -> str:
         return f"{self.root}/{name}/batch={batch_id}/version={version}"
 
     def write_batch(self, batch_id: int, frames: dict[str, DataFrame]) -> bool:
         """Write and commit one batch's tables; False when it was committed before."""
-        if batch_id in self.committed():
+        if self.is_committed(batch_id):
             return False
         version = new_version()
         for name, df in frames.items():
@@ -46,30 +50,22 @@ class BatchLog:
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits"))
         return True
 
-    def read(self, name: str, schema=None) -> DataFrame | None:
-        """All committed batches of table ``name`` with a ``batch_id`` column."""
-        done = self.committed()
-        if not done:
+    def read(self, name: str) -> DataFrame | None:
+        """All committed batches of table ``name`` with a ``batch_id`` column; None before the first.
+
+        The table is read once, however many batches there are, and joined to the commit log.
+        """
+        commits = self._commits().select(F.col("batch_id").alias("_batch"), F.col("version").alias("_version"))
+        if not commits.take(1):
             return None
-        parts = []
-        for batch_id, version in sorted(done.items()):
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            parts.append(reader.parquet(self.path(name, batch_id, version))
-                         .withColumn("batch_id", F.lit(batch_id)))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        rows = self.spark.read.parquet(f"{self.root}/{name}")
+        done = rows.join(commits, (F.col("batch") == F.col("_batch")) & (F.col("version") == F.col("_version")), "left_semi")
+        return done.withColumn("batch_id", F.col("batch").cast("long")).drop("batch", "version")
 
     def latest(self, name: str) -> DataFrame | None:
         """Table ``name`` of the greatest committed batch."""
-        done = self.committed()
-        if not done:
-            return None
-        batch_id = max(done)
-        return self.spark.read.parquet(self.path(name, batch_id, done[batch_id]))
+        last = self._commits().orderBy(F.desc("batch_id")).take(1)
+        return self.spark.read.parquet(self.path(name, *last[0])) if last else None
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""``foreachBatch`` jobs: occupancy, sale settlement and member edits.
+"""``foreachBatch`` jobs: occupancy, hourly sales, sale settlement and member edits.
 
 Each micro-batch runs the batch operator on its rows and stores the result
 through the commit log (``BatchLog``), keyed by batch id, so a batch replayed
@@ -14,13 +14,23 @@ from memberflow.operators import carts as C
 from memberflow.operators import stock as K
 from memberflow.operators.visits import hourly_occupancy
 from memberflow.plans.people import merge_member_edits
+from memberflow.schemas import MONEY
+from memberflow.sources.tables import load_table
 from memberflow.streaming.batches import BatchLog, latest_per_key
 from memberflow.streaming.feeds import read_feed
 from memberflow.streaming.visits import visit_stream
 
 
 def _start(query_df: DataFrame, handler, checkpoint: str, available_now: bool, mode: str = "append"):
-    writer = query_df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def once(batch: DataFrame, batch_id: int):
+        # Handlers use their batch more than once; stateful work behind it must not run again.
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = query_df.writeStream.outputMode(mode).foreachBatch(once).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -48,29 +58,31 @@ def read_occupancy(spark: SparkSession, output: str) -> DataFrame | None:
     return None if df is None else latest_per_key(df, ["hour_start"])
 
 
-def start_sales_settlement(spark: SparkSession, feed_folder: str, cart_events: DataFrame,
-                           inventory: DataFrame, products: DataFrame, output: str, checkpoint: str,
+def start_sales_settlement(spark: SparkSession, feed_folder: str, tables_root: str, output: str, checkpoint: str,
                            available_now: bool = True, max_files_per_trigger: int | None = None
                            ) -> StreamingQuery:
     """Settle sale headers as they arrive, in ``sale_id`` order, carrying the
     closing stock of each micro-batch into the next.
 
-    The feed must deliver sales in ``sale_id`` order; a sale's cart clicks
-    (``cart_events``, static) must be present when its header arrives.  Each
-    batch writes its verdicts, its sales and the closing stock.
+    The feed must deliver sales in ``sale_id`` order; a sale's cart clicks must
+    be stored when its header arrives.  Clicks, prices and stock items are read
+    from ``tables_root`` for each batch, so later ones count; items that the
+    carried stock does not know start with their stored servings.  Each batch
+    writes its verdicts, its sales and the closing stock.
     """
     log = BatchLog(spark, output)
 
     def handle(batch: DataFrame, batch_id: int):
-        if batch_id in log.committed():
+        if log.is_committed(batch_id):
             return
+        cart_events, inventory, products = (load_table(spark, tables_root, name)
+                                            for name in ("cart_events", "inventory", "custom_products"))
         headers = batch.select("sale_id", "ts", "staff_name", "payment_method")
-        carried = log.latest("closing_stock")
-        opening = (carried.select("item_id", "stock") if carried is not None
-                   else K.opening_stock(inventory))
+        opening, carried = K.opening_stock(inventory), log.latest("closing_stock")
+        if carried is not None:
+            opening = carried.select("item_id", "stock").unionByName(opening.join(carried, "item_id", "left_anti"))
         clicks = cart_events.join(headers.select("sale_id"), "sale_id", "left_semi")
-        lines = C.resolve_carts(clicks)
-        verdicts, closing = K.settle_sales(headers, lines, inventory, products, opening)
+        verdicts, closing = K.settle_sales(headers, C.resolve_carts(clicks), inventory, products, opening)
         sales = C.sales(headers, C.sale_lines(clicks, headers, inventory, products))
         log.write_batch(batch_id, {"verdicts": verdicts, "sales": sales,
                                    "closing_stock": closing.select("item_id", "stock")})
@@ -84,6 +96,34 @@ def read_settlement(spark: SparkSession, output: str) -> DataFrame | None:
     return None if df is None else df.drop("batch_id")
 
 
+def start_hourly_sales(spark: SparkSession, feed_folder: str, tables_root: str, output: str, checkpoint: str,
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Count and price sales by clock hour as their headers arrive.
+
+    Each micro-batch prices its own sales from the clicks and prices stored
+    under ``tables_root`` at that time and writes its share of every hour.
+    """
+    log = BatchLog(spark, output)
+
+    def handle(batch: DataFrame, batch_id: int):
+        if log.is_committed(batch_id):
+            return
+        cart_events, inventory, products = (load_table(spark, tables_root, name)
+                                            for name in ("cart_events", "inventory", "custom_products"))
+        lines = C.sale_lines(cart_events, batch, inventory, products)
+        priced = batch.join(C.sale_totals(lines), "sale_id", "left")
+        log.write_batch(batch_id, {"hourly_sales": priced.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start")).agg(
+            F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue"))})
+
+    return _start(read_feed(spark, feed_folder, "sale_headers", max_files_per_trigger), handle, checkpoint, available_now)
+
+
+def read_hourly_sales(spark: SparkSession, output: str) -> DataFrame | None:
+    parts = BatchLog(spark, output).read("hourly_sales")
+    return None if parts is None else parts.groupBy("hour_start").agg(
+        F.sum("sales").alias("sales"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue"))
+
+
 def start_member_changes(spark: SparkSession, feed_folder: str, members: DataFrame, output: str,
                          checkpoint: str, available_now: bool = True,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -92,7 +132,7 @@ def start_member_changes(spark: SparkSession, feed_folder: str, members: DataFra
     log = BatchLog(spark, output)
 
     def handle(batch: DataFrame, batch_id: int):
-        if batch_id in log.committed():
+        if log.is_committed(batch_id):
             return
         base = log.latest("members")
         merged = merge_member_edits(base if base is not None else members, batch)

@@ -1,6 +1,7 @@
 """Streams equal their batch twins, across micro-batches and restarts."""
 
 import datetime as dt
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from memberflow.sources.tables import load_table
 from memberflow.streaming import aggregates as A
 from memberflow.streaming import jobs as J
 from memberflow.streaming import visits as SV
+from memberflow.streaming.batches import BatchLog
 from tests.helpers import bag, table
 
 
@@ -63,9 +65,9 @@ def test_settlement_stream_carries_stock_between_batches(spark, sf_small, workdi
     ids = sorted(r.sale_id for r in headers.select("sale_id").collect())
     cut = ids[len(ids) // 2]
     headers.where(F.col("sale_id") <= cut).write.parquet(f"{feed}/a")
-    _drain(J.start_sales_settlement(spark, feed, ce, inv, prod, out, ck))
+    _drain(J.start_sales_settlement(spark, feed, sf_small, out, ck))
     headers.where(F.col("sale_id") > cut).write.parquet(f"{feed}/b")
-    _drain(J.start_sales_settlement(spark, feed, ce, inv, prod, out, ck))
+    _drain(J.start_sales_settlement(spark, feed, sf_small, out, ck))
     streamed = J.read_settlement(spark, out).collect()
     batch, _ = K.settle_sales(headers, C.resolve_carts(ce), inv, prod)
     assert bag(streamed) == bag(batch.collect())
@@ -118,10 +120,65 @@ def test_hourly_sales_stream(spark, sf_small, workdir):
                          load_table(spark, sf_small, "inventory"), load_table(spark, sf_small, "custom_products"))
     totals = C.sale_totals(lines).select("sale_id", "revenue")
     headers.write.parquet(f"{workdir}/feed/a")
-    _drain(A.start_hourly_sales(spark, f"{workdir}/feed", totals, f"{workdir}/out", f"{workdir}/ck"))
-    got = A.read_counters(spark, f"{workdir}/out", "hourly_sales", ["hour_start"]).select(
-        F.col("hour_start").cast("timestamp_ntz").alias("hour_start"), "sales", "revenue").collect()
+    _drain(J.start_hourly_sales(spark, f"{workdir}/feed", sf_small, f"{workdir}/out", f"{workdir}/ck"))
+    got = J.read_hourly_sales(spark, f"{workdir}/out").collect()
     expected = (headers.join(totals, "sale_id", "left")
                 .groupBy(F.date_trunc("hour", "ts").alias("hour_start"))
                 .agg(F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue")))
     assert bag(got) == bag(expected.collect())
+
+
+def _until(query, seen):
+    """Wait for a running stream to process what its feed holds, then for ``seen`` to be true."""
+    query.processAllAvailable()
+    assert seen()
+
+
+def test_running_streams_see_later_clicks_and_items(spark, workdir):
+    # Made-up shop: the second sale, its click and its stock item appear after the streams have started.
+    root, feed = f"{workdir}/shop", f"{workdir}/feed"
+
+    def add(name, part, rows):
+        table(spark, name, rows).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+
+    add("inventory", 0, [{"id": 1, "servings": D(5), "cost_per_serving": D(2), "profit_per_serving": D(1), "_seq": 1}])
+    add("cart_events", 0, [{"sale_id": 1, "sku": "R_1", "quantity": 2, "action": "add", "_seq": 1}])
+    at = dt.datetime(2025, 3, 1, 10, 5)
+    table(spark, "sale_headers", [{"sale_id": 1, "ts": at}]).write.parquet(f"{feed}/a")
+    settled = J.start_sales_settlement(spark, feed, root, f"{workdir}/s", f"{workdir}/sck", available_now=False)
+    hourly = J.start_hourly_sales(spark, feed, root, f"{workdir}/h", f"{workdir}/hck", available_now=False)
+    try:
+        _until(settled, lambda: J.read_settlement(spark, f"{workdir}/s").count() == 1)
+        _until(hourly, lambda: J.read_hourly_sales(spark, f"{workdir}/h").count() == 1)
+        add("inventory", 1, [{"id": 2, "servings": D(1), "cost_per_serving": D(4), "profit_per_serving": D(0), "_seq": 2}])
+        add("cart_events", 1, [{"sale_id": 2, "sku": "R_1", "quantity": 3, "action": "add", "_seq": 2},
+                               {"sale_id": 3, "sku": "R_2", "quantity": 3, "action": "add", "_seq": 3}])
+        table(spark, "sale_headers", [{"sale_id": 2, "ts": at}, {"sale_id": 3, "ts": at}]).write.parquet(f"{feed}/b")
+        _until(settled, lambda: J.read_settlement(spark, f"{workdir}/s").count() == 3)
+        _until(hourly, lambda: J.read_hourly_sales(spark, f"{workdir}/h").first().sales == 3)
+    finally:
+        settled.stop()
+        hourly.stop()
+    verdicts = {r.sale_id: r.reject_reason for r in J.read_settlement(spark, f"{workdir}/s").collect()}
+    assert verdicts == {1: None, 2: None, 3: "stock"}
+    assert J.read_hourly_sales(spark, f"{workdir}/h").first().revenue == 2 * 3 + 3 * 3 + 3 * 4
+
+
+def test_members_are_counted_once_a_day_at_short_lateness(spark, workdir):
+    members = table(spark, "members", [{"member_id": i} for i in (1, 2)])
+    day = dt.datetime(2025, 3, 1)
+    for i, (member, hour) in enumerate([(1, 8), (2, 12), (1, 18)]):
+        table(spark, "attendance_events", [{"event_id": i, "member_id": member, "action": "check_in",
+                                            "ts": day + dt.timedelta(hours=hour)}]).write.parquet(f"{workdir}/feed/{i}")
+        _drain(A.start_daily_checkins(spark, f"{workdir}/feed", members, f"{workdir}/out", f"{workdir}/ck", "1 hour"))
+    assert [r.checkins for r in A.read_counters(spark, f"{workdir}/out", "daily_checkins", ["visit_date"]).collect()] == [2]
+
+
+def test_reading_many_batches_is_one_scan(spark, workdir):
+    log = BatchLog(spark, workdir)
+    for i in range(4):
+        assert log.write_batch(i, {"t": spark.range(i)}) and not log.write_batch(i, {"t": spark.range(9)})
+    spark.range(50).write.parquet(log.path("t", 9, "never-committed"))
+    rows = log.read("t")
+    assert sorted((r.batch_id, r.id) for r in rows.collect()) == [(1, 0), (2, 0), (2, 1), (3, 0), (3, 1), (3, 2)]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
