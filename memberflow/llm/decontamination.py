@@ -163,7 +163,22 @@ _FOUND = StructType([StructField("n_words", LongType()), StructField("items", Ar
                      StructField("spans", ArrayType(StructType().add("start", "long").add("end", "long")))])
 
 
-def _search(blocks):
+def _with_finds(batch: pa.RecordBatch, counts: list[int], found: list) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [*(batch[c] for c in batch.schema.names), pa.array(counts, pa.int64()),
+         pa.array([sorted(items) for items, _ in found], pa.list_(pa.int64())),
+         pa.array([[{"start": a, "end": b} for a, b in merge_spans(spans)] for _, spans in found], pa.list_(SPAN))],
+        [*batch.schema.names, *_FOUND.names])
+
+
+def _without_finds(batch: pa.RecordBatch, counts: list[int], found: list) -> pa.RecordBatch:
+    texts = [cut_words(t, merge_spans(spans)) if spans else t for t, (_, spans) in zip(batch["text"].to_pylist(), found)]
+    return pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if c == "text" else batch[c] for c in batch.schema.names],
+                                      batch.schema.names)
+
+
+def _search(blocks, finish):
+    """Look all blocks of phrases up in one pass over the texts, and let ``finish`` make the rows to return."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, most=SHARD_BYTES):
             texts = [split_words(t) for t in batch["text"].to_pylist()]
@@ -172,14 +187,24 @@ def _search(blocks):
                 for (items, spans), (more, others) in zip(found, block.value.search(texts)):
                     items |= more
                     spans += others
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in batch.schema.names), pa.array(map(len, texts), pa.int64()),
-                 pa.array([sorted(i) for i, _ in found], pa.list_(pa.int64())),
-                 pa.array([[{"start": a, "end": b} for a, b in merge_spans(s)] for _, s in found], pa.list_(SPAN))],
-                [*batch.schema.names, "n_words", "items", "spans"])
+            yield finish(batch, [len(t) for t in texts], found)
     return run
 
 
+def _blocks(benchmark: DataFrame, size: int) -> list:
+    """The benchmark's phrases in blocks of at most ``ITEM_BLOCK_WORDS`` words (or one item),
+    so that neither the driver nor a task holds a large benchmark at once."""
+    sc = benchmark.sparkSession.sparkContext
+    blocks, held, words = [], [], 0
+    for item in benchmark.select("item_id", "text").where("item_id is not null and text is not null").toLocalIterator():
+        held.append((item["item_id"], item["text"]))
+        words += len(item["text"].split())
+        if words >= ITEM_BLOCK_WORDS:
+            blocks.append(sc.broadcast(Phrases(held, size)))
+            held, words = [], 0
+    return [*blocks, sc.broadcast(Phrases(held, size))]
+
+
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     """Find runs of ``size`` words that documents share with benchmark items.
 
@@ -189,22 +214,9 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: in
     end exclusive) to the columns of ``documents``, in place of any so named.
     Null and blank texts have no words; a null item_id counts as no item;
     repeated rows stay.
-
-    The benchmark is read in blocks of at most ``ITEM_BLOCK_WORDS`` words (or
-    one item), which are handed to the tasks one by one, so that neither the
-    driver nor a task holds a large benchmark at once.
     """
-    sc = documents.sparkSession.sparkContext
-    blocks, held, words = [], [], 0
-    for item in benchmark.select("item_id", "text").where("item_id is not null and text is not null").toLocalIterator():
-        held.append((item["item_id"], item["text"]))
-        words += len(item["text"].split())
-        if words >= ITEM_BLOCK_WORDS:
-            blocks.append(sc.broadcast(Phrases(held, size)))
-            held, words = [], 0
-    blocks.append(sc.broadcast(Phrases(held, size)))
     rows = documents.drop(*_FOUND.names)
-    return rows.mapInArrow(_search(blocks), StructType(rows.schema.fields + _FOUND.fields))
+    return rows.mapInArrow(_search(_blocks(benchmark, size), _with_finds), StructType(rows.schema.fields + _FOUND.fields))
 
 
 def cut_words(text: str, spans: Sequence[tuple[int, int]]) -> str:
@@ -218,18 +230,9 @@ def cut_words(text: str, spans: Sequence[tuple[int, int]]) -> str:
     return b" ".join([*kept, data[at:]]).decode()
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [cut_words(t, [(s["start"], s["end"]) for s in spans]) if spans else t
-                 for t, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist())]
-        columns = {c: pa.array(texts, pa.string()) if c == "text" else batch[c] for c in batch.schema.names if c != "spans"}
-        yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-
 def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     """Cut the passages that ``find_benchmark_passages`` finds out of the texts; all other columns and rows stay."""
-    found = find_benchmark_passages(documents, benchmark, size).drop("n_words", "items")
-    return found.mapInArrow(_cut, StructType([f for f in found.schema.fields if f.name != "spans"]))
+    return documents.mapInArrow(_search(_blocks(benchmark, size), _without_finds), documents.schema)
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

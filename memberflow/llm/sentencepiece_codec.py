@@ -29,7 +29,7 @@ from memberflow.llm.wordhash import text_slices
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Entries in each of a worker's tables of known words and of pieces that fit together.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 500_000
 _COMMIT = 256
 
 
