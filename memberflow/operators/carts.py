@@ -69,7 +69,8 @@ def sale_lines(cart_events: DataFrame, headers: DataFrame, inventory: DataFrame,
     The per-sale window holds one row per distinct sku of a cart, so it is
     bounded by the size of the price list.
     """
-    lines = resolve_carts(cart_events).join(headers.select("sale_id"), "sale_id", "left_semi")
+    # Only the clicks of wanted sales are resolved.
+    lines = resolve_carts(cart_events.join(headers.select("sale_id"), "sale_id", "left_semi"))
     priced = priced_lines(lines, inventory, products)
     w = Window.partitionBy("sale_id").orderBy("position")
     return priced.select("sale_id", (F.row_number().over(w) - 1).cast("int").alias("position"),

@@ -129,15 +129,16 @@ def _visits_between(periods: DataFrame, visits: DataFrame) -> DataFrame:
 LAPSE_FEATURES = ["f_duration", "f_amount", "f_prior", "f_rate"]
 
 
-def lapse_periods(spark: SparkSession, root: str, horizon_days: int = 60) -> DataFrame:
+def lapse_periods(spark: SparkSession, root: str, as_of=REPORT_CLOCK) -> DataFrame:
     """Membership periods with their model features and, via ``next_start``,
     what happened after them: ``member_id, _seq, start, end, next_start`` and
     the ``LAPSE_FEATURES`` (package months, amount, earlier payment days and
-    visits per day during the period)."""
+    visits per day of the period, as far as it has passed at ``as_of``)."""
     members, payments, packages = t(spark, root, "members"), t(spark, root, "payments"), t(spark, root, "packages")
-    visits = V.member_visits(t(spark, root, "attendance_events"), members)
+    today = F.lit(to_day(as_of))
+    visits = V.member_visits(t(spark, root, "attendance_events"), members).where(F.col("visit_date") <= today)
     periods = _visits_between(membership_periods(payments, packages), visits)
-    days = F.greatest(F.datediff("end", "start"), F.lit(1))
+    days = F.greatest(F.datediff(F.least("end", F.date_add(today, 1)), "start"), F.lit(1))
     return periods.select(
         "member_id", "_seq", "start", "end", "next_start",
         F.col("duration").cast("double").alias("f_duration"),
@@ -178,7 +179,7 @@ def lapse_prediction(spark: SparkSession, root: str, as_of=REPORT_CLOCK, horizon
     from pyspark.ml.functions import vector_to_array
 
     members, payments, packages = t(spark, root, "members"), t(spark, root, "payments"), t(spark, root, "packages")
-    feats = materialize(lapse_periods(spark, root, horizon_days), "lapse-features")
+    feats = materialize(lapse_periods(spark, root, as_of), "lapse-features")
     model = fit_lapse_model(lapse_labels(feats, as_of, horizon_days))
     status = B.membership_status(members, payments, packages, as_of).where(F.col("status") == "Paid")
     last = payments.groupBy("member_id").agg(F.max("_seq").alias("_seq"))
@@ -256,7 +257,8 @@ def item_demand_forecast(spark: SparkSession, root: str, weeks: int = 4) -> Data
 def payment_anomalies(spark: SparkSession, root: str, as_of=REPORT_CLOCK, z_limit: float = 5.0) -> DataFrame:
     """Ledger payments that look wrong, each with the list of reasons:
     unknown member or package, an amount far from its package's median (robust
-    z-score above ``z_limit``), discounts above what they discount, a stored
+    z-score above ``z_limit``) or more than half away from the median of at
+    least four other payments of the member for it, discounts above what they discount, a stored
     total that is unreadable or disagrees with its parts, a future date, or a
     repeated submission of an earlier row."""
     p = t(spark, root, "payments")
@@ -267,6 +269,8 @@ def payment_anomalies(spark: SparkSession, root: str, as_of=REPORT_CLOCK, z_limi
            .agg(F.percentile_approx("amount", 0.5, 10_000).cast("double").alias("med")))
     mad = (p.join(med, "package").groupBy("package")
            .agg(F.percentile_approx(F.abs(F.col("amount").cast("double") - F.col("med")), 0.5, 10_000).alias("mad")))
+    own = (p.where(F.col("amount").isNotNull()).groupBy("member_id", "package")
+           .agg(F.percentile_approx("amount", 0.5, 10_000).cast("double").alias("own_med"), F.count(F.lit(1)).alias("own_n")))
     fields = [c for c in p.columns if c != "_seq"]
     # Copies are equal in every stored field, NULLs included, so the join back
     # to each group's first row compares NULL-safely.
@@ -278,7 +282,7 @@ def payment_anomalies(spark: SparkSession, root: str, as_of=REPORT_CLOCK, z_limi
         same = cond if same is None else same & cond
     j = (p.join(firsts, same, "left").drop(*[f"_g_{c}" for c in fields])
          .join(members, "member_id", "left").join(terms, "package", "left").join(med, "package", "left")
-         .join(mad, "package", "left"))
+         .join(mad, "package", "left").join(own, ["member_id", "package"], "left"))
     stored = plain_decimal("total")
     dev = F.abs(F.col("amount").cast("double") - F.col("med"))
     # A package whose amounts barely vary has a MAD of 0; a floor of 5% of the
@@ -289,6 +293,8 @@ def payment_anomalies(spark: SparkSession, root: str, as_of=REPORT_CLOCK, z_limi
         ("unknown_member", F.col("_m").isNull()),
         ("unknown_package", F.col("_p").isNull()),
         ("amount_outlier", outlier),
+        ("unlike_own_history", (F.col("own_n") > 4) & (
+            F.abs(F.col("amount").cast("double") - F.col("own_med")) > 0.5 * F.abs(F.col("own_med")))),
         ("discount_exceeds_amount", (B.money0("package_discount") > B.money0("amount"))
          | (B.money0("additional_discount") > B.money0("additional_cost"))),
         ("unreadable_total", stored.isNull()),

@@ -12,7 +12,7 @@ from memberflow.operators.billing import package_terms
 from memberflow.operators.sequences import running
 from memberflow.plans import REPORT_DAY, REPORT_MONTH
 from memberflow.plans import sqlparts as S
-from memberflow.plans.common import (day_calendar, month_bounds, t, to_day, ts_range)
+from memberflow.plans.common import attach_row, day_calendar, month_bounds, t, to_day, ts_range
 from memberflow.sources.sinks import publish
 
 FEED_START, FEED_END = dt.date(2024, 1, 1), dt.date(2025, 12, 31)
@@ -234,6 +234,33 @@ def approx_visit_durations(spark: SparkSession, root: str, accuracy: int = 10_00
                     F.col("q")[1].cast("double").alias("p90_minutes")))
 
 
+def staff_payroll(spark: SparkSession, root: str, full_hours: int = 160, output_root: str | None = None) -> DataFrame:
+    """Monthly pay of every staff member: the salary's share of ``full_hours`` spent in completed visits.
+
+    Covers each month from the first to the last with a visit of anyone and
+    flags those without one.  Pay is NULL for a missing or negative salary.
+    With ``output_root``, writes the payroll partitioned by month.
+    """
+    staff = t(spark, root, "staff").select("username", "salary")
+    worked = V.staff_visits(t(spark, root, "staff_attendance_events"), t(spark, root, "staff")).groupBy(
+        "username", F.trunc("visit_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum(F.expr("timestampdiff(MICROSECOND, check_in, check_out)")), F.lit(0)).alias("us"))
+    # A single row of two dates, spread over the calendar.
+    span = worked.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = attach_row(staff, span).where("first is not null").select(
+        "username", "salary", F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month"))
+    us = F.coalesce("us", F.lit(0))
+    # Whole cents, rounded half up from the exact quotient.
+    full = full_hours * 3_600_000_000
+    cents = F.expr(f"(cast(salary * 100 as decimal(18,0)) * cast(coalesce(us, 0) as decimal(18,0)) * 2 + {full}) div {2 * full}")
+    out = months.join(worked, ["username", "month"], "left").select(
+        "username", "month", F.coalesce("visits", F.lit(0)).alias("visits"), (us / F.lit(3.6e9)).cast("double").alias("hours"), "salary",
+        F.when(F.col("salary") >= 0, (cents / 100).cast("decimal(18,2)")).alias("pay"), F.col("visits").isNull().alias("no_visits"))
+    if output_root:
+        publish(out, output_root, "payroll", partition_by=["month"])
+    return out
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above
 # at their default days and months; tests compare each job with it.
 
@@ -311,3 +338,13 @@ MONTHLY_ACTIVE_MEMBERS_SQL = f"""
 WITH v AS ({S.member_visits()})
 SELECT CAST(date_trunc('month', visit_date) AS DATE) AS month, count(DISTINCT member_id) AS active_members,
        count(*) AS visits FROM v GROUP BY 1"""
+
+STAFF_PAYROLL_SQL = f"""
+WITH v AS ({S.member_visits('staff_attendance_events', 'staff', 'username')}),
+w AS (SELECT username, CAST(date_trunc('month', visit_date) AS DATE) AS month, count(*) AS visits,
+             CAST(coalesce(sum(date_diff('microsecond', check_in, check_out)), 0) AS HUGEINT) AS us FROM v GROUP BY 1, 2),
+m AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM w)
+SELECT s.username, m.month, coalesce(w.visits, 0) AS visits, coalesce(w.us, 0) / 3.6e9 AS hours, s.salary,
+       CASE WHEN s.salary >= 0 THEN CAST(((CAST(s.salary * 100 AS HUGEINT) * coalesce(w.us, 0) * 2 + 576000000000)
+            // 1152000000000) * 0.01 AS DECIMAL(18,2)) END AS pay, w.visits IS NULL AS no_visits
+FROM staff s CROSS JOIN m LEFT JOIN w ON w.username = s.username AND w.month = m.month"""

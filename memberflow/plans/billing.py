@@ -11,6 +11,7 @@ from memberflow.functions.text import money_text
 from memberflow.operators import billing as B
 from memberflow.operators import visits as V
 from memberflow.operators.sequences import number_rows
+from memberflow.operators.tables import append_rows, delete_by_key, update_by_key
 from memberflow.plans import REPORT_CLOCK, REPORT_MONTH
 from memberflow.plans import sqlparts as S
 from memberflow.plans.common import attach_row, month_bounds, month_calendar, t, to_day
@@ -336,6 +337,46 @@ def member_360(spark: SparkSession, root: str, as_of=REPORT_CLOCK, recent_days:
                     F.coalesce("lifetime_paid", F.lit(0)).cast(MONEY).alias("lifetime_paid")))
 
 
+def update_package_list(packages: DataFrame, additions: DataFrame, edits: DataFrame, deletions: DataFrame,
+                        output_root: str | None = None) -> DataFrame:
+    """Edit, delete and add packages, matching names exactly.
+
+    ``edits`` have name, form_id and the columns they set, on every row of that
+    name; ``deletions`` have the name; ``additions`` follow the rows that are
+    left, in ``_seq`` order.  With ``output_root``, writes a new version of the list.
+    """
+    fields = [c for c in packages.columns if c in edits.columns and c not in ("name", "_seq")]
+    edited = update_by_key(packages, edits, "name", fields, "form_id").select(*packages.columns)
+    out = append_rows(delete_by_key(edited, deletions, "name"), additions).select(*packages.columns)
+    if output_root:
+        publish(out, output_root, "packages")
+    return out
+
+
+def member_churn_report(spark: SparkSession, root: str, as_of=REPORT_CLOCK, renewal_days: int = 30) -> DataFrame:
+    """Members whose membership lapsed and who did not renew within ``renewal_days``, by month.
+
+    A membership lapses on a payment's expiry if no payment made by the end of
+    the renewal days reaches beyond it.  Expiries that could still be renewed at
+    ``as_of`` do not count.
+    """
+    terms = B.package_terms(t(spark, root, "packages")).select(F.col("name").alias("package"), "duration")
+    paid = (t(spark, root, "payments").select("member_id", "package", "_seq", day_first_date("date").alias("day"))
+            .join(terms, "package").join(t(spark, root, "members").select("member_id").distinct(), "member_id", "left_semi")
+            .withColumn("expiry", F.add_months("day", F.col("duration"))).where("expiry is not null"))
+    # One row per member and day or expiry: the calendar bounds a member's window.
+    days = paid.groupBy("member_id", "day").agg(F.max("expiry").alias("reach")).select(
+        "member_id", "day", "reach", F.lit(None).cast("date").alias("expiry"), F.lit(None).cast("string").alias("last_package"))
+    expiries = paid.groupBy("member_id", "expiry").agg(F.max_by("package", "_seq").alias("last_package")).select(
+        "member_id", F.date_add("expiry", renewal_days).alias("day"), F.lit(None).cast("date").alias("reach"), "expiry", "last_package")
+    so_far = Window.partitionBy("member_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    lapsed = (days.union(expiries).withColumn("reached", F.max("reach").over(so_far))
+              .where((F.col("reached") <= F.col("expiry")) & (F.date_add("expiry", renewal_days) < F.lit(to_day(as_of))))
+              .select(F.trunc("expiry", "month").alias("month"), "member_id", F.col("expiry").alias("lapsed_on"), "last_package"))
+    per_month = lapsed.groupBy("month").agg(F.count(F.lit(1)).alias("lapsed_in_month"))
+    return lapsed.join(per_month, "month")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above
 # at their default clocks; tests compare each job with it.
 
@@ -470,3 +511,14 @@ pp AS (SELECT member_id, count(*) AS n, sum({S.plain_money('total')}) AS s FROM
 SELECT m.member_id, s.status, s.remaining_days, vv.last_visit, coalesce(vv.n30, 0) AS visits_30d,
        coalesce(pp.n, 0) AS payments, CAST(coalesce(pp.s, 0) AS DECIMAL(18,2)) AS lifetime_paid
 FROM members m LEFT JOIN status s USING (member_id) LEFT JOIN vv USING (member_id) LEFT JOIN pp USING (member_id)"""
+
+MEMBER_CHURN_REPORT_SQL = f"""
+WITH terms AS ({S.PACKAGE_TERMS}),
+p AS (SELECT p.member_id, p.package, p._seq, {S.day_first('p.date')} AS day,
+             CAST({S.day_first('p.date')} + to_months(t.duration) AS DATE) AS expiry
+      FROM payments p JOIN terms t ON t.name = p.package WHERE p.member_id IN (SELECT member_id FROM members)),
+e AS (SELECT member_id, expiry, arg_max(package, _seq) AS last_package FROM p WHERE expiry IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT * FROM e WHERE expiry < DATE '2025-12-01' AND NOT EXISTS (
+        SELECT 1 FROM p WHERE p.member_id = e.member_id AND p.day <= e.expiry + 30 AND p.expiry > e.expiry))
+SELECT CAST(date_trunc('month', expiry) AS DATE) AS month, member_id, expiry AS lapsed_on, last_package,
+       count(*) OVER (PARTITION BY date_trunc('month', expiry)) AS lapsed_in_month FROM r"""

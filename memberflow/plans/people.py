@@ -11,7 +11,7 @@ from memberflow.functions.parsing import (PHONE_SHAPE, day_first_date, integer_t
 from memberflow.functions.text import digits_only, normalised_name
 from memberflow.operators import quality as Q
 from memberflow.operators.catalog import recipe_lines, unit_price
-from memberflow.operators.tables import ROSTER_COLUMNS
+from memberflow.operators.tables import ROSTER_COLUMNS, apply_forms
 from memberflow.operators.sequences import number_rows
 from memberflow.operators.sizing import small
 from memberflow.plans import REPORT_DAY
@@ -286,6 +286,17 @@ def merge_member_edits(members: DataFrame, edits: DataFrame) -> DataFrame:
     return kept.select(*cols)
 
 
+def apply_staff_changes(staff: DataFrame, forms: DataFrame, output_root: str | None = None) -> DataFrame:
+    """Apply edits and deletions of staff accounts; ``forms`` have username, action, form_id and the fields they set.
+
+    With ``output_root``, writes the result as a new version of the staff table.
+    """
+    out = apply_forms(staff, forms, "username", "form_id")
+    if output_root:
+        publish(out, output_root, "staff")
+    return out
+
+
 def apply_member_changes(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Merge the member edit feed into the members table; nothing is inserted.
 

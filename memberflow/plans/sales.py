@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from memberflow.functions.parsing import day_first_date, plain_decimal, sku_kind, sku_number
 from memberflow.functions.text import money_text, title_words
 from memberflow.operators import carts as C
-from memberflow.operators.catalog import price_list
+from memberflow.operators.catalog import price_list, recipe_lines
 from memberflow.operators.sizing import small
 from memberflow.plans import REPORT_MONTH
 from memberflow.plans import sqlparts as S
@@ -248,6 +248,26 @@ def admin_kpis(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> Dat
                       (F.col("_gross") + F.col("sales_revenue")).cast(MONEY).alias("monthly_revenue"))
 
 
+def shop_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue, purchase cost and profit per month and sku.
+
+    A product costs what its ingredients cost to buy; if any of that is unknown,
+    so are its cost and profit.
+    """
+    headers, _, inventory, products = _shop(spark, root)
+    sold = _lines(spark, root).join(headers.select("sale_id", F.trunc("ts", "month").alias("month")), "sale_id")
+    sold = sold.groupBy("month", "sku").agg(F.sum("quantity").alias("units"), F.sum("total").cast(MONEY).alias("revenue"))
+    bought = inventory.select(F.col("id").alias("item_id"), "cost_per_serving")
+    part = F.col("servings_used") * F.col("cost_per_serving")
+    made = (recipe_lines(products).join(bought, "item_id", "left").groupBy("product_id")
+            .agg(F.when(F.count(part) == F.count(F.lit(1)), F.sum(part)).alias("unit_cost")))
+    costs = bought.select(F.concat(F.lit("R_"), F.col("item_id").cast("string")).alias("sku"), F.col("cost_per_serving").alias("unit_cost")).union(
+        made.select(F.concat(F.lit("C_"), F.col("product_id").cast("string")), "unit_cost"))
+    cost = F.round(F.col("units") * F.col("unit_cost"), 2).cast(MONEY)
+    return sold.join(small(costs), "sku", "left").select(
+        "month", "sku", "units", "revenue", cost.alias("cost"), (F.col("revenue") - cost).cast(MONEY).alias("profit"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above
 # at their default ranges and months; tests compare each job with it.
 
@@ -318,3 +338,13 @@ SELECT (SELECT count(*) FROM members) AS total_members, (SELECT count(*) FROM st
 APPROX_TOP_SKUS_SQL = """
 WITH a AS (SELECT sku, count(*) AS n FROM cart_events WHERE lower(action) = 'add' AND sku IS NOT NULL GROUP BY sku)
 SELECT sku, CAST(n AS DOUBLE) AS approx_adds FROM a WHERE n >= 0.01 * (SELECT sum(n) FROM a)"""
+
+SHOP_MARGIN_SQL = f"""
+WITH l AS ({S.sale_lines()}), rec AS ({S.RECIPE_ELEMENTS}),
+made AS (SELECT rec.product_id, CASE WHEN count(servings_used * cost_per_serving) = count(*) THEN sum(servings_used * cost_per_serving) END AS c
+         FROM rec LEFT JOIN inventory i ON i.id = rec.item_id GROUP BY 1),
+costs AS (SELECT 'R_' || id AS sku, cost_per_serving AS c FROM inventory UNION ALL SELECT 'C_' || product_id, c FROM made),
+s AS (SELECT CAST(date_trunc('month', h.ts) AS DATE) AS month, l.sku, CAST(sum(l.quantity) AS BIGINT) AS units,
+             CAST(sum(l.total) AS DECIMAL(18,2)) AS revenue FROM l JOIN sale_headers h USING (sale_id) GROUP BY 1, 2)
+SELECT month, sku, units, revenue, CAST(round(units * c, 2) AS DECIMAL(18,2)) AS cost,
+       CAST(revenue - round(units * c, 2) AS DECIMAL(18,2)) AS profit FROM s LEFT JOIN costs USING (sku)"""

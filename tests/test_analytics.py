@@ -90,6 +90,34 @@ def test_checkin_forecast_holds_up_on_held_out_days(spark, data_dir):
     assert len(forecast) == 14 and err <= 1.1 * naive_err
 
 
+def test_visit_rate_of_running_periods(spark, workdir):
+    import datetime as dt
+
+    from tests.helpers import write_tables
+
+    # A made-up member who comes every other day, half-way through the second period.
+    start = dt.datetime(2025, 1, 1, 9)
+    write_tables(spark, workdir, {
+        "members": [{"member_id": 1}], "packages": [{"name": "Monthly", "duration": 1, "_seq": 1}],
+        "payments": [{"member_id": 1, "package": "Monthly", "date": d, "_seq": i} for i, d in enumerate(["01-01-2025", "01-02-2025"])],
+        "attendance_events": [{"event_id": i, "member_id": 1, "action": "check_in", "ts": start + dt.timedelta(days=2 * i)} for i in range(60)]})
+    rates = [r.f_rate for r in analytics.lapse_periods(spark, workdir, "2025-02-14").orderBy("start").collect()]
+    assert all(abs(rate - 0.5) < 0.04 for rate in rates)
+
+
+def test_payment_unlike_the_members_own(spark, workdir):
+    from tests.helpers import money, write_tables
+
+    # Made-up members: prices for the package differ widely, but each member pays a steady one.
+    rows = [{"member_id": m, "package": "Family", "amount": money(1000 * m), "date": f"{d:02}-03-2024", "total": f"{1000 * m}"}
+            for m in range(1, 8) for d in range(1, 8)]
+    rows.append(dict(rows[0], amount=money(4000), total="4000", date="09-03-2024"))
+    write_tables(spark, workdir, {
+        "payments": [dict(r, _seq=i) for i, r in enumerate(rows)], "members": [{"member_id": m} for m in range(1, 8)],
+        "packages": [{"name": "Family", "duration": 1, "_seq": 1}]})
+    assert {r._seq: r.flags for r in analytics.payment_anomalies(spark, workdir).collect()} == {len(rows) - 1: ["unlike_own_history"]}
+
+
 def test_payment_anomaly_flags(spark, workdir):
     from tests.helpers import money, write_tables
 
@@ -109,7 +137,7 @@ def test_payment_anomaly_flags(spark, workdir):
         "packages": [{"name": "Monthly", "price": money(3000), "duration": 1, "_seq": 1}]})
     flags = {r._seq: r.flags for r in analytics.payment_anomalies(spark, workdir).collect()}
     assert flags[21] == ["unknown_member"] and flags[22] == ["unknown_package"]
-    assert flags[23] == ["amount_outlier"] and flags[24] == ["discount_exceeds_amount"]
+    assert flags[23] == ["amount_outlier", "unlike_own_history"] and flags[24] == ["discount_exceeds_amount"]
     assert flags[25] == ["unreadable_total"] and flags[26] == ["total_mismatch"]
     assert flags[27] == ["future_date"] and flags[29] == ["repeat_submission"]
     assert 28 not in flags and 1 not in flags and 2 in flags
