@@ -22,8 +22,9 @@ from memberflow.session import materialize
 LOG = logging.getLogger(__name__)
 
 WAITING, ACCEPTED, REJECTED = 0, 1, 2
-# Consecutive sale ids that settlement folds in one task.
-BLOCK_SALES = 2_500
+# Consecutive sale ids that settlement folds in one task: some megabytes.  Where
+# stock is contested all along, each pass can do little more than one block.
+BLOCK_SALES = 50_000
 
 REASONS = ["empty", "bad_quantity", "unknown_item", "unknown_product", "bad_recipe",
            "unknown_ingredient"]
@@ -160,8 +161,8 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
     an item is known between bounds, which running sums over blocks carry
     forward; a sale is decided once its verdict is the same at both ends.  The
     first undecided block has exact bounds, so each pass decides at least that
-    one, and most passes decide nearly all.  Only blocks with undecided sales
-    enter the next pass.  A hot item is spread over the blocks, and no task
+    one, and all others as far as stock is not contested.  Only blocks with
+    undecided sales enter the next pass.  A hot item is spread over the blocks, and no task
     holds more than a block.
 
     Each pass is written to the shared checkpoint folder, which cuts lineage.
@@ -240,46 +241,20 @@ def stock_ledger(headers: DataFrame, lines: DataFrame, inventory: DataFrame,
                     .alias("stock_after")))
 
 
-ADJUST_SCHEMA = "item_id long, opening decimal(18,3), closing decimal(18,3), applied long, refused long"
-
-
 def adjust_stock(changes: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Per item, apply signed ``change`` rows in ``_seq`` order from the opening
+    """Per item, apply signed ``change`` rows in ``_seq`` order (unique) from the opening
     stock, refusing a change that would take stock below zero.
 
-    Each change depends on every earlier one of its item, so an item's changes
-    are folded in order by one task; items are spread by hash over tasks.
-    Rows arrive sorted by (item_id, _seq) within a partition and the fold
-    carries its state across Arrow batches, so an item with many changes is
-    streamed, never held whole in memory.
+    A change is settled like a sale that needs what it takes, so a hot item's
+    changes are spread over blocks.  Returns ``item_id, opening, closing,
+    applied, refused`` for items with changes.
     """
-    columns = ["item_id", "opening", "closing", "applied", "refused"]
-
-    def fold(batches):
-        import pandas as pd
-
-        out, state = [], None
-        for pdf in batches:
-            for it, change, st in zip(pdf["item_id"].tolist(), pdf["change"].tolist(),
-                                      pdf["stock"].tolist()):
-                if state is None or state[0] != it:
-                    if state is not None:
-                        out.append(tuple(state))
-                    state = [it, st, st, 0, 0]
-                if state[2] + change >= 0:
-                    state[2] += change
-                    state[3] += 1
-                else:
-                    state[4] += 1
-            if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=columns)
-                out = []
-        if state is not None:
-            out.append(tuple(state))
-        if out:
-            yield pd.DataFrame(out, columns=columns)
-
-    j = changes.select("item_id", "_seq", F.col("change").cast(QTY).alias("change")) \
-        .join(small(opening_stock(inventory)), "item_id")
-    ordered = j.repartition("item_id").sortWithinPartitions("item_id", "_seq")
-    return ordered.mapInPandas(fold, ADJUST_SCHEMA)
+    opening = opening_stock(inventory)
+    need = (-F.col("change")).cast(QTY)
+    demand = changes.join(opening, "item_id", "left_semi").select(
+        F.col("_seq").alias("sale_id"), "item_id", need.alias("T"), need.alias("P"))
+    verdicts, closing = settle(demand.select("sale_id"), demand, opening)
+    counts = demand.join(verdicts, "sale_id").groupBy("item_id").agg(
+        F.count(F.when(F.col("accepted"), 1)).alias("applied"), F.count(F.when(~F.col("accepted"), 1)).alias("refused"))
+    return counts.join(opening.withColumnRenamed("stock", "opening"), "item_id").join(closing, "item_id").select(
+        "item_id", "opening", F.col("stock").alias("closing"), "applied", "refused")
