@@ -28,8 +28,8 @@ RULES = {
 }
 CANDIDATES = {
     "email": r"[A-Za-z0-9._%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[A-Za-z0-9-]{1,63}){1,8}",
-    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2,3}(?:[ -][0-9]{1,3})?)(?![0-9])",
-    "phone": r"(?<![0-9])(?:\+|00)?[0-9]{0,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,4}(?![0-9])",
+    "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2,3}(?:[ -][0-9]{1,3})?)(?![0-9A-Za-z])",
+    "phone": r"(?<![0-9A-Za-z])(?:\+|00)?[0-9]{0,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,4}(?![0-9A-Za-z])",
     "secret": r"[A-Za-z_-]{2,30} ?[=:] ?[\"']?[A-Za-z0-9+/_.-]{8,200}[\"']?",
 }
 CONTEXT_CHARS = 24
@@ -215,9 +215,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         return F.when(clear & accepted(span), F.array_append(spans, span)).otherwise(spans)
 
     rows = rows.select(*own, "base", F.aggregate("_loose", F.col("base"), add).alias("_all"))
-    # Positions of one kind are already in order within each of the two sources.
-    by_kind = [F.array_sort(_of_kind("_all", k)) for k in (*KINDS, "secret")]
-    return rows.select(*own, "base", F.concat(*by_kind).alias("spans"))
+    kinds = F.array(*map(F.lit, (*KINDS, "secret")))
+    # One use of each column: a filter on the result must not repeat the search for every kind.
+    ranked = F.array_sort(F.transform("_all", lambda s: F.struct(
+        F.array_position(kinds, s["kind"]).alias("rank"), s["start"].alias("start"), s.alias("span"))))
+    return rows.select(*own, "base", F.transform(ranked, lambda r: r["span"]).alias("spans"))
 
 
 def redact_personal_data(documents: DataFrame) -> DataFrame:
