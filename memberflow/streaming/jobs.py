@@ -20,6 +20,9 @@ from memberflow.streaming.batches import BatchLog, latest_per_key
 from memberflow.streaming.feeds import read_feed
 from memberflow.streaming.visits import visit_stream
 
+# How often a stream that keeps running looks for new files.
+EVERY = "1 minute"
+
 
 def _start(query_df: DataFrame, handler, checkpoint: str, available_now: bool, mode: str = "append"):
     def once(batch: DataFrame, batch_id: int):
@@ -31,7 +34,7 @@ def _start(query_df: DataFrame, handler, checkpoint: str, available_now: bool, m
             batch.unpersist()
 
     writer = query_df.writeStream.outputMode(mode).foreachBatch(once).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=EVERY)
     return writer.start()
 
 

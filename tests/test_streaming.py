@@ -134,7 +134,8 @@ def _until(query, seen):
     assert seen()
 
 
-def test_running_streams_see_later_clicks_and_items(spark, workdir):
+def test_running_streams_see_later_clicks_and_items(spark, workdir, monkeypatch):
+    monkeypatch.setattr(J, "EVERY", "1 second")
     # Made-up shop: the second sale, its click and its stock item appear after the streams have started.
     root, feed = f"{workdir}/shop", f"{workdir}/feed"
 
