@@ -7,12 +7,15 @@ to or taken from a stored fingerprint without reading the rest of the text.
 
 The vector has three parts: two hashes of the whole paragraph, which tell
 documents apart; the number of its sentences; and short lanes, of which each
-sentence changes one.  Documents that share most sentences therefore agree in
-most lanes, and the share of lanes that differ estimates how many sentences do.
+sentence moves one up or down by one.  Where two documents differ, their lanes
+walk apart at random, so the squared distance of the lanes estimates how many
+sentences differ, with the same relative error in short and in long texts.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 # Lanes are bytes, eight to a number.
@@ -20,7 +23,6 @@ LANES = 256
 # Two numbers below 2**62 add up without overflow.
 _WHOLE = (1 << 62) - 1
 _EVEN_BYTES, _CARRY = 0x00FF00FF00FF00FF, 0x0100010001000100
-_LOW_BITS = 0x0101010101010101
 _BLOCK_ROWS, _MAX_BLOCKS = 128, 1 << 16
 
 
@@ -43,11 +45,11 @@ def fingerprint(text: Column) -> Column:
                            lambda s, p: (s + F.xxhash64(p, F.lit(seed)).bitwiseAND(_WHOLE)).bitwiseAND(_WHOLE))
 
     def lane_word(found: Column, at: Column) -> Column:
-        """Eight lanes: the top bits of a sentence's hash choose them, and the others which one changes by how much."""
+        """Eight lanes: the top bits of a sentence's hash choose them, and other bits which one moves and where to."""
         def change(word: Column, key: Column) -> Column:
             bits = (key.bitwiseAND(7) * 8).cast("int")
             old = _shift(word, bits, "right").bitwiseAND(255)
-            new = (old + _shift(key, 32, "right") % 255 + 1).bitwiseAND(255)
+            new = (old + 1 + _shift(key, 8, "right").bitwiseAND(2) * 127).bitwiseAND(255)
             return F.when(_shift(key, 59, "right") == at, word.bitwiseXOR(_shift(old.bitwiseXOR(new), bits))).otherwise(word)
         return F.aggregate(found, F.lit(0).cast("long"), change)
 
@@ -74,24 +76,24 @@ def fingerprint_text(vector: Column) -> Column:
     return F.lower(F.array_join(F.transform(vector, lambda v: F.lpad(F.hex(v), 16, "0")), ""))
 
 
+def _length(vector: Column) -> Column:
+    """The squared length of the lanes, read as signed bytes: about the number of sentences."""
+    def squares(total: Column, word: Column) -> Column:
+        lanes = (F.shiftright(_shift(word, up), 56) for up in range(0, 64, 8))
+        return reduce(lambda sum_, lane: sum_ + F.pow(lane, F.lit(2)), lanes, total)
+    return F.aggregate(F.slice(vector, 4, LANES), F.lit(0.0), squares)
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of sentences that two texts have in common, of all in either: 0 to 1.
 
-    The estimate follows the number of lanes that differ.  Once nearly all do,
-    as in texts with many hundred different sentences, it is 0.
+    The estimate is within about 0.1 of the true share, however long the texts.
+    A sentence that a text repeats weighs as the square of its count.
     """
-    def changed(x: Column, y: Column) -> Column:
-        bits = x.bitwiseXOR(y)
-        for by in (4, 2, 1):
-            bits = bits.bitwiseOR(_shift(bits, by, "right"))
-        return F.bit_count(bits.bitwiseAND(_LOW_BITS))
-    lanes = F.zip_with(F.slice(a, 4, LANES), F.slice(b, 4, LANES), lambda x, y: F.struct(x.alias("x"), y.alias("y")))
-    same = LANES - F.aggregate(lanes, F.lit(0), lambda s, pair: s + changed(pair["x"], pair["y"]))
-    differing = -F.log(F.greatest(same, F.lit(1)) / F.lit(float(LANES))) * LANES
-    total = a[2] + b[2]
-    estimate = F.when((same * 50 < LANES) | (total == 0), F.lit(0.0)).otherwise(
-        F.greatest(F.lit(0.0), (total - differing) / (total + differing)))
-    return F.when(a == b, F.lit(1.0)).otherwise(estimate)
+    both, apart = _length(a) + _length(b), _length(combine(a, b, -1))
+    # Texts that are not equal differ by a sentence at least, even if no lane shows it.
+    apart = F.greatest(apart, F.lit(1.0))
+    return F.when(a == b, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), (both - apart) / (both + apart)))
 
 
 def with_following(rows: DataFrame) -> DataFrame:

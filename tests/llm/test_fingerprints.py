@@ -17,7 +17,7 @@ def test_order_and_edits_of_paragraphs(spark):
 def test_likeness_follows_shared_sentences(spark):
     rng = random.Random(8)
     rows = []
-    for n in (10, 60, 300):
+    for n in (10, 60, 300, 4000):
         text = [f"Sentence {rng.random()}." for _ in range(n)]
         other = [f"Other {rng.random()}." for _ in range(n)]
         for kept in (0, n // 2, n):
