@@ -4,8 +4,10 @@ Parser events cut a page into lines at block elements.  Lines of running text
 hold many characters per tag, menus and link lists few.  The ratios are
 smoothed with a Gaussian so that a short sentence between paragraphs keeps
 their company, and a threshold between the two clusters of ratios picks the
-dense lines.  The article is the region that holds them: every line of it is
-kept, however short, unless it stands in an element that marks other matter.
+dense lines.  The innermost element that holds nearly all of them leads to the
+article: the whole article or main element around it or, without one, the page.
+Every line of that is kept, however short, unless it stands in an element that
+marks other matter or belongs to a list of links beside the text.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from memberflow.llm.wordhash import text_slices
 
 SMOOTHING_LINES = 1.0
-# An enclosing element is the article if it holds this share of the dense text.
+# The body of the text is the innermost element that holds this share of the dense text.
 REGION_SHARE = 0.9
 _FEED = 1 << 16
 
@@ -41,28 +43,41 @@ _MARKS = re.compile(
     r"disqus|widget|pagination|pager|skip-link)(?:$|[\s_-])", re.IGNORECASE)
 
 
+def _word_chars(text: str) -> int:
+    return sum(map(str.isalnum, text))
+
+
 class _Lines(HTMLParser):
-    """Collects lines: text pieces, number of tags, and the open elements they stand in."""
+    """Collects lines: text pieces, number of tags, the open element they stand in, links and their letters and digits."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]
         self.parents = [0]
+        self.names = [""]
         self.lines: list[tuple[str, int, int, bool]] = []
+        self.links: list[tuple[int, int]] = []
         self.text: list[str] = []
-        self.tags = 0
+        self.tags = self.n_links = self.linked = 0
+        self.in_link = False
 
     def end_line(self):
         text = " ".join("".join(self.text).split())
         if text or self.tags:
             _, element, other = self.open[-1]
             self.lines.append((text, self.tags, element, other))
+            self.links.append((self.n_links, self.linked))
         self.text, self.tags = [], 0
+        # A link that is never closed ends with its line.
+        self.n_links, self.linked, self.in_link = 0, 0, False
 
     def handle_starttag(self, tag, attrs):
         if tag in _LINES:
             self.end_line()
         self.tags += 1
+        if tag == "a":
+            self.in_link = any(k == "href" for k, _ in attrs)
+            self.n_links += self.in_link
         if tag in _NESTED:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
             role = dict(attrs).get("role")
@@ -71,6 +86,7 @@ class _Lines(HTMLParser):
             # An article ends whatever unclosed element stands before it.
             outer = self.open[-1][2] and (tag not in _REGIONS or in_article) and tag != "body"
             self.parents.append(self.open[-1][1])
+            self.names.append(tag)
             self.open.append((tag, len(self.parents) - 1, marked or outer))
 
     def handle_startendtag(self, tag, attrs):
@@ -82,6 +98,8 @@ class _Lines(HTMLParser):
         if tag in _LINES:
             self.end_line()
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 self.end_line()
@@ -92,6 +110,8 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data):
         self.text.append(data)
+        if self.in_link:
+            self.linked += _word_chars(data)
 
 
 def _smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -114,6 +134,21 @@ def _threshold(values: np.ndarray) -> float:
     return limit
 
 
+def _link_lists(parser: _Lines) -> set[int]:
+    """Numbers of the lines whose words are all links, if they hold several or stand next to another such line."""
+    filled = [i for i, line in enumerate(parser.lines) if line[0]]
+    only = [False, *(parser.links[i][0] > 0 and parser.links[i][1] == _word_chars(parser.lines[i][0]) for i in filled), False]
+    return {i for n, i in enumerate(filled, 1) if only[n] and (parser.links[i][0] > 1 or only[n - 1] or only[n + 1])}
+
+
+def _subtree(parents: list[int], top: int) -> np.ndarray:
+    inside = np.zeros(len(parents), bool)
+    inside[top] = True
+    for element in range(top + 1, len(parents)):
+        inside[element] = inside[parents[element]]
+    return inside
+
+
 def extract_text(html: str | None) -> str:
     """The article of a page as one line of text; empty for a null or empty page."""
     parser = _Lines()
@@ -132,12 +167,17 @@ def extract_text(html: str | None) -> str:
     held = np.bincount([element for _, _, element, _ in parser.lines], dense, minlength=len(parser.parents))
     for element in range(len(held) - 1, 0, -1):
         held[parser.parents[element]] += held[element]
-    region = max(np.flatnonzero(held >= REGION_SHARE * held[0]))
-    inside = np.zeros(len(held), bool)
-    inside[region] = True
-    for element in range(region + 1, len(held)):
-        inside[element] = inside[parser.parents[element]]
-    return " ".join(text for text, _, element, other in parser.lines if text and inside[element] and not other)
+    around = [int(max(np.flatnonzero(held >= REGION_SHARE * held[0])))]
+    while around[-1]:
+        around.append(parser.parents[around[-1]])
+    regions = [e for e in around if parser.names[e] in _REGIONS]
+    articles = [e for e in regions if parser.names[e] == "article"]
+    whole = regions[-1] if regions else 0
+    body = (articles or regions or around[:1])[-1]
+    inside, in_body = _subtree(parser.parents, whole), _subtree(parser.parents, body)
+    beside = _link_lists(parser) if whole != body else ()
+    return " ".join(text for i, (text, _, element, other) in enumerate(parser.lines)
+                    if text and not other and inside[element] and (in_body[element] or i not in beside))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,20 @@ def test_finds_the_region_without_article_element():
     assert extract_text(page(body, links, links)) == "Head " + " ".join([(WORDS * 3).strip(), "Short."] * 4)
 
 
+def test_keeps_what_stands_around_the_longest_block():
+    long = (WORDS * 30).strip()
+    for block in (f'<div class="content"><p>{long}</p></div>', f"<table><tr><td>{long}</td></tr></table>", f"<ul><li>{long}</ul>",
+                  f"<blockquote>{long}</blockquote>"):
+        inner = f"<h1>Title</h1><p>Lead</p>{block}<p>End</p>"
+        for kind in ("article", "main", "div", "section"):
+            assert extract_text(page(f"<{kind}>{inner}</{kind}>")) == f"Title Lead {long} End", (kind, block)
+    assert extract_text(page(f"<main><h1>Title</h1><article>{long}</article></main>")) == f"Title {long}"
+    # Without an element around the article, only links and marked elements are left out.
+    links = "<ul>" + "".join(f"<li><a href='/{i}'>More {i}</a>" for i in range(5)) + "</ul>"
+    html = page(f"<h1>Title</h1><div>{long}</div><div class='share'>Share</div><p>By <a href='/jo'>Jo Example</a></p>", links, links)
+    assert extract_text(html) == f"Title {long} By Jo Example"
+
+
 def test_odd_pages(spark):
     assert extract_text("just text") == "just text"
     assert extract_text("<article><p>cut off <b>here") == "cut off here"
