@@ -7,13 +7,15 @@ their company, and a threshold between the two clusters of ratios picks the
 dense lines.  The innermost element that holds nearly all of them leads to the
 article: the whole article or main element around it or, without one, the page.
 Every line of that is kept, however short, unless it stands in an element that
-marks other matter or belongs to a list of links beside the text.
+marks other matter or belongs to a list of links beside the text.  Tags and
+roles mark any element; names in class and id only decide about smaller parts.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,12 +37,32 @@ _NESTED = {"html", "body", "head", "div", "section", "header", "table", "tbody",
 _LINES = {"p", "br", "hr", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "th", "caption", "figcaption",
           "summary", "address", "center", "legend", "option"} | _NESTED
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
-# Names in class and id that mark matter beside the article.
-_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?s?|menu|nav|navbar|navigation|"
-    r"breadcrumbs?|sidebar|side-bar|footer|masthead|topbar|cookies?|consent|gdpr|notices?|notification|alert|popup|modal|overlay|"
-    r"newsletter|subscribe|subscription|signup|login|share|sharing|social|related|recommended|comments?|commentlist|replies|respond|"
-    r"disqus|widget|pagination|pager|skip-link)(?:$|[\s_-])", re.IGNORECASE)
+# Words in class and id that mark matter beside the article: by its place on the page, by what it is, and as answers to it.
+_PLACES = set("banner menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead topbar notice notices notification alert "
+              "popup modal overlay widget widgets pagination pager skip".split())
+_REPLIES = set("comment comments commentlist replies respond disqus".split())
+_MARKS = _PLACES | _REPLIES | set(
+    "ad ads advert adverts advertisement advertisements advertising sponsor sponsored promo promos promotion promotions cookie cookies "
+    "consent gdpr newsletter subscribe subscription signup login share sharing social related recommended".split())
+# Words that may follow a mark without changing what the name is about, as in share-buttons but not in share-price.
+_BOXES = set("area articles bar block body bottom box button buttons center col column container content desktop facebook form frame google "
+             "group header holder icon icons inner item items label large leaderboard left link links list main media message mobile module "
+             "news outer panel placement posts primary rectangle right row secondary section slot small space sticky stories text title top "
+             "twitter unit wrap wrapper zone".split())
+# Words of phrases and of settings, such as history-of-advertising or has-sidebar.
+_PHRASES = set("a and for has hide in is no not of on or the to with without".split())
+
+
+@lru_cache(4096)
+def _mark(names: str) -> str:
+    """The word that marks an element with these names, or nothing; one for a place only if there is no other."""
+    found = ""
+    for name in names.lower().replace("side-bar", "sidebar").split():
+        words = re.split("[_-]+", name)
+        last = next((w for w in reversed(words) if w and not w.isdigit() and w not in _BOXES), "")
+        if last in _MARKS and _PHRASES.isdisjoint(words) and (not found or found in _PLACES):
+            found = last
+    return found
 
 
 def _word_chars(text: str) -> int:
@@ -52,10 +74,12 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        self.open: list[tuple[str, int]] = [("", 0)]
         self.parents = [0]
         self.names = [""]
-        self.lines: list[tuple[str, int, int, bool]] = []
+        # Per element: whether its tag or role marks it, the word that does, and whether it ends the marks around it.
+        self.marks: list[tuple[bool, str, bool]] = [(False, "", True)]
+        self.lines: list[tuple[str, int, int]] = []
         self.links: list[tuple[int, int]] = []
         self.text: list[str] = []
         self.tags = self.n_links = self.linked = 0
@@ -64,8 +88,7 @@ class _Lines(HTMLParser):
     def end_line(self):
         text = " ".join("".join(self.text).split())
         if text or self.tags:
-            _, element, other = self.open[-1]
-            self.lines.append((text, self.tags, element, other))
+            self.lines.append((text, self.tags, self.open[-1][1]))
             self.links.append((self.n_links, self.linked))
         self.text, self.tags = [], 0
         # A link that is never closed ends with its line.
@@ -81,13 +104,16 @@ class _Lines(HTMLParser):
         if tag in _NESTED:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
             role = dict(attrs).get("role")
-            in_article = any(t in _REGIONS for t, _, _ in self.open)
-            marked = tag in _OTHER or role in _ROLES or tag == "header" and not in_article or bool(_MARKS.search(names)) and tag != "body"
+            in_article = any(t in _REGIONS for t, _ in self.open)
+            word = _mark(names) if names and tag != "body" else ""
+            if tag in _REGIONS and word not in _REPLIES:
+                word = ""
             # An article ends whatever unclosed element stands before it.
-            outer = self.open[-1][2] and (tag not in _REGIONS or in_article) and tag != "body"
+            ends = tag == "body" or tag in _REGIONS and not in_article
+            self.marks.append((tag in _OTHER or role in _ROLES or tag == "header" and not in_article, word, ends))
             self.parents.append(self.open[-1][1])
             self.names.append(tag)
-            self.open.append((tag, len(self.parents) - 1, marked or outer))
+            self.open.append((tag, len(self.parents) - 1))
 
     def handle_startendtag(self, tag, attrs):
         if tag in _LINES:
@@ -149,6 +175,46 @@ def _subtree(parents: list[int], top: int) -> np.ndarray:
     return inside
 
 
+def _other(parser: _Lines, ignored: set[int]) -> list[bool]:
+    """Whether each element stands in other matter, without the names of the ``ignored`` elements."""
+    other: list[bool] = []
+    for element, (marked, word, ends) in enumerate(parser.marks):
+        other.append(marked or bool(word) and element not in ignored or not ends and other[parser.parents[element]])
+    return other
+
+
+def _other_matter(parser: _Lines) -> list[bool]:
+    """Whether each element stands in other matter.
+
+    The name of an element that holds most of the text does not count.  One that
+    says what the element is, such as comments, counts until nearly all is in it.
+    """
+    named = {element for element, (_, word, _) in enumerate(parser.marks) if word}
+    if not named:
+        return _other(parser, named)
+    blind = _other(parser, named)
+    sizes = [0] * len(blind)
+    for text, _, element in parser.lines:
+        sizes[element] += 0 if blind[element] else len(text)
+    # Where there are articles, only their text counts; else that of the main element, or all.
+    for kind in ("article", "main", ""):
+        tops = [0] * len(blind)
+        for element in range(len(blind)):
+            above = tops[parser.parents[element]]
+            tops[element] = above or (element if parser.names[element] == kind and element not in named else 0)
+        held = [size if top or not kind else 0 for size, top in zip(sizes, tops)]
+        if any(held):
+            break
+    whole = sum(held)
+    for element in range(len(held) - 1, 0, -1):
+        # What ends the marks around it is safe from their names.
+        if not parser.marks[element][2]:
+            held[parser.parents[element]] += held[element]
+    large = {e for e in named if held[e] > (held[tops[e]] if tops[e] else whole) * (0.5 if parser.marks[e][1] in _PLACES else REGION_SHARE)}
+    other = _other(parser, large)
+    return other if any(text and not other[element] for text, _, element in parser.lines) else blind
+
+
 def extract_text(html: str | None) -> str:
     """The article of a page as one line of text; empty for a null or empty page."""
     parser = _Lines()
@@ -156,15 +222,16 @@ def extract_text(html: str | None) -> str:
         parser.feed(html[start:start + _FEED])
     parser.close()
     parser.end_line()
-    size = np.array([0 if other else len(text) for text, _, _, other in parser.lines], float)
+    other = _other_matter(parser)
+    size = np.array([0 if other[element] else len(text) for text, _, element in parser.lines], float)
     if not size.any():
         return ""
-    ratio = _smooth(np.log1p(size / np.maximum(1, [tags for _, tags, _, _ in parser.lines])), SMOOTHING_LINES)
+    ratio = _smooth(np.log1p(size / np.maximum(1, [tags for _, tags, _ in parser.lines])), SMOOTHING_LINES)
     dense = np.where(ratio >= _threshold(ratio), size, 0)
     if not dense.any():
         dense = size
     # Elements are numbered as they open, so a sum from the last to the first gathers each subtree.
-    held = np.bincount([element for _, _, element, _ in parser.lines], dense, minlength=len(parser.parents))
+    held = np.bincount([element for _, _, element in parser.lines], dense, minlength=len(parser.parents))
     for element in range(len(held) - 1, 0, -1):
         held[parser.parents[element]] += held[element]
     around = [int(max(np.flatnonzero(held >= REGION_SHARE * held[0])))]
@@ -176,8 +243,8 @@ def extract_text(html: str | None) -> str:
     body = (articles or regions or around[:1])[-1]
     inside, in_body = _subtree(parser.parents, whole), _subtree(parser.parents, body)
     beside = _link_lists(parser) if whole != body else ()
-    return " ".join(text for i, (text, _, element, other) in enumerate(parser.lines)
-                    if text and not other and inside[element] and (in_body[element] or i not in beside))
+    return " ".join(text for i, (text, _, element) in enumerate(parser.lines)
+                    if text and not other[element] and inside[element] and (in_body[element] or i not in beside))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,6 +42,22 @@ def test_keeps_what_stands_around_the_longest_block():
     assert extract_text(html) == f"Title {long} By Jo Example"
 
 
+def test_names_only_decide_about_smaller_parts():
+    long = (WORDS * 9).strip()
+    text = f"<h1>Title</h1><p>{long}</p><div class='share-buttons'>Share</div>"
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<div class='sidebar'><div class='widget'>", "</div></div>"),
+                       ("<main class='no-sidebar'>", "</main>"), ("<main class='sidebar'>", "</main>"), ("<article class='promo'>", "</article>"),
+                       ("<main><div class='menu'><article>", "</article></div></main>"), ("<article><div id='banner'>", "</div></article>")):
+        assert extract_text(page(start + text + end)) == f"Title {long}", start
+    parts = "<section id='social-history'>Past.</section><section id='history-of-advertising'>Adverts.</section>"
+    assert extract_text(page(f"<article><p>{long}</p>{parts}</article>")) == f"{long} Past. Adverts."
+    # Comments may be longer than what they are about.
+    comments = f"<div id='comments'><article class='comment-body'>{long * 2}</article></div>"
+    for kind in ("article", "main", "div"):
+        assert extract_text(page(f"<{kind}><p>{long}</p></{kind}>", after=comments)) == long, kind
+    assert extract_text("<div class='comments'>Only this.</div>") == "Only this."
+
+
 def test_odd_pages(spark):
     assert extract_text("just text") == "just text"
     assert extract_text("<article><p>cut off <b>here") == "cut off here"
