@@ -30,7 +30,7 @@ CANDIDATES = {
     "email": r"[A-Za-z0-9._%+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[A-Za-z0-9-]{1,63}){1,8}",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){2,3}(?:[ -][0-9]{1,3})?)(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z])(?:\+|00)?[0-9]{0,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-][0-9]{2,4}){1,4}(?![0-9A-Za-z])",
-    "secret": r"[A-Za-z_-]{2,30} ?[=:] ?[\"']?[A-Za-z0-9+/_.-]{8,200}[\"']?",
+    "secret": r"[A-Za-z_-]{2,30} ?[=:] ?[\"']?[A-Za-z0-9+/_.-]{8,}+[\"']?",
 }
 CONTEXT_CHARS = 24
 PRECISION = 0.99
@@ -42,13 +42,15 @@ PRIVATE = {
     "email": ("????.##@????.???", "?????@??????.??", "??? (at) ?????? (dot) ???", "?.?????[at]?????.???", "??????_#@mail#.??????.???"),
     "card": ("4###############", "5### #### #### ####", "4###-####-####-####", "37#############"),
     "phone": ("+# (###) ###-####", "(###) ###-####", "+## ### ### ###", "+## ## #### ####", "00## ### #######", "+#-###-###-####"),
-    "secret": ("password=^^^^^^^^^^^^^^^^", 'token = "^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^"', "api_key: ^^^^^^^^?#?#?#?#?#?#", "secret=?#??#?#?##", "pwd: ?#?#?#???##"),
+    "secret": ("password=^^^^^^^^^^^^^^^^", 'token = "^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^^"', "api_key: ^^^^^^^^?#?#?#?#?#?#", "secret=?#??#?#?##", "pwd: ?#?#?#???##",
+               "token=" + "?#?^" * 150, "secret: " + "?#^?#?^-" * 150 + "?#"),
 }
 PUBLIC = {
     "email": ("?? @ ????.?", "????? @??.??????", "?@?.?"),
     "card": ("##############", "2################", "#### #### ####", "1############"),
     "phone": ("##-##-####", "####-##-##", "## ##", "###.##", "#### ####", "##.##.##", "##-##", "#### ## ## ## ##"),
-    "secret": ("note: ??????????", "Summary: ?????????", "time: ##.##.####", "see: ????????.???", "class=????????", "as: ????-????????", "key: ????????"),
+    "secret": ("note: ??????????", "Summary: ?????????", "time: ##.##.####", "see: ????????.???", "class=????????", "as: ????-????????", "key: ????????",
+               "see: ???.????????.???" + "/????????-????" * 40),
 }
 
 
@@ -183,7 +185,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add base and spans to ``documents``: arrays of (kind, start, end, value), by kind and start.
 
     base holds what the strict rules find, and spans also the candidates that
-    the trees accept; a candidate that overlaps a span before it is left out.
+    the trees accept; a candidate that overlaps a span before it is left out, unless
+    it is a secret with that span as a small part.
     Positions are code points, end exclusive.  Null and empty texts have no
     spans.  Columns of these names are replaced.
     """
@@ -211,7 +214,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         return F.exists(values, lambda v: model.score(v) >= model.threshold)
 
     def add(spans: Column, span: Column) -> Column:
-        clear = ~F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+        def hides(s: Column) -> Column:
+            # Digits within a long secret can pass for a number; the rest of it is still secret.
+            part = (span["start"] < s["start"]) & (s["end"] <= span["end"]) & (2 * F.char_length(s["value"]) < F.char_length(span["value"]))
+            return (s["start"] < span["end"]) & (span["start"] < s["end"]) & ~((span["kind"] == "secret") & part)
+        clear = ~F.exists(spans, hides)
         return F.when(clear & accepted(span), F.array_append(spans, span)).otherwise(spans)
 
     rows = rows.select(*own, "base", F.aggregate("_loose", F.col("base"), add).alias("_all"))

@@ -54,6 +54,16 @@ def test_trees_add_what_the_rules_miss(spark):
     assert 0 < candidate_model(spark).threshold < 10
 
 
+def test_long_secrets_are_found_whole(spark):
+    # Made-up tokens; the second holds digits that pass for a card number.
+    token = ".".join(hashlib.sha512(str(i).encode()).hexdigest() for i in range(5))
+    secrets = [f"token={token}", f"token={token[:300]}f4111111111111111f{token[300:]}", f"password={token * 20}"]
+    docs = spark.createDataFrame([(i, f"Use {s} now") for i, s in enumerate(secrets)], "doc_id int, text string")
+    found = {r.doc_id: [s.value for s in r.spans if s.kind == "secret"] for r in find_personal_data(docs).collect()}
+    assert found == {i: [s] for i, s in enumerate(secrets)}
+    assert {r.text for r in redact_personal_data(docs).collect()} == {"Use [SECRET] now"}
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, "é mail a@b.cd, or +1 (555) 555-0100!", "en"), (2, None, None), (3, "nothing here", "en"), (3, "nothing here", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
