@@ -48,6 +48,25 @@ def plain_decimal(col, dtype=MONEY, pattern: str = PLAIN_NUMBER) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(dtype))
 
 
+def money_value(col) -> Column:
+    """Amount of a money text such as ``Rs. 150.00``; the prefix may be missing.  NULL if no plain number is left."""
+    return plain_decimal(F.replace(_c(col), F.lit("Rs. "), F.lit("")))
+
+
+def posted_cart(col) -> Column:
+    """Lines of a posted cart, ``[[sku, {"name", "price", "quantity", "subtotal"}], ...]``, in
+    cart order, or NULL unless the text is a JSON array of such pairs."""
+    pairs = F.from_json(_c(col), "array<array<string>>")
+    lines = F.transform(pairs, lambda p: F.struct(
+        F.get(p, F.lit(0)).alias("sku"),
+        F.from_json(F.get(p, F.lit(1)), "name string, price string, quantity string, subtotal string").alias("item")))
+    ok = F.json_array_length(_c(col)).isNotNull() & F.forall(pairs, lambda p: F.coalesce(
+        (F.size(p) == 2) & F.get(p, F.lit(0)).isNotNull() & F.json_object_keys(F.get(p, F.lit(1))).isNotNull(), F.lit(False)))
+    return F.when(ok, F.transform(lines, lambda r: F.struct(
+        r["sku"].alias("sku"), r["item"]["name"].alias("name"), plain_decimal(r["item"]["price"]).alias("price"),
+        integer_text(r["item"]["quantity"]).alias("quantity"), plain_decimal(r["item"]["subtotal"]).alias("subtotal"))))
+
+
 def measure(col) -> Column:
     """Form text of a weight or height as DOUBLE: optional sign, digits, optional
     fraction; units or feet-and-inches give NULL."""
