@@ -87,7 +87,9 @@ def _length(vector: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of sentences that two texts have in common, of all in either: 0 to 1.
 
-    The estimate is within about 0.1 of the true share, however long the texts.
+    The estimate is within about 0.1 of the true share, however long the texts,
+    as long as no lane passes 127: a sentence that one text has more than 127
+    times wraps its lane, and the estimate can then be far off.
     A sentence that a text repeats weighs as the square of its count.
     """
     both, apart = _length(a) + _length(b), _length(combine(a, b, -1))
