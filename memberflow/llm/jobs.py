@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberflow.llm import (decontamination, fingerprints, html_extraction, language_id, pii,
-                            sentencepiece_codec, sharding, simhash, substring_dedup, url_filter)
+from memberflow.llm import (decontamination, fingerprints, html_extraction, language_id, line_dedup, pii,
+                            sentencepiece_codec, sharding, simhash, substring_dedup, token_alignment, url_filter)
 from memberflow.llm.url_filter import ALLOW, BLOCK, UrlRule
 
 # Hosts and paths that the crawl takes or leaves.
@@ -70,3 +70,13 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Places of personal data in every document."""
     return pii.personal_data_report(_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.alignment_report(_table(spark, root, "documents"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier one holds."""
+    return line_dedup.repeated_line_report(_table(spark, root, "documents"))
