@@ -36,8 +36,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A longer text is encoded in parts of about so many characters, cut before a word.
 PART_CHARS = 1 << 19
 _CUT = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
-_SLICE_BYTES = 1 << 20
-_SLICE_ROWS = 256
+_SLICE_BYTES = 1 << 19
 ALIGNED = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
@@ -121,13 +120,11 @@ def _covers(side: ByteTokens | PieceTokens, ids: list[int], text: str) -> bool:
     return b"".join(map(side.bytes.__getitem__, ids)) == b" " + text.encode()
 
 
-def _places(side: ByteTokens | PieceTokens, ids: list[list[int]], name: str) -> pd.DataFrame:
+def _places(side: ByteTokens | PieceTokens, ids: np.ndarray, counts: np.ndarray, name: str) -> pd.DataFrame:
     """Document and byte range of each token; the documents of a batch lie one after the other."""
-    lengths = np.fromiter(map(len, side.bytes), np.int64, len(side.bytes))
-    flat = np.fromiter(chain.from_iterable(ids), np.int32)
-    end = np.cumsum(lengths[flat])
-    return pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(x) for x in ids]), "start": end - lengths[flat],
-                         f"{name}_end": end, name: np.arange(len(flat))})
+    sizes = np.fromiter(map(len, side.bytes), np.int64, len(side.bytes))[ids]
+    end = np.cumsum(sizes)
+    return pd.DataFrame({"doc": np.repeat(np.arange(len(counts)), counts), "start": end - sizes, f"{name}_end": end, name: np.arange(len(ids))})
 
 
 def overlapping_tokens(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -142,27 +139,66 @@ def overlapping_tokens(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([from_a, from_b[~again]], ignore_index=True)
 
 
+class Alignment(NamedTuple):
+    """The tokens of some documents, one after the other, and how many of each side form a group."""
+
+    a: np.ndarray
+    b: np.ndarray
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+    # Of each document.
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that end together: the last ones of each group."""
+        return self.a[np.cumsum(self.a_sizes) - 1], self.b[np.cumsum(self.b_sizes) - 1]
+
+    def written(self, names: np.ndarray) -> Iterator[str]:
+        """Each document's groups as ``a1,a2|b1;a3|b2,b3``; ``names`` has every id followed by a comma, a bar and a semicolon."""
+        out = np.empty(len(self.a) + len(self.b), object)
+        a_ends, b_ends = np.cumsum(self.a_sizes), np.cumsum(self.b_sizes)
+        marks = np.zeros(len(self.a), np.int8), np.zeros(len(self.b), np.int8)
+        marks[0][a_ends - 1], marks[1][b_ends - 1] = 1, 2
+        # A group's ids of one side stand behind the other side's ids of all groups before.
+        out[np.arange(len(self.a)) + np.repeat(b_ends - self.b_sizes, self.a_sizes)] = names[marks[0], self.a]
+        out[np.arange(len(self.b)) + np.repeat(a_ends, self.b_sizes)] = names[marks[1], self.b]
+        end = 0
+        for size in (self.n_a + self.n_b).tolist():
+            yield "".join(out[end:end + size].tolist())[:-1]
+            end += size
+
+
+def align_texts(texts: list[str], sides: tuple[ByteTokens, PieceTokens]) -> Alignment:
+    """Encode texts with both tokenizers and group the tokens between common borders."""
+    ids = [_encode(side, texts) for side in sides]
+    for row, text in enumerate(texts):
+        if text and not all(_covers(side, x[row], text) for side, x in zip(sides, ids)):
+            ids[0][row] = ids[1][row] = []
+    flat = [np.fromiter(chain.from_iterable(x), np.int32) for x in ids]
+    counts = [np.fromiter(map(len, x), np.int64, len(x)) for x in ids]
+    pairs = overlapping_tokens(*map(_places, sides, flat, counts, "ab"))
+    together = pairs[pairs["a_end"] == pairs["b_end"]].sort_values("a")
+    sizes = [np.diff(together[name].to_numpy(np.int64), prepend=-1) for name in "ab"]
+    return Alignment(*flat, *sizes, *counts, np.bincount(together["doc"].to_numpy(np.int64), minlength=len(texts)))
+
+
+def _aligned(batches: Iterable[pa.RecordBatch], sides) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
+    for batch in text_slices(batches, most=_SLICE_BYTES):
+        yield batch, align_texts([text or "" for text in batch["text"].to_pylist()], sides)
+
+
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pa.array(values.astype(np.int32)))
 
 
 def _align(files):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = _tokenizers(files.value)
-        for batch in text_slices(batches, most=_SLICE_BYTES):
-            texts = [text or "" for text in batch["text"].to_pylist()]
-            ids = [_encode(side, texts) for side in sides]
-            for row, text in enumerate(texts):
-                if text and not all(_covers(side, x[row], text) for side, x in zip(sides, ids)):
-                    ids[0][row] = ids[1][row] = []
-            a, b = (_places(side, x, name) for side, x, name in zip(sides, ids, "ab"))
-            pairs = overlapping_tokens(a, b)
-            ends = np.sort(pairs["a_end"].to_numpy()[pairs["a_end"].to_numpy() == pairs["b_end"].to_numpy()])
-            last_a, last_b = (np.searchsorted(x[f"{name}_end"].to_numpy(), ends) for x, name in ((a, "a"), (b, "b")))
-            groups = np.bincount(a["doc"].to_numpy()[last_a], minlength=len(texts))
+        for batch, found in _aligned(batches, _tokenizers(files.value)):
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(_lists(np.fromiter(chain.from_iterable(x), np.int32), np.array([len(i) for i in x])) for x in ids),
-                 *(_lists(np.diff(last, prepend=-1), groups) for last in (last_a, last_b))],
+                [batch["doc_id"], _lists(found.a, found.n_a), _lists(found.b, found.n_b),
+                 _lists(found.a_sizes, found.n_groups), _lists(found.b_sizes, found.n_groups)],
                 ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
     return run
 
@@ -180,68 +216,51 @@ def align_tokens(documents: DataFrame, files: TokenizerFiles | None = None) -> D
     return documents.select("doc_id", "text").mapInArrow(_align(shared), ALIGNED)
 
 
-class _Slice:
-    """The flat arrays of some aligned rows."""
+def _packed(ids: np.ndarray, counts: np.ndarray, kind: np.dtype) -> pa.Array:
+    """Ids of each document as bytes, which Spark moves much faster than lists."""
+    offsets = np.append(0, np.cumsum(counts)) * kind.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(ids.astype(kind).tobytes())])
 
-    def __init__(self, rows: pa.RecordBatch):
-        lists = {name: rows[name] for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")}
-        self.a, self.b, self.a_sizes, self.b_sizes = (x.flatten().to_numpy() for x in lists.values())
-        self.n_a, self.n_b, self.n_groups = (lists[x].value_lengths().to_numpy() for x in ("a_ids", "b_ids", "a_sizes"))
-        self.a_ends, self.b_ends = np.cumsum(self.a_sizes), np.cumsum(self.b_sizes)
-        # The last tokens of a group end together and are linked.
-        self.links = self.a[self.a_ends - 1].astype(np.int64) << 32 | self.b[self.b_ends - 1]
 
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """Sums of one value a group for each row."""
-        total = np.append(0, np.cumsum(values))
-        ends = np.cumsum(self.n_groups)
-        return total[ends] - total[ends - self.n_groups]
-
-    def written(self, names: np.ndarray) -> Iterator[str]:
-        """Each row's groups as ``a1,a2|b1;a3|b2,b3``; ``names`` has every id followed by a comma, a bar and a semicolon."""
-        out = np.empty(len(self.a) + len(self.b), object)
-        kinds = np.zeros(len(self.a), np.int8), np.zeros(len(self.b), np.int8)
-        kinds[0][self.a_ends - 1], kinds[1][self.b_ends - 1] = 1, 2
-        # A group's ids of one side stand behind the other side's ids of all groups before.
-        out[np.arange(len(self.a)) + np.repeat(self.b_ends - self.b_sizes, self.a_sizes)] = names[kinds[0], self.a]
-        out[np.arange(len(self.b)) + np.repeat(self.a_ends, self.b_sizes)] = names[kinds[1], self.b]
-        end = 0
-        for size in (self.n_a + self.n_b).tolist():
-            yield "".join(out[end:end + size].tolist())[:-1]
-            end += size
-
-
-def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Slice]]:
-    for batch in batches:
-        for start in range(0, len(batch), _SLICE_ROWS):
-            rows = batch.slice(start, _SLICE_ROWS)
-            yield rows, _Slice(rows)
+def _measure(files, kind: np.dtype):
+    """The numbers and digest of each document's groups, and its links."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = _tokenizers(files.value)
+        names = np.array([[f"{i}{mark}" for i in range(max(len(side.bytes) for side in sides))] for mark in ",|;"], object)
+        for batch, found in _aligned(batches, sides):
+            digests = [text and sha256(text.encode()).hexdigest() for text in found.written(names)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *(pa.array(n) for n in (found.n_a, found.n_b, found.n_groups)), pa.array(digests, pa.string()),
+                 *(_packed(ids, found.n_groups, kind) for ids in found.links())],
+                ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a_last", "b_last"])
+    return run
 
 
-def _link_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, rows in _slices(batches):
-        links, counts = np.unique(rows.links, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "n"])
+def _links(batch: pa.RecordBatch, kind: np.dtype) -> np.ndarray:
+    """All links of a batch as one number each."""
+    a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), kind).astype(np.int64) for c in ("a_last", "b_last"))
+    return a << 32 | b
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids ends together in the results of :func:`align_tokens`: a_id, b_id and n."""
-    links = aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(_link_rows, "link long, n long")
-    return links.groupBy("link").agg(F.sum("n").alias("n")).select(
-        F.shiftright("link", 32).cast("int").alias("a_id"), F.col("link").bitwiseAND(0xFFFFFFFF).cast("int").alias("b_id"), "n")
+def _link_counts(kind: np.dtype):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links, counts = np.unique(_links(batch, kind), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "n"])
+    return run
 
 
-def _report(counted, size: int):
+def _rate_links(counted, kind: np.dtype):
+    """Look up every link, and add up a document's links."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, counts, best = counted.value
-        names = np.array([[f"{i}{mark}" for i in range(size)] for mark in ",|;"], object)
-        for rows, flat in _slices(batches):
-            at = np.searchsorted(links, flat.links)
-            digests = [text and sha256(text.encode()).hexdigest() for text in flat.written(names)]
-            numbers = (flat.n_a, flat.n_b, flat.n_groups, flat.n_groups, flat.sums(best[at]), flat.sums(counts[at]))
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], *(pa.array(n.astype(np.int64)) for n in numbers), pa.array(digests, pa.string())],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
+        links, *values = counted.value
+        for batch in batches:
+            at = np.searchsorted(links, _links(batch, kind))
+            ends = np.cumsum(batch["n_groups"].to_numpy())
+            totals = [np.append(0, np.cumsum(v[at])) for v in values]
+            best, count = (pa.array(t[ends] - t[np.append(0, ends[:-1])]) if len(ends) else pa.array([], pa.int64()) for t in totals)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "n_a", "n_b", "n_groups", "n_groups")), best, count, batch["groups_sha256"]],
+                                             ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
     return run
 
 
@@ -252,14 +271,17 @@ def alignment_report(documents: DataFrame, files: TokenizerFiles | None = None)
     of ids is the most common one of its SentencePiece id, ties included;
     count_sum adds up how often the pairs are linked in the whole corpus.
     """
+    context = documents.sparkSession.sparkContext
     files = files or TokenizerFiles.load()
-    aligned = materialize(align_tokens(documents, files), "aligned-tokens")
+    kind = np.min_scalar_type(max(len(side.bytes) for side in _tokenizers(files)))
+    measured = documents.select("doc_id", "text").mapInArrow(
+        _measure(context.broadcast(files), kind),
+        "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a_last binary, b_last binary")
+    measured = materialize(measured, "aligned-tokens")
     # Bounded by the vocabularies: one id's bytes are the end of the other's.
-    counts = count_links(aligned).toPandas()
-    links = counts["a_id"].to_numpy(np.int64) << 32 | counts["b_id"].to_numpy(np.int64)
-    best = counts["n"] == counts.groupby("b_id")["n"].transform("max")
-    order = np.argsort(links)
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (links[order], counts["n"].to_numpy(np.int64)[order], best.to_numpy()[order].astype(np.int64)))
-    size = max(len(side.bytes) for side in _tokenizers(files))
-    return aligned.mapInArrow(_report(shared, size), "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    counts = (measured.select("a_last", "b_last").mapInArrow(_link_counts(kind), "link long, n long")
+              .groupBy("link").agg(F.sum("n").alias("n")).toPandas().sort_values("link"))
+    best = counts["n"] == counts.groupby(counts["link"] & 0xFFFFFFFF)["n"].transform("max")
+    shared = context.broadcast(tuple(x.to_numpy(np.int64) for x in (counts["link"], best, counts["n"])))
+    return measured.mapInArrow(_rate_links(shared, kind), "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
+                                                          "n_best long, count_sum long, groups_sha256 string")
