@@ -22,8 +22,7 @@ from memberflow.session import materialize
 LOG = logging.getLogger(__name__)
 
 WAITING, ACCEPTED, REJECTED = 0, 1, 2
-# Consecutive sale ids that settlement folds in one task: some megabytes.  Where
-# stock is contested all along, each pass can do little more than one block.
+# Consecutive sale ids that settlement folds in one task: some megabytes.
 BLOCK_SALES = 50_000
 
 REASONS = ["empty", "bad_quantity", "unknown_item", "unknown_product", "bad_recipe",
@@ -108,42 +107,41 @@ def _milli(col: str) -> F.Column:
 def _fold_block(rows):
     """Decide one block of sales in ``sale_id`` order, as far as the stock at its start is known.
 
-    An item's stock is kept as an interval.  A sale that fits even the low ends
-    is accepted, one that exceeds a high end is rejected, and one in between
-    waits and widens the intervals of its items.
+    ``left`` is what all earlier sales accepted so far have left of the item;
+    undecided sales of earlier blocks take between ``least`` and ``most`` of it.
+    A sale that fits even after the most is accepted, one that exceeds even what
+    the least leaves is rejected, and one in between waits and adds to the doubt.
     """
     rows = rows.sort_values("sale_id", kind="stable").reset_index(drop=True)
-    low = dict(zip(rows["item_id"], rows["stock"] - rows["most_before"]))
-    high = dict(zip(rows["item_id"], rows["stock"] - rows["least_before"]))
-    items, totals, peaks = (rows[c].tolist() for c in ("item_id", "T", "P"))
-    sales, states = rows["sale_id"].tolist(), rows["state"].tolist()
-    start = 0
+    least, most = (dict(zip(rows["item_id"], rows[c])) for c in ("least", "most"))
+    taken = dict.fromkeys(least, 0)
+    items, totals, peaks, left, sales = (rows[c].tolist() for c in ("item_id", "T", "P", "left", "sale_id"))
+    states, start = [WAITING] * len(sales), 0
     while start < len(sales):
         end = start
         while end < len(sales) and sales[end] == sales[start]:
+            left[end] -= taken[items[end]]
             end += 1
-        state, own = states[start], range(start, end)
-        if state == WAITING:
-            if all(peaks[i] <= low[items[i]] for i in own):
-                state = ACCEPTED
-            elif any(peaks[i] > high[items[i]] for i in own):
-                state = REJECTED
+        own = range(start, end)
+        state = (ACCEPTED if all(peaks[i] <= left[i] - most[items[i]] for i in own)
+                 else REJECTED if any(peaks[i] > left[i] - least[items[i]] for i in own) else WAITING)
         for i in own:
             states[i] = state
-            if state != REJECTED:
-                low[items[i]] -= totals[i] if state == ACCEPTED else max(totals[i], 0)
-                high[items[i]] -= totals[i] if state == ACCEPTED else min(totals[i], 0)
+            if state == ACCEPTED:
+                taken[items[i]] += totals[i]
+            elif state == WAITING:
+                least[items[i]] += min(totals[i], 0)
+                most[items[i]] += max(totals[i], 0)
         start = end
-    rows["state"] = states
-    return rows[["block", "sale_id", "item_id", "T", "P", "stock", "state"]]
+    rows["state"], rows["left"] = states, left
+    return rows[["block", "sale_id", "item_id", "T", "P", "left", "state"]]
 
 
-def _block_use(rows: DataFrame) -> DataFrame:
-    """Least and most that each block of sales can take of each item, given the verdicts so far."""
-    def total(waiting):
-        return F.sum(F.when(F.col("state") == ACCEPTED, F.col("T")).when(F.col("state") == WAITING, waiting).otherwise(0))
-    return rows.groupBy("block", "item_id").agg(total(F.least("T", F.lit(0))).alias("least"),
-                                                total(F.greatest("T", F.lit(0))).alias("most"))
+def _before(use: DataFrame, *columns: str) -> DataFrame:
+    """Sums of ``columns`` over all earlier blocks, per block and item."""
+    renamed = use.select("block", "item_id", *(F.col(c).alias(f"_{c}") for c in columns))
+    return running(renamed, ["item_id"], "block", {c: ("sum", f"_{c}") for c in columns},
+                   block=max(DEFAULT_BLOCK, block_width(use, "block")), inclusive=False).select("block", "item_id", *columns)
 
 
 def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
@@ -159,11 +157,11 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
     items.  Sales are cut into blocks of ``block_sales`` consecutive ids, and
     all blocks are folded side by side in passes.  What earlier blocks take of
     an item is known between bounds, which running sums over blocks carry
-    forward; a sale is decided once its verdict is the same at both ends.  The
-    first undecided block has exact bounds, so each pass decides at least that
-    one, and all others as far as stock is not contested.  Only blocks with
-    undecided sales enter the next pass.  A hot item is spread over the blocks, and no task
-    holds more than a block.
+    forward; a sale is decided once its verdict is the same at both ends.  Only
+    undecided sales enter the next pass, and neighbouring blocks join as they
+    empty, so the number of blocks shrinks with each pass.  The first block has
+    exact bounds and is always decided, so this ends.  A hot item is spread over
+    the blocks, and no task holds more than two blocks' worth of sales.
 
     Each pass is written to the shared checkpoint folder, which cuts lineage.
     Returns ``(verdicts, closing)``: ``sale_id, accepted`` for the candidates
@@ -172,24 +170,28 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
     demand = materialize(demand.join(candidates, "sale_id", "left_semi"), "settle-demand")
     first = demand.agg(F.min("sale_id")).first()[0] or 0
     # Servings have three decimals; as whole thousandths they are exact BIGINTs.
-    waiting = demand.join(small(opening.select("item_id", _milli("stock").alias("stock"))), "item_id").select(
+    waiting = demand.join(small(opening.select("item_id", _milli("stock").alias("left"))), "item_id").select(
         F.floor((F.col("sale_id") - first) / block_sales).alias("block"), "sale_id", "item_id",
-        _milli("T").alias("T"), _milli("P").alias("P"), "stock", F.lit(WAITING).alias("state"))
-    use, passes = materialize(_block_use(waiting), "settle-use"), []
+        _milli("T").alias("T"), _milli("P").alias("P"), "left")
+    passes = []
     while True:
-        before = running(use, ["item_id"], "block", {"least_before": ("sum", "least"), "most_before": ("sum", "most")},
-                         block=max(DEFAULT_BLOCK, block_width(use, "block")), inclusive=False).drop("least", "most")
-        folded = materialize(waiting.join(before, ["block", "item_id"]).groupBy("block").applyInPandas(
-            _fold_block, "block long, sale_id long, item_id long, T long, P long, stock long, state int"), "settle-pass")
+        doubt = waiting.groupBy("block", "item_id").agg(F.sum(F.least("T", F.lit(0))).alias("least"),
+                                                        F.sum(F.greatest("T", F.lit(0))).alias("most"))
+        folded = materialize(waiting.join(_before(materialize(doubt, "settle-doubt"), "least", "most"), ["block", "item_id"]).groupBy("block").applyInPandas(
+            _fold_block, "block long, sale_id long, item_id long, T long, P long, left long, state int"), "settle-pass")
         passes.append(folded.where(F.col("state") != WAITING).select("sale_id", "state"))
-        open_blocks = folded.where(F.col("state") == WAITING).select("block").distinct()
-        left = open_blocks.count()
-        LOG.info("settlement after %d passes: %d open blocks", len(passes), left)
-        if not left:
+        undecided = folded.where(F.col("state") == WAITING).drop("state")
+        sizes = materialize(undecided.groupBy("block").agg(F.count_distinct("sale_id").alias("n")), "settle-sizes")
+        open_blocks = sizes.count()
+        LOG.info("settlement pass %d: %d blocks have undecided sales", len(passes), open_blocks)
+        if not open_blocks:
             break
-        use = materialize(use.join(folded.select("block").distinct(), "block", "left_anti").unionByName(_block_use(folded)),
-                          "settle-use")
-        waiting = folded.join(open_blocks, "block", "left_semi")
+        taken = folded.groupBy("block", "item_id").agg(F.sum(F.when(F.col("state") == ACCEPTED, F.col("T")).otherwise(0)).alias("taken"))
+        joined = running(sizes, [], "block", {"earlier": ("sum", "n")}, inclusive=False).select(
+            "block", F.floor(F.col("earlier") / block_sales).alias("next"))
+        waiting = materialize(
+            undecided.join(_before(materialize(taken, "settle-taken"), "taken"), ["block", "item_id"]).join(small(joined), "block").select(
+                F.col("next").alias("block"), "sale_id", "item_id", "T", "P", (F.col("left") - F.col("taken")).alias("left")), "settle-waiting")
     states = reduce(DataFrame.unionByName, passes).groupBy("sale_id").agg(F.max("state").alias("state"))
     verdicts = (candidates.join(states, "sale_id", "left")
                 .select("sale_id", (F.coalesce(F.col("state"), F.lit(ACCEPTED)) == ACCEPTED).alias("accepted")))

@@ -155,3 +155,24 @@ def test_repartitioning_does_not_change_verdicts(spark):
     a, _ = K.settle_sales(h, C.resolve_carts(ce), inv, prod)
     b, _ = K.settle_sales(h.repartition(3), C.resolve_carts(ce.repartition(2)), inv, prod)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_contested_stock_takes_few_passes(spark, caplog):
+    """Sixteen blocks whose items run out one after the other all along."""
+    rng = random.Random(5)
+    stock = {item: rng.choice([20, 60, 150, 300]) for item in range(60)}
+    needs = {sale: {rng.randrange(60): rng.randint(1, 3) for _ in range(rng.randint(1, 4))} for sale in range(1600)}
+    left, expected = dict(stock), {}
+    for sale, need in needs.items():
+        expected[sale] = all(n <= left[item] for item, n in need.items())
+        for item, n in need.items() if expected[sale] else ():
+            left[item] -= n
+    demand = spark.createDataFrame([(s, i, D(n), D(n)) for s, need in needs.items() for i, n in need.items()],
+                                   "sale_id long, item_id long, T decimal(18,3), P decimal(18,3)")
+    opening = spark.createDataFrame([(i, D(n)) for i, n in stock.items()], "item_id long, stock decimal(18,3)")
+    with caplog.at_level("INFO", logger=K.LOG.name):
+        verdicts, closing = K.settle(demand.select("sale_id").distinct(), demand, opening, block_sales=100)
+    assert {r.sale_id: r.accepted for r in verdicts.collect()} == expected
+    assert {r.item_id: r.stock for r in closing.collect()} == left
+    assert 0.1 < sum(expected.values()) / len(expected) < 0.9
+    assert len([r for r in caplog.records if "settlement pass" in r.message]) <= 6
