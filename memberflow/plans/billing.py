@@ -16,16 +16,19 @@ from memberflow.plans import REPORT_CLOCK, REPORT_MONTH
 from memberflow.plans import sqlparts as S
 from memberflow.plans.common import attach_row, month_bounds, month_calendar, t, to_day
 from memberflow.schemas import MONEY
+from memberflow.sources.ledger import latest_payments, payments_between
 from memberflow.sources.sinks import append, publish, read_appended
 
 
 def membership_status(spark: SparkSession, root: str, as_of=REPORT_CLOCK,
-                      output_root: str | None = None) -> DataFrame:
+                      output_root: str | None = None, store: str | None = None) -> DataFrame:
     """Paid or Pending, expiry and days left for every member at the clock ``as_of``.
 
     With ``output_root``, writes the ``membership_status`` table for that clock.
+    With a refreshed ledger ``store``, reads one payment a member and those
+    appended since, not the whole ledger.
     """
-    out = B.membership_status(t(spark, root, "members"), t(spark, root, "payments"),
+    out = B.membership_status(t(spark, root, "members"), latest_payments(spark, root, store),
                               t(spark, root, "packages"), as_of)
     if output_root:
         publish(out, output_root, "membership_status")
@@ -179,15 +182,18 @@ def verify_payments(spark: SparkSession, root: str, month: str = "2025-02") -> D
 
 
 def revenue_trend(spark: SparkSession, root: str, as_of=REPORT_CLOCK, months: int = 6,
-                  step: str = "month") -> DataFrame:
+                  step: str = "month", store: str | None = None) -> DataFrame:
     """Net membership revenue for each of the last ``months`` calendar months,
     oldest first, zero-filled.
 
     ``step='30d'`` instead steps back 30 days at a time from ``as_of`` and
     reports the month of each step, as the original dashboard did; that
     repeats or skips a month when 30 days do not match the calendar.
+    ``store`` is a refreshed ledger store, of which only these months are read.
     """
     last = to_day(as_of).replace(day=1)
+    # No calendar month is shorter than 28 days, so this reaches the first month reported.
+    first = (last - dt.timedelta(days=31 * months)).replace(day=1)
     if step == "month":
         cal = month_calendar(spark, last, months)
     else:
@@ -195,9 +201,9 @@ def revenue_trend(spark: SparkSession, root: str, as_of=REPORT_CLOCK, months: in
         cal = spark.range(months).select(
             F.trunc(F.date_sub(F.lit(day), (F.lit(months - 1) - F.col("id")).cast("int") * 30), "month")
             .alias("month"), F.col("id").alias("_i"))
-    p = t(spark, root, "payments").select(
+    p = payments_between(spark, root, first, month_bounds(f"{last:%Y-%m}")[1], store).select(
         F.trunc(day_first_date("date"), "month").alias("month"), plain_decimal("total").alias("v"))
-    sums = p.where(F.col("month").isNotNull()).groupBy("month").agg(F.sum("v").alias("revenue"))
+    sums = p.groupBy("month").agg(F.sum("v").alias("revenue"))
     return (cal.join(sums, "month", "left")
             .select("month", F.date_format("month", "MMMM").alias("month_name"),
                     F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue")))
@@ -234,24 +240,23 @@ def revenue_by_package_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Net revenue by year and package, by year, and overall, in one result."""
+    """Net revenue by year and package, by year, and overall, in one result; an empty ledger still has its overall row."""
     p = t(spark, root, "payments").select(
         "package", F.year(day_first_date("date")).alias("year"), plain_decimal("total").alias("v")
     ).where(F.col("year").isNotNull())
-    g = F.grouping_id("year", "package")
-    return (p.rollup("year", "package")
-            .agg(g.alias("gid"), F.count(F.lit(1)).alias("payments"),
-                 F.coalesce(F.sum("v"), F.lit(0)).cast(MONEY).alias("net"))
-            .select(F.when(F.col("gid") == 0, F.lit("year_package"))
-                    .when(F.col("gid") == 1, F.lit("year")).otherwise(F.lit("all")).alias("level"),
-                    F.col("year").cast("int").alias("year"), "package", "payments", "net"))
+    figures = [F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("v"), F.lit(0)).cast(MONEY).alias("net")]
+    level = F.when(F.grouping_id("year", "package") == 0, F.lit("year_package")).otherwise(F.lit("year")).alias("level")
+    parts = p.groupingSets([("year", "package"), ("year",)], "year", "package").agg(level, *figures)
+    overall = p.agg(*figures).select(F.lit("all").alias("level"), F.lit(None).cast("int").alias("year"),
+                                     F.lit(None).cast("string").alias("package"), "payments", "net")
+    return parts.select("level", "year", "package", "payments", "net").union(overall)
 
 
-def staff_kpis(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> DataFrame:
-    """Staff dashboard: member and package counts, the month's gross dues."""
+def staff_kpis(spark: SparkSession, root: str, month: str = REPORT_MONTH, store: str | None = None) -> DataFrame:
+    """Staff dashboard: member and package counts, the month's gross dues (from a refreshed ledger ``store``, if given)."""
     members = t(spark, root, "members").agg(F.count(F.lit(1)).alias("total_members"))
     packages = t(spark, root, "packages").agg(F.count(F.lit(1)).alias("total_packages"))
-    p = t(spark, root, "payments").where(_in_month(day_first_date("date"), month))
+    p = payments_between(spark, root, *month_bounds(month), store)
     revenue = p.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("monthly_revenue"))
     return attach_row(attach_row(members, packages), revenue)
 

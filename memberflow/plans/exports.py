@@ -15,6 +15,7 @@ from memberflow.plans.common import attach_row, month_bounds, ts_range
 from memberflow.schemas import MONEY, RAW
 from memberflow.session import scratch_path
 from memberflow.sources import extracts as X
+from memberflow.sources.ledger import payments_between
 from memberflow.sources.sinks import publish
 from memberflow.sources.tables import load_table
 
@@ -22,12 +23,12 @@ EXTRACTS = ["members", "packages", "staff", "inventory", "custom_products", "pay
             "member_visits", "staff_visits", "sales"]
 
 
-def month_extracts(tables, month: str) -> dict[str, DataFrame]:
-    """The nine extracts of ``month`` from a table reader ``tables(name)``."""
+def month_extracts(tables, month: str, payments: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The nine extracts of ``month`` from a table reader ``tables(name)``; ``payments`` are the month's, if already found."""
     start, end = month_bounds(month)
     last = end - dt.timedelta(days=1)
     d = day_first_date("date")
-    payments = tables("payments").where((d >= F.lit(start)) & (d < F.lit(end)))
+    payments = tables("payments").where((d >= F.lit(start)) & (d < F.lit(end))) if payments is None else payments
     in_days = ts_range("ts", start, end)
     mv = V.member_visits(tables("attendance_events").where(in_days), tables("members"))
     sv = V.staff_visits(tables("staff_attendance_events").where(in_days), tables("staff"))
@@ -88,14 +89,16 @@ def export_inventory_json(spark: SparkSession, root: str, output_root: str | Non
 
 
 def monthly_report(spark: SparkSession, root: str, month: str = REPORT_MONTH,
-                   output_root: str | None = None) -> DataFrame:
+                   output_root: str | None = None, store: str | None = None) -> DataFrame:
     """The month's figures in one row: membership and shop revenue and their sum,
     payment and sale counts, member and staff visits.
 
     With ``output_root``, also writes the month's payments, sales, member
-    visits and staff visits as detail tables and the summary row.
+    visits and staff visits as detail tables and the summary row.  ``store`` is a
+    refreshed ledger store, of which only the month is read.
     """
-    ex = month_extracts(lambda name: load_table(spark, root, name), month)
+    payments = payments_between(spark, root, *month_bounds(month), store)
+    ex = month_extracts(lambda name: load_table(spark, root, name), month, payments)
     pay = ex["payments"].agg(
         F.coalesce(F.sum(plain_decimal("total")), F.lit(0)).cast(MONEY).alias("membership_revenue"),
         F.count(F.lit(1)).alias("payments_count"))

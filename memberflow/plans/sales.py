@@ -15,6 +15,7 @@ from memberflow.plans import REPORT_MONTH
 from memberflow.plans import sqlparts as S
 from memberflow.plans.common import attach_row, month_bounds, t, to_day, ts_range
 from memberflow.schemas import MONEY
+from memberflow.sources.ledger import payments_between
 from memberflow.sources.sinks import append, read_appended
 
 
@@ -228,18 +229,13 @@ def month_shop_revenue(spark: SparkSession, root: str, month: str) -> DataFrame:
         F.count(F.lit(1)).alias("sales_count"))
 
 
-def _month_payments(spark, root, month):
-    start, end = month_bounds(month)
-    d = day_first_date("date")
-    return t(spark, root, "payments").where((d >= F.lit(start)) & (d < F.lit(end)))
-
-
-def admin_kpis(spark: SparkSession, root: str, month: str = REPORT_MONTH) -> DataFrame:
+def admin_kpis(spark: SparkSession, root: str, month: str = REPORT_MONTH, store: str | None = None) -> DataFrame:
     """Admin dashboard: member, staff and package counts; the month's net dues; and
-    gross monthly revenue, dues plus shop sales."""
+    gross monthly revenue, dues plus shop sales.  ``store`` is a refreshed ledger
+    store, of which only the month is read."""
     counts = [t(spark, root, name).agg(F.count(F.lit(1)).alias(f"total_{name}"))
               for name in ("members", "staff", "packages")]
-    p = _month_payments(spark, root, month).agg(
+    p = payments_between(spark, root, *month_bounds(month), store).agg(
         F.coalesce(F.sum(plain_decimal("total")), F.lit(0)).cast(MONEY).alias("revenue_from_memberships"),
         F.coalesce(F.sum("amount"), F.lit(0)).alias("_gross"))
     shop = month_shop_revenue(spark, root, month)
