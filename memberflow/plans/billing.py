@@ -268,42 +268,42 @@ def payment_preview(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
                        "_seq", "date", "total")
 
 
+def judge_payment_requests(requests: DataFrame, members: DataFrame) -> DataFrame:
+    """Payment requests as ledger entries with the member's current name and package, or a ``reject_reason``.
+
+    Refused are requests of unknown members (``member``) and those with an
+    unreadable date (``date``); a missing date is the request's own day.
+    """
+    known = members.select("member_id", F.col("name").alias("member_name"), F.col("package").alias("package"),
+                           F.lit(True).alias("_known"))
+    parsed = F.coalesce(iso_date("payment_date"), day_first_date("payment_date"))
+    reason = (F.when(F.col("member_id").isNull() | F.col("_known").isNull(), F.lit("member"))
+              .when(~is_blank("payment_date") & parsed.isNull(), F.lit("date")))
+    judged = requests.join(known, "member_id", "left").withColumn("reject_reason", reason)
+    entry = {"member_name": F.col("member_name"), "package": F.col("package"), "amount": B.money0("package_amount").cast(MONEY),
+             **{c: B.money0(c).cast(MONEY) for c in ("additional_cost", "package_discount", "additional_discount")},
+             "date": F.coalesce(parsed, F.to_date("requested_at")), "comments": F.col("comments"),
+             "total": B.stored_total("package_amount"), "status": F.lit("Paid"), "remaining_days": F.lit(30)}
+    return judged.select("request_id", "member_id", *(F.when(F.col("reject_reason").isNull(), value).alias(name) for name, value in entry.items()),
+                         "reject_reason")
+
+
+def number_payments(accepted: DataFrame, top: int) -> DataFrame:
+    """Accepted requests as ledger rows after row ``top``, in request order, each with its ``request_id``."""
+    rows = number_rows(accepted, "request_id", start=top + 1, out="_seq")
+    return rows.select("member_id", "member_name", "package", "amount", "additional_cost", "package_discount", "additional_discount",
+                       F.date_format("date", "dd-MM-yyyy").alias("date"), "comments", "status", "remaining_days",
+                       F.col("total").cast("string").alias("total"), "_seq", "request_id")
+
+
 def record_payments(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
-    """Record the payment requests: copy the member's name and package, compute the
-    total, default the date to the request's day, reject unknown members and
-    unreadable dates.
+    """Record the payment requests, as :func:`judge_payment_requests` judges them.
 
     With ``output_root``, appends accepted requests to the ledger additions
     there with ``_seq`` after the current maximum, in request order, each with
     its ``request_id``; requests already recorded are not recorded again.
     """
-    req = t(spark, root, "payment_requests")
-    members = t(spark, root, "members").select(
-        "member_id", F.col("name").alias("member_name"), F.col("package").alias("package"),
-        F.lit(True).alias("_known"))
-    parsed = iso_date("payment_date")
-    parsed = F.coalesce(parsed, day_first_date("payment_date"))
-    j = req.join(members, "member_id", "left")
-    reason = (F.when(F.col("member_id").isNull() | F.col("_known").isNull(), F.lit("member"))
-              .when(~is_blank("payment_date") & parsed.isNull(), F.lit("date")))
-    j = j.withColumn("reject_reason", reason)
-    ok = F.col("reject_reason").isNull()
-    amount = B.money0("package_amount")
-
-    def keep(c):
-        return F.when(ok, c)
-
-    out = j.select(
-        "request_id", "member_id",
-        keep(F.col("member_name")).alias("member_name"), keep(F.col("package")).alias("package"),
-        keep(amount).cast(MONEY).alias("amount"),
-        keep(B.money0("additional_cost")).cast(MONEY).alias("additional_cost"),
-        keep(B.money0("package_discount")).cast(MONEY).alias("package_discount"),
-        keep(B.money0("additional_discount")).cast(MONEY).alias("additional_discount"),
-        keep(F.coalesce(parsed, F.to_date("requested_at"))).alias("date"),
-        keep(B.stored_total("package_amount")).alias("total"),
-        keep(F.lit("Paid")).alias("status"), keep(F.lit(30)).alias("remaining_days"),
-        "reject_reason")
+    out = judge_payment_requests(t(spark, root, "payment_requests"), t(spark, root, "members"))
     if output_root:
         recorded = read_appended(spark, output_root, "payments")
         accepted = out.where(F.col("reject_reason").isNull())
@@ -311,14 +311,9 @@ def record_payments(spark: SparkSession, root: str, output_root: str | None = No
         if recorded is not None:
             accepted = accepted.join(recorded.select("request_id"), "request_id", "left_anti")
             top = max(top, recorded.agg(F.max("_seq")).collect()[0][0] or 0)
-        rows = number_rows(accepted, "request_id", start=top + 1, out="_seq").select(
-            "member_id", "member_name", "package", "amount", "additional_cost",
-            "package_discount", "additional_discount",
-            F.date_format("date", "dd-MM-yyyy").alias("date"), F.lit(None).cast("string").alias("comments"),
-            "status", "remaining_days", F.col("total").cast("string").alias("total"), "_seq", "request_id")
-        append(rows, output_root, "payments")
-        publish(out.where(F.col("reject_reason").isNotNull()), output_root, "payment_request_rejects")
-    return out
+        append(number_payments(accepted, top), output_root, "payments")
+        publish(out.where(F.col("reject_reason").isNotNull()).drop("comments"), output_root, "payment_request_rejects")
+    return out.drop("comments")
 
 
 def member_360(spark: SparkSession, root: str, as_of=REPORT_CLOCK, recent_days: int = 30) -> DataFrame:

@@ -16,7 +16,7 @@ from memberflow.plans import sqlparts as S
 from memberflow.plans.common import attach_row, month_bounds, t, to_day, ts_range
 from memberflow.schemas import MONEY
 from memberflow.sources.ledger import payments_between
-from memberflow.sources.sinks import append, read_appended
+from memberflow.sources.sinks import append_new
 
 
 def _shop(spark, root):
@@ -45,17 +45,13 @@ def record_sales(spark: SparkSession, root: str, output_root: str | None = None,
     lines = C.sale_lines(ce, h, inv, prod)
     out = C.sales(h, lines)
     if output_root:
-        def fresh(rows, name):
-            done = read_appended(spark, output_root, name)
-            return rows if done is None else rows.join(done.select("sale_id"), "sale_id", "left_anti")
-
-        details = fresh(lines, "sale_details").select(
+        details = lines.select(
             "sale_id", "position", F.col("kind").alias("item_type"),
             F.when(F.col("kind") == "product", F.col("ref_id")).alias("product_id"),
             F.when(F.col("kind") == "item", F.col("ref_id")).alias("item_id"),
             "quantity", "price")
-        append(details, output_root, "sale_details")
-        append(fresh(out, "sales"), output_root, "sales")
+        append_new(details, output_root, "sale_details", "sale_id")
+        append_new(out, output_root, "sales", "sale_id")
     return out
 
 

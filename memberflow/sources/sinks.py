@@ -169,3 +169,9 @@ def read_appended(spark: SparkSession, root: str, name: str) -> DataFrame | None
         if path_is_missing(error):
             return None
         raise
+
+
+def append_new(df: DataFrame, root: str, name: str, key: str) -> str:
+    """Append the rows whose ``key`` the fact table does not hold yet, so that a rerun adds nothing twice."""
+    done = read_appended(df.sparkSession, root, name)
+    return append(df if done is None else df.join(done.select(key), key, "left_anti"), root, name)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 from memberflow.schemas import RAW
+from memberflow.sources.sheets import read_cells, typed_rows
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,17 +21,15 @@ def table_path(root: str, name: str) -> str:
 def load_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one stored table from ``root`` with its declared schema.
 
-    ``fmt='csv'`` reads a sheet export with a header row; its typed columns are
-    converted from text by the same schema.
+    ``fmt='csv'`` reads a sheet export (see ``memberflow.sources.sheets``).
     """
     schema = RAW[name]
-    try:
-        if fmt == "parquet":
-            return spark.read.schema(schema).parquet(table_path(root, name))
-        if fmt == "csv":
-            return (spark.read.schema(schema).option("header", True)
-                    .option("mode", "PERMISSIVE").csv(f"{root.rstrip('/')}/{name}"))
+    if fmt == "csv":
+        return typed_rows(read_cells(spark, f"{root.rstrip('/')}/{name}", name), name)
+    if fmt != "parquet":
         raise ValueError(f"unknown format {fmt}")
+    try:
+        return spark.read.schema(schema).parquet(table_path(root, name))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)

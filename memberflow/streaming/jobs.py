@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from memberflow.functions.parsing import day_first_date
 from memberflow.operators import carts as C
 from memberflow.operators import stock as K
 from memberflow.operators.visits import hourly_occupancy
+from memberflow.plans.billing import judge_payment_requests, number_payments
 from memberflow.plans.people import merge_member_edits
 from memberflow.schemas import MONEY
 from memberflow.sources.tables import load_table
@@ -148,3 +150,36 @@ def start_member_changes(spark: SparkSession, feed_folder: str, members: DataFra
 def read_members(spark: SparkSession, output: str, members: DataFrame) -> DataFrame:
     latest = BatchLog(spark, output).latest("members")
     return members if latest is None else latest
+
+
+def start_payment_ledger(spark: SparkSession, feed_folder: str, tables_root: str, output: str, checkpoint: str,
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Record payment requests in the ledger as they arrive, each once, however often it is delivered.
+
+    The members are read again for each batch, so people who register meanwhile
+    can pay.  Accepted requests are numbered after the whole ledger; refused ones
+    are written with their reason.
+    """
+    log = BatchLog(spark, output)
+
+    def handle(batch: DataFrame, batch_id: int):
+        if log.is_committed(batch_id):
+            return
+        recorded = log.read("ledger")
+        requests = batch.dropDuplicates(["request_id"])
+        top = load_table(spark, tables_root, "payments").agg(F.max("_seq")).first()[0] or 0
+        if recorded is not None:
+            requests = requests.join(recorded.select("request_id"), "request_id", "left_anti")
+            top = max(top, recorded.agg(F.max("_seq")).first()[0] or 0)
+        judged = judge_payment_requests(requests, load_table(spark, tables_root, "members"))
+        accepted = F.col("reject_reason").isNull()
+        log.write_batch(batch_id, {"ledger": number_payments(judged.where(accepted), top),
+                                   "rejects": judged.where(~accepted).select("request_id", "member_id", "reject_reason")})
+
+    return _start(read_feed(spark, feed_folder, "payment_requests", max_files_per_trigger), handle, checkpoint, available_now)
+
+
+def read_payment_ledger(spark: SparkSession, output: str) -> DataFrame | None:
+    """The ledger rows added so far, with typed dates and totals."""
+    rows = BatchLog(spark, output).read("ledger")
+    return None if rows is None else rows.drop("batch_id").withColumns({"date": day_first_date("date"), "total": F.col("total").cast(MONEY)})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from memberflow.operators import carts as C
 from memberflow.operators import stock as K
 from memberflow.operators import visits as V
+from memberflow.plans.billing import record_payments
 from memberflow.plans.people import merge_member_edits
 from memberflow.sources.tables import load_table
 from memberflow.streaming import aggregates as A
@@ -183,3 +184,27 @@ def test_reading_many_batches_is_one_scan(spark, workdir):
     rows = log.read("t")
     assert sorted((r.batch_id, r.id) for r in rows.collect()) == [(1, 0), (2, 0), (2, 1), (3, 0), (3, 1), (3, 2)]
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+
+
+def test_payment_ledger_records_each_request_once(spark, sf_small, workdir):
+    """Over a restart, with a request delivered twice and a member who joins between two batches."""
+    requests = load_table(spark, sf_small, "payment_requests")
+    tables, feed, out, ck = (f"{workdir}/{n}" for n in ("tables", "feed", "out", "ck"))
+    members = load_table(spark, sf_small, "members")
+    late = requests.join(members, "member_id", "left_semi").agg(F.max_by("member_id", "request_id")).first()[0]
+    cut = requests.agg(F.percentile_approx("request_id", 0.5)).first()[0]
+    load_table(spark, sf_small, "payments").write.parquet(f"{tables}/payments.parquet")
+    members.where(F.col("member_id") != late).write.parquet(f"{tables}/members.parquet")
+    early = requests.where((F.col("request_id") <= cut) & ~F.col("member_id").eqNullSafe(late))
+    early.write.parquet(f"{feed}/a")
+    _drain(J.start_payment_ledger(spark, feed, tables, out, ck))
+    members.where(F.col("member_id") == late).write.mode("append").parquet(f"{tables}/members.parquet")
+    requests.join(early, "request_id", "left_anti").unionByName(early.limit(20)).write.parquet(f"{feed}/b")
+    _drain(J.start_payment_ledger(spark, feed, tables, out, ck))
+    _drain(J.start_payment_ledger(spark, feed, tables, out, ck))
+
+    rows = J.read_payment_ledger(spark, out)
+    expected = record_payments(spark, sf_small).where("reject_reason is null").drop("reject_reason")
+    assert bag(rows.select(*expected.columns).collect()) == bag(expected.collect())
+    top = load_table(spark, sf_small, "payments").agg(F.max("_seq")).first()[0]
+    assert sorted(r._seq for r in rows.select("_seq").collect()) == list(range(top + 1, top + 1 + expected.count()))
