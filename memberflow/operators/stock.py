@@ -140,8 +140,7 @@ def _fold_block(rows):
 def _before(use: DataFrame, *columns: str) -> DataFrame:
     """Sums of ``columns`` over all earlier blocks, per block and item."""
     renamed = use.select("block", "item_id", *(F.col(c).alias(f"_{c}") for c in columns))
-    return running(renamed, ["item_id"], "block", {c: ("sum", f"_{c}") for c in columns},
-                   block=max(DEFAULT_BLOCK, block_width(use, "block")), inclusive=False).select("block", "item_id", *columns)
+    return running(renamed, ["item_id"], "block", {c: ("sum", f"_{c}") for c in columns}, inclusive=False).select("block", "item_id", *columns)
 
 
 def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
@@ -177,7 +176,8 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
     while True:
         doubt = waiting.groupBy("block", "item_id").agg(F.sum(F.least("T", F.lit(0))).alias("least"),
                                                         F.sum(F.greatest("T", F.lit(0))).alias("most"))
-        folded = materialize(waiting.join(_before(materialize(doubt, "settle-doubt"), "least", "most"), ["block", "item_id"]).groupBy("block").applyInPandas(
+        bounded = waiting.join(_before(doubt, "least", "most"), ["block", "item_id"])
+        folded = materialize(bounded.groupBy("block").applyInPandas(
             _fold_block, "block long, sale_id long, item_id long, T long, P long, left long, state int"), "settle-pass")
         passes.append(folded.where(F.col("state") != WAITING).select("sale_id", "state"))
         undecided = folded.where(F.col("state") == WAITING).drop("state")
@@ -190,7 +190,7 @@ def settle(candidates: DataFrame, demand: DataFrame, opening: DataFrame,
         joined = running(sizes, [], "block", {"earlier": ("sum", "n")}, inclusive=False).select(
             "block", F.floor(F.col("earlier") / block_sales).alias("next"))
         waiting = materialize(
-            undecided.join(_before(materialize(taken, "settle-taken"), "taken"), ["block", "item_id"]).join(small(joined), "block").select(
+            undecided.join(_before(taken, "taken"), ["block", "item_id"]).join(small(joined), "block").select(
                 F.col("next").alias("block"), "sale_id", "item_id", "T", "P", (F.col("left") - F.col("taken")).alias("left")), "settle-waiting")
     states = reduce(DataFrame.unionByName, passes).groupBy("sale_id").agg(F.max("state").alias("state"))
     verdicts = (candidates.join(states, "sale_id", "left")

@@ -13,49 +13,30 @@ from pyspark.sql.streaming import StreamingQuery
 from memberflow.functions.parsing import day_first_date
 from memberflow.operators import carts as C
 from memberflow.operators import stock as K
+from memberflow.operators import visits as V
 from memberflow.operators.visits import hourly_occupancy
 from memberflow.plans.billing import judge_payment_requests, number_payments
 from memberflow.plans.people import merge_member_edits
 from memberflow.schemas import MONEY
 from memberflow.sources.tables import load_table
 from memberflow.streaming.batches import BatchLog, latest_per_key
-from memberflow.streaming.feeds import read_feed
-from memberflow.streaming.visits import visit_stream
+from memberflow.streaming.feeds import read_feed, start_batches
+from memberflow.streaming.visits import Roster, people_now, settle_days
 
-# How often a stream that keeps running looks for new files.
-EVERY = "1 minute"
 
-
-def _start(query_df: DataFrame, handler, checkpoint: str, available_now: bool, mode: str = "append"):
-    def once(batch: DataFrame, batch_id: int):
-        # Handlers use their batch more than once; stateful work behind it must not run again.
-        batch = batch.persist()
-        try:
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = query_df.writeStream.outputMode(mode).foreachBatch(once).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=EVERY)
-    return writer.start()
-
-
-def start_occupancy(spark: SparkSession, feed_folder: str, members: DataFrame, output: str, checkpoint: str,
+def start_occupancy(spark: SparkSession, feed_folder: str, members: Roster, output: str, checkpoint: str,
                     lateness: str = "4 days", available_now: bool = True) -> StreamingQuery:
-    """Hourly occupancy from the member door feed.  A day's visits are all
-    emitted in the micro-batch whose watermark first passes that day, so each
-    day's 24 counts are written once, complete."""
+    """Hourly occupancy from the member door feed.  A day's visits are settled in
+    one micro-batch, so its 24 counts are written once, complete."""
     log = BatchLog(spark, output)
-    visits = visit_stream(read_feed(spark, feed_folder, "attendance_events"), members, "member_id", "bigint",
-                          lateness)
 
     def handle(batch: DataFrame, batch_id: int):
-        done = batch.where(F.col("kind") == "visit").select(
-            "visit_date", F.col("check_in").cast("timestamp_ntz").alias("check_in"),
-            F.col("check_out").cast("timestamp_ntz").alias("check_out"))
-        log.write_batch(batch_id, {"occupancy": hourly_occupancy(done)})
+        if log.is_committed(batch_id):
+            return
+        due, tables = settle_days(spark, log, batch, "member_id", lateness)
+        log.write_batch(batch_id, tables | {"occupancy": hourly_occupancy(V.member_visits(due, people_now(members)))})
 
-    return _start(visits, handle, checkpoint, available_now)
+    return start_batches(read_feed(spark, feed_folder, "attendance_events"), handle, checkpoint, available_now)
 
 
 def read_occupancy(spark: SparkSession, output: str) -> DataFrame | None:
@@ -93,7 +74,7 @@ def start_sales_settlement(spark: SparkSession, feed_folder: str, tables_root: s
                                    "closing_stock": closing.select("item_id", "stock")})
 
     headers = read_feed(spark, feed_folder, "sale_headers", max_files_per_trigger)
-    return _start(headers, handle, checkpoint, available_now)
+    return start_batches(headers, handle, checkpoint, available_now)
 
 
 def read_settlement(spark: SparkSession, output: str) -> DataFrame | None:
@@ -120,7 +101,7 @@ def start_hourly_sales(spark: SparkSession, feed_folder: str, tables_root: str,
         log.write_batch(batch_id, {"hourly_sales": priced.groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start")).agg(
             F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue"))})
 
-    return _start(read_feed(spark, feed_folder, "sale_headers", max_files_per_trigger), handle, checkpoint, available_now)
+    return start_batches(read_feed(spark, feed_folder, "sale_headers", max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def read_hourly_sales(spark: SparkSession, output: str) -> DataFrame | None:
@@ -144,7 +125,7 @@ def start_member_changes(spark: SparkSession, feed_folder: str, members: DataFra
         log.write_batch(batch_id, {"members": merged})
 
     edits = read_feed(spark, feed_folder, "member_edits", max_files_per_trigger)
-    return _start(edits, handle, checkpoint, available_now)
+    return start_batches(edits, handle, checkpoint, available_now)
 
 
 def read_members(spark: SparkSession, output: str, members: DataFrame) -> DataFrame:
@@ -176,7 +157,7 @@ def start_payment_ledger(spark: SparkSession, feed_folder: str, tables_root: str
         log.write_batch(batch_id, {"ledger": number_payments(judged.where(accepted), top),
                                    "rejects": judged.where(~accepted).select("request_id", "member_id", "reject_reason")})
 
-    return _start(read_feed(spark, feed_folder, "payment_requests", max_files_per_trigger), handle, checkpoint, available_now)
+    return start_batches(read_feed(spark, feed_folder, "payment_requests", max_files_per_trigger), handle, checkpoint, available_now)
 
 
 def read_payment_ledger(spark: SparkSession, output: str) -> DataFrame | None:

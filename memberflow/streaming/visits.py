@@ -1,145 +1,85 @@
 """Visits on the live door feeds.
 
-Events are deduplicated by ``event_id`` within the allowed lateness, matched
-against the roster (a static table), and buffered per person and day in
-state.  A day's visit and its rejected events are emitted once, when event
-time (the watermark: newest event time minus the lateness) passes the end of
-that day; events later than the lateness are dropped.  Events of unknown
-people are rejected as soon as they arrive.  The rules are those of
-``memberflow.operators.visits``.
-
-Output: one Parquet table partitioned by ``kind`` (``visit`` or ``reject``),
-written by Spark's file sink, which commits each micro-batch exactly once.
+Each micro-batch appends its events to the day they happened on.  When event
+time (the newest event so far minus the lateness) has passed the end of a day,
+that day is settled: the rules of ``memberflow.operators.visits`` run over its
+stored events, and its visits and rejected events are written once.  Events of
+a settled day that still arrive are dropped.
+
+So a day's events wait in files, each written once, and not in a state row per
+person that every batch would rewrite: a card shared by thousands costs no more
+than thousands of cards.  The people are read when a day is settled, and whoever
+has registered by then is known.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from memberflow.streaming.feeds import read_feed, with_event_time
-
-STATE_SCHEMA = "event_id array<bigint>, ts array<timestamp>, action array<string>, extra string"
-
-
-def _output_schema(key: str, key_type: str) -> str:
-    return (f"kind string, {key} {key_type}, visit_date date, check_in timestamp, check_out timestamp, "
-            "event_id bigint, ts timestamp, action string, reject_reason string, extra string")
-
-
-def _day_rules(key: str, unknown_reason: str):
-    """The per-(person, day) state function; built as a closure so that it is
-    shipped to Python workers by value."""
-
-    def apply_rules(group_key, batches, state):
-        import pandas as pd
-
-        person, day = group_key
-        cols = ["kind", key, "visit_date", "check_in", "check_out", "event_id", "ts", "action",
-                "reject_reason", "extra"]
-
-        def frame(rows):
-            return pd.DataFrame(rows, columns=cols)
-
-        if state.hasTimedOut:
-            ids, stamps, actions, extra = state.get
-            state.remove()
-            events = sorted(zip(stamps, ids, actions))
-            check_in = check_out = None
-            rows = []
-            for ts, eid, act in events:
-                reason = None
-                if act == "check_in":
-                    if check_in is None:
-                        check_in = ts
-                    else:
-                        reason = "repeat_check_in"
-                elif check_in is None:
-                    reason = "no_check_in"
-                elif check_out is None:
-                    check_out = ts
-                else:
-                    reason = "repeat_check_out"
-                if reason:
-                    rows.append(("reject", person, day, None, None, eid, ts, act, reason, extra))
-            if check_in is not None:
-                rows.append(("visit", person, day, check_in, check_out, None, None, None, None, extra))
-            if rows:
-                yield frame(rows)
-            return
 
-        pdf = pd.concat(list(batches), ignore_index=True)
-        unknown = pdf[~pdf["known"]]
-        if len(unknown):
-            yield frame([("reject", person, day, None, None, int(r.event_id), r.event_time, r.action,
-                          unknown_reason, None) for r in unknown.itertuples()])
-        known = pdf[pdf["known"]]
-        if not len(known):
-            return
-        if state.exists:
-            ids, stamps, actions, extra = state.get
-            ids, stamps, actions = list(ids), list(stamps), list(actions)
-        else:
-            ids, stamps, actions, extra = [], [], [], None
-        seen = set(ids)
-        for r in known.itertuples():
-            if int(r.event_id) not in seen:
-                seen.add(int(r.event_id))
-                ids.append(int(r.event_id))
-                stamps.append(r.event_time)
-                actions.append(r.action)
-                extra = r.extra if extra is None else extra
-        state.update((ids, stamps, actions, extra))
-        day_end = pd.Timestamp(day) + pd.Timedelta(days=1)
-        state.setTimeoutTimestamp(int(day_end.timestamp() * 1000))
-
-    return apply_rules
-
-
-def visit_stream(events: DataFrame, roster: DataFrame, key: str, key_type: str,
-                 lateness: str = "4 days", unknown_reason: str = "unknown_member",
-                 extra: str | None = None) -> DataFrame:
-    """Streaming visits and rejects from a door-event stream.
-
-    ``roster`` is static with column ``key`` (and ``extra``, copied onto each
-    visit, e.g. the staff type).
-    """
-    ev = with_event_time(events, lateness).dropDuplicatesWithinWatermark(["event_id"])
-    ev = ev.where(F.col("action").isin("check_in", "check_out"))
-    people = roster.select(F.col(key), (F.col(extra) if extra else F.lit(None).cast("string")).alias("extra"),
-                           F.lit(True).alias("known")).where(F.col(key).isNotNull()).dropDuplicates([key])
-    j = (ev.join(people, key, "left")
-         .select(key, "event_id", "event_time", "action", F.coalesce("known", F.lit(False)).alias("known"),
-                 "extra", F.to_date("event_time").alias("visit_date")))
-    return j.groupBy(key, "visit_date").applyInPandasWithState(
-        _day_rules(key, unknown_reason), _output_schema(key, key_type), STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def start_visits(spark: SparkSession, feed_folder: str, table: str, roster: DataFrame, key: str,
-                 key_type: str, output: str, checkpoint: str, lateness: str = "4 days",
+from memberflow.operators import visits as V
+from memberflow.streaming.batches import BatchLog
+from memberflow.streaming.feeds import read_feed, start_batches
+
+# The people of a feed, or a function that reads them again when they are needed.
+Roster = DataFrame | Callable[[], DataFrame]
+# Before any door event.
+FIRST_DAY = dt.date(1900, 1, 1)
+CLOCK = "newest timestamp_ntz, settled_before date"
+
+
+def people_now(roster: Roster) -> DataFrame:
+    return roster() if callable(roster) else roster
+
+
+def settle_days(spark: SparkSession, log: BatchLog, batch: DataFrame, key: str, lateness: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Events of the days that this batch settles, and the tables that must be written with its results."""
+    last = log.latest("clock")
+    newest, settled = last.first() if last is not None else (None, None)
+    newest = max(filter(None, (newest, batch.agg(F.max("ts")).first()[0])), default=None)
+    before = spark.range(1).select(F.to_date(F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {lateness}"))).first()[0]
+    before = max(filter(None, (before, settled)), default=None)
+    since = settled or FIRST_DAY
+    events = batch.where(F.col("action").isin(V.CHECK_IN, V.CHECK_OUT)).select("event_id", key, "ts", "action", F.to_date("ts").alias("visit_date"))
+    events = events.where(F.col("visit_date") >= F.lit(since))
+    waiting = log.read("events")
+    due = events if waiting is None else events.unionByName(waiting.drop("batch_id"))
+    due = due.where((F.col("visit_date") >= F.lit(since)) & (F.col("visit_date") < F.lit(before or since)))
+    return due.drop("visit_date"), {"events": events, "clock": spark.createDataFrame([(newest, before)], CLOCK)}
+
+
+def start_visits(spark: SparkSession, feed_folder: str, table: str, roster: Roster, key: str,
+                 output: str, checkpoint: str, lateness: str = "4 days",
                  unknown_reason: str = "unknown_member", extra: str | None = None,
                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start the visits stream from a feed folder into ``output``."""
-    events = read_feed(spark, feed_folder, table, max_files_per_trigger)
-    out = visit_stream(events, roster, key, key_type, lateness, unknown_reason, extra)
-    writer = (out.writeStream.format("parquet").partitionBy("kind")
-              .option("path", output).option("checkpointLocation", checkpoint).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Start the visits stream from a feed folder into ``output``.
+
+    ``roster`` has column ``key`` (and ``extra``, copied onto each visit, e.g.
+    the staff type).
+    """
+    log = BatchLog(spark, output)
+
+    def handle(batch: DataFrame, batch_id: int):
+        if log.is_committed(batch_id):
+            return
+        due, tables = settle_days(spark, log, batch, key, lateness)
+        known = people_now(roster).where(F.col(key).isNotNull()).dropDuplicates([key])
+        visits = V.visits(due, known, key).join(known.select(key, (F.col(extra) if extra else F.lit(None).cast("string")).alias("extra")), key)
+        log.write_batch(batch_id, tables | {"visits": visits, "rejects": V.rejected_events(due, known, key, unknown_reason=unknown_reason)})
+
+    return start_batches(read_feed(spark, feed_folder, table, max_files_per_trigger), handle, checkpoint, available_now)
 
 
-def read_visits(spark: SparkSession, output: str, key: str, extra_as: str | None = None) -> DataFrame:
+def read_visits(spark: SparkSession, output: str, key: str, extra_as: str | None = None) -> DataFrame | None:
     """The visits written so far: ``key, visit_date, check_in, check_out`` (wall clock)."""
-    df = spark.read.parquet(output).where(F.col("kind") == "visit")
-    cols = [key, "visit_date", F.col("check_in").cast("timestamp_ntz").alias("check_in"),
-            F.col("check_out").cast("timestamp_ntz").alias("check_out")]
-    if extra_as:
-        cols.append(F.col("extra").alias(extra_as))
-    return df.select(*cols)
+    rows = BatchLog(spark, output).read("visits")
+    extras = [F.col("extra").alias(extra_as)] if extra_as else []
+    return None if rows is None else rows.select(key, "visit_date", "check_in", "check_out", *extras)
 
 
-def read_rejects(spark: SparkSession, output: str, key: str) -> DataFrame:
-    df = spark.read.parquet(output).where(F.col("kind") == "reject")
-    return df.select("event_id", key, F.col("ts").cast("timestamp_ntz").alias("ts"), "action", "reject_reason")
+def read_rejects(spark: SparkSession, output: str, key: str) -> DataFrame | None:
+    rows = BatchLog(spark, output).read("rejects")
+    return None if rows is None else rows.select("event_id", key, "ts", "action", "reject_reason")

@@ -12,6 +12,7 @@ from memberflow.plans.billing import record_payments
 from memberflow.plans.people import merge_member_edits
 from memberflow.sources.tables import load_table
 from memberflow.streaming import aggregates as A
+from memberflow.streaming import feeds
 from memberflow.streaming import jobs as J
 from memberflow.streaming import visits as SV
 from memberflow.streaming.batches import BatchLog
@@ -35,11 +36,11 @@ def test_visit_stream_equals_batch_over_restarts(spark, sf_small, workdir):
     feed, out, ck = f"{workdir}/feed", f"{workdir}/out", f"{workdir}/ck"
     cut = events.agg(F.percentile_approx("event_id", 0.5)).collect()[0][0]
     events.where(F.col("event_id") <= cut).write.parquet(f"{feed}/a")
-    _drain(SV.start_visits(spark, feed, "attendance_events", members, "member_id", "bigint", out, ck))
+    _drain(SV.start_visits(spark, feed, "attendance_events", members, "member_id", out, ck))
     events.where(F.col("event_id") > cut).write.parquet(f"{feed}/b")
     last = events.agg(F.max("event_id"), F.max("ts")).collect()[0]
     _closing_event(spark, last[0], last[1]).write.parquet(f"{feed}/c")
-    _drain(SV.start_visits(spark, feed, "attendance_events", members, "member_id", "bigint", out, ck))
+    _drain(SV.start_visits(spark, feed, "attendance_events", members, "member_id", out, ck))
     streamed = SV.read_visits(spark, out, "member_id").collect()
     assert bag(streamed) == bag(V.member_visits(events, members).collect())
     rejects = SV.read_rejects(spark, out, "member_id").select("event_id", "reject_reason").collect()
@@ -97,7 +98,7 @@ def test_staff_visit_stream_copies_staff_type(spark, sf_small, workdir):
     table(spark, "staff_attendance_events", [
         {"event_id": last[0] + 1, "username": None, "ts": last[1] + dt.timedelta(days=6), "action": "end"}
     ]).write.parquet(f"{feed}/b")
-    _drain(SV.start_visits(spark, feed, "staff_attendance_events", staff, "username", "string", out, ck,
+    _drain(SV.start_visits(spark, feed, "staff_attendance_events", staff, "username", out, ck,
                            unknown_reason="unknown_staff", extra="staff_type"))
     streamed = SV.read_visits(spark, out, "username", extra_as="staff_type").collect()
     assert bag(streamed) == bag(V.staff_visits(events, staff).collect())
@@ -136,7 +137,7 @@ def _until(query, seen):
 
 
 def test_running_streams_see_later_clicks_and_items(spark, workdir, monkeypatch):
-    monkeypatch.setattr(J, "EVERY", "1 second")
+    monkeypatch.setattr(feeds, "EVERY", "1 second")
     # Made-up shop: the second sale, its click and its stock item appear after the streams have started.
     root, feed = f"{workdir}/shop", f"{workdir}/feed"
 
@@ -208,3 +209,53 @@ def test_payment_ledger_records_each_request_once(spark, sf_small, workdir):
     assert bag(rows.select(*expected.columns).collect()) == bag(expected.collect())
     top = load_table(spark, sf_small, "payments").agg(F.max("_seq")).first()[0]
     assert sorted(r._seq for r in rows.select("_seq").collect()) == list(range(top + 1, top + 1 + expected.count()))
+
+
+def _door(spark, folder, rows):
+    table(spark, "attendance_events", [dict(zip(("event_id", "member_id", "ts", "action"), r)) for r in rows]).write.parquet(folder)
+
+
+def test_members_who_join_later_are_known_without_a_restart(spark, workdir, monkeypatch):
+    monkeypatch.setattr(feeds, "EVERY", "1 second")
+    # Made-up door events: member 2 registers while the streams run.
+    root, feed, day = f"{workdir}/tables", f"{workdir}/feed", dt.datetime(2025, 3, 1, 9)
+    table(spark, "members", [{"member_id": 1}]).write.parquet(f"{root}/members.parquet")
+    _door(spark, f"{feed}/a", [(1, 1, day, "check_in"), (2, 2, day, "check_in")])
+
+    def members():
+        return load_table(spark, root, "members")
+    visits = SV.start_visits(spark, feed, "attendance_events", members, "member_id", f"{workdir}/v", f"{workdir}/vck", "1 day", available_now=False)
+    counts = A.start_daily_checkins(spark, feed, members, f"{workdir}/c", f"{workdir}/cck", "1 day", available_now=False)
+    try:
+        _until(visits, lambda: SV.read_visits(spark, f"{workdir}/v", "member_id").count() == 0)
+        _until(counts, lambda: A.read_counters(spark, f"{workdir}/c", "daily_checkins", ["visit_date"]).count() == 1)
+        table(spark, "members", [{"member_id": 2}]).write.mode("append").parquet(f"{root}/members.parquet")
+        later = day + dt.timedelta(days=3)
+        _door(spark, f"{feed}/b", [(3, 2, later, "check_in"), (4, 1, day + dt.timedelta(hours=1), "check_out")])
+        visits.processAllAvailable()
+        counts.processAllAvailable()
+    finally:
+        visits.stop()
+        counts.stop()
+    found = {(r.member_id, r.check_in, r.check_out) for r in SV.read_visits(spark, f"{workdir}/v", "member_id").collect()}
+    assert found == {(1, day, day + dt.timedelta(hours=1)), (2, day, None)}
+    counted = {r.visit_date: r.checkins for r in A.read_counters(spark, f"{workdir}/c", "daily_checkins", ["visit_date"]).collect()}
+    assert counted == {day.date(): 1, later.date(): 1}
+
+
+def test_a_busy_shared_card_is_written_once(spark, workdir):
+    """100,000 made-up events of one card on one day, in two batches."""
+    feed, out, day = f"{workdir}/feed", f"{workdir}/out", dt.datetime(2025, 3, 1)
+    taps = spark.range(100_000).select(F.col("id").alias("event_id"), F.lit(1001).cast("long").alias("member_id"),
+                                       (F.lit(day).cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") / 2)).alias("ts"),
+                                       F.when(F.col("id") % 2 == 0, "check_in").otherwise("check_out").alias("action"))
+    members = table(spark, "members", [{"member_id": 1001}])
+    for part, rows in enumerate((taps.where("event_id < 50000"), taps.where("event_id >= 50000"))):
+        rows.write.parquet(f"{feed}/{part}")
+        _drain(SV.start_visits(spark, feed, "attendance_events", members, "member_id", out, f"{workdir}/ck"))
+    log = BatchLog(spark, out)
+    assert [r["count"] for r in log.read("events").groupBy("batch_id").count().orderBy("batch_id").collect()] == [50_000, 50_000]
+    _closing_event(spark, 100_000, day).write.parquet(f"{feed}/end")
+    _drain(SV.start_visits(spark, feed, "attendance_events", members, "member_id", out, f"{workdir}/ck"))
+    assert [tuple(r) for r in SV.read_visits(spark, out, "member_id").collect()] == [(1001, day.date(), day, day + dt.timedelta(milliseconds=500))]
+    assert SV.read_rejects(spark, out, "member_id").count() == 99_998
