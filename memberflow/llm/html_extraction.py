@@ -5,15 +5,17 @@ hold many characters per tag, menus and link lists few.  The ratios are
 smoothed with a Gaussian so that a short sentence between paragraphs keeps
 their company, and a threshold between the two clusters of ratios picks the
 dense lines.  The innermost element that holds nearly all of them leads to the
-article: the whole article or main element around it or, without one, the page.
-Every line of that is kept, however short, unless it stands in an element that
-marks other matter or belongs to a list of links beside the text.  Tags and
+article: the whole article or main element around it or, without one, the page
+but for boxes beside that element whose lines are not dense.  Every line of that is kept,
+however short, unless it stands in an element that marks other matter or belongs
+to a list of links beside the text.  Tags and
 roles mark any element; names in class and id only decide about smaller parts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -32,9 +34,13 @@ _FEED = 1 << 16
 _HIDDEN = {"script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "title", "textarea"}
 _OTHER = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset"} | _HIDDEN
 _REGIONS = {"article", "main"}
-_NESTED = {"html", "body", "head", "div", "section", "header", "table", "tbody", "tr", "td", "ul", "ol", "dl",
+_CELLS = {"td", "th"}
+# A new cell or row ends the open ones of its table, which need no end tag.
+_ENDED_BY = dict.fromkeys(_CELLS, _CELLS) | {"tr": _CELLS | {"tr"}} | dict.fromkeys(
+    ("thead", "tbody", "tfoot"), _CELLS | {"tr", "thead", "tbody", "tfoot"})
+_NESTED = {"html", "body", "head", "div", "section", "header", "table", *_ENDED_BY, "ul", "ol", "dl",
            "blockquote", "figure", "details"} | _OTHER | _REGIONS
-_LINES = {"p", "br", "hr", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "th", "caption", "figcaption",
+_LINES = {"p", "br", "hr", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "caption", "figcaption",
           "summary", "address", "center", "legend", "option"} | _NESTED
 _ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"}
 # Words in class and id that mark matter beside the article: by its place on the page, by what it is, and as answers to it.
@@ -75,6 +81,8 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = [("", 0)]
+        # Where in that list the open elements of each tag stand.
+        self.places: dict[str, list[int]] = defaultdict(list)
         self.parents = [0]
         self.names = [""]
         # Per element: whether its tag or role marks it, the word that does, and whether it ends the marks around it.
@@ -94,9 +102,22 @@ class _Lines(HTMLParser):
         # A link that is never closed ends with its line.
         self.n_links, self.linked, self.in_link = 0, 0, False
 
+    def last(self, tags) -> int:
+        """Place of the innermost open element with one of these tags; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def close_from(self, place: int):
+        for tag, _ in reversed(self.open[place:]):
+            self.places[tag].pop()
+        del self.open[place:]
+
     def handle_starttag(self, tag, attrs):
         if tag in _LINES:
             self.end_line()
+        if tag in _ENDED_BY:
+            table = self.last(("table",))
+            while (place := self.last(_ENDED_BY[tag])) > table:
+                self.close_from(place)
         self.tags += 1
         if tag == "a":
             self.in_link = any(k == "href" for k, _ in attrs)
@@ -104,7 +125,7 @@ class _Lines(HTMLParser):
         if tag in _NESTED:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id"))
             role = dict(attrs).get("role")
-            in_article = any(t in _REGIONS for t, _ in self.open)
+            in_article = self.last(_REGIONS) > 0
             word = _mark(names) if names and tag != "body" else ""
             if tag in _REGIONS and word not in _REPLIES:
                 word = ""
@@ -113,6 +134,7 @@ class _Lines(HTMLParser):
             self.marks.append((tag in _OTHER or role in _ROLES or tag == "header" and not in_article, word, ends))
             self.parents.append(self.open[-1][1])
             self.names.append(tag)
+            self.places[tag].append(len(self.open))
             self.open.append((tag, len(self.parents) - 1))
 
     def handle_startendtag(self, tag, attrs):
@@ -126,13 +148,11 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag == "a":
             self.in_link = False
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                self.end_line()
-                del self.open[i:]
-                break
-            if self.open[i][0] in _REGIONS and tag not in ("body", "html"):
-                break
+        place = self.last((tag,))
+        # An end tag inside an article can't end what stands around it.
+        if place and (tag in ("body", "html") or place >= self.last(_REGIONS)):
+            self.end_line()
+            self.close_from(place)
 
     def handle_data(self, data):
         self.text.append(data)
@@ -242,7 +262,10 @@ def extract_text(html: str | None) -> str:
     whole = regions[-1] if regions else 0
     body = (articles or regions or around[:1])[-1]
     inside, in_body = _subtree(parser.parents, whole), _subtree(parser.parents, body)
-    beside = _link_lists(parser) if whole != body else ()
+    beside = _link_lists(parser) if whole != body else set()
+    if not regions:
+        # Nothing says where the article is, so boxes beside the body have to hold running text.
+        beside |= {i for i in np.flatnonzero(dense == 0).tolist() if parser.lines[i][2] not in around}
     return " ".join(text for i, (text, _, element) in enumerate(parser.lines)
                     if text and not other[element] and inside[element] and (in_body[element] or i not in beside))
 

@@ -1,5 +1,10 @@
 """Pages made up for the tests, with the text that a reader would call the article."""
 
+import time
+
+import pytest
+
+from memberflow.llm import html_extraction
 from memberflow.llm.html_extraction import extract_pages, extract_text
 
 WORDS = "A paragraph of running text that goes on for a while, as articles do. "
@@ -70,3 +75,37 @@ def test_odd_pages(spark):
     assert [tuple(r) for r in extract_pages(pages).collect()] == [
         (1, None, "", 0), (2, "u", "", 0), (2, "u", "", 0), (3, "u", "é😀", 2), (4, "u", "", 0)]
     assert extract_pages(pages.limit(0)).collect() == []
+
+
+SENTENCE = "The harbour was rebuilt after the storm, and ships have called there every week since then. "
+
+# Made-up pages without article or main elements or telling names, and their article text.
+PLAIN_PAGES = [
+    ("<div><span>Home</span><br><span>Prices</span><br><span>Contact</span></div><div><h1>Harbour</h1>"
+     f"<p>{SENTENCE * 3}</p><p>Yes.</p><p>{SENTENCE * 2}</p></div><div><b>Call</b> <i>us</i><br><b>Mon</b> <i>8-5</i></div>",
+     f"Harbour {SENTENCE * 3}Yes. {SENTENCE * 2}".strip()),
+    (f"<table><tr><td><b>News</b><br><b>Maps</b><br><b>Shop</b><td><p>{SENTENCE * 4}<p>{SENTENCE}</table>",
+     (SENTENCE * 5).strip()),
+]
+
+
+@pytest.mark.parametrize("html,text", PLAIN_PAGES)
+def test_density_finds_the_article_of_plain_pages(html, text, monkeypatch):
+    assert extract_text(html) == text
+    monkeypatch.setattr(html_extraction, "_threshold", lambda ratios: -1.0)
+    assert extract_text(html) != text
+
+
+def test_open_cells_end_with_the_next_one():
+    assert extract_text('<table><tr><td class="ad">Buy<td>Row one value<tr><td>Row two</table>') == "Row one value Row two"
+    page = f'<table><tr><td class="sidebar">Side links<td><h1>Title</h1><p>{SENTENCE}</table>'
+    assert extract_text(page) == f"Title {SENTENCE}".strip()
+    nested = f'<table><tr><td>{SENTENCE}<table><tr><td class="ad">Buy</table>{SENTENCE}<td>End of it</table>'
+    assert extract_text(nested) == f"{SENTENCE}{SENTENCE}End of it"
+
+
+def test_time_is_linear_in_open_elements():
+    start = time.process_time()
+    assert len(extract_text("<table>" + "<tr><td>cell<td>more" * 50_000)) == 50_000 * 10 - 1
+    assert len(extract_text("<article><div>part</section>" * 50_000)) > 0
+    assert time.process_time() - start < 60
