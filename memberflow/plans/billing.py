@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from memberflow.functions.parsing import day_first_date, iso_date, is_blank, plain_decimal
+from memberflow.functions.parsing import day_first_date, is_blank, iso_or_day_first_date, plain_decimal
 from memberflow.functions.text import money_text
 from memberflow.operators import billing as B
 from memberflow.operators import visits as V
@@ -150,27 +150,20 @@ def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("_all") - F.col("_first")).cast(MONEY).alias("extra_amount")))
 
 
-def _in_month(date_col, month: str):
-    start, end = month_bounds(month)
-    return (date_col >= F.lit(start)) & (date_col < F.lit(end))
-
-
 def revenue_audit(spark: SparkSession, root: str, month: str = "2025-02",
-                  output_root: str | None = None) -> DataFrame:
+                  output_root: str | None = None, store: str | None = None) -> DataFrame:
     """Reconcile a month's membership revenue: all rows, month rows, unreadable
     totals among them and the sum of the rest.  With ``output_root``, writes the
-    month's rows with an ``is_nan`` flag."""
-    p = t(spark, root, "payments").withColumn("pay_date", day_first_date("date")) \
-        .withColumn("total_value", plain_decimal("total"))
-    in_month = _in_month(F.col("pay_date"), month)
+    month's rows with an ``is_nan`` flag.  ``store`` is a refreshed ledger store,
+    of which only the month is read."""
+    rows = payments_between(spark, root, *month_bounds(month), store).withColumns(
+        {"pay_date": day_first_date("date"), "total_value": plain_decimal("total")})
     if output_root:
-        publish(p.where(in_month).withColumn("is_nan", F.col("total_value").isNull()),
-                output_root, "revenue_audit_rows")
-    return p.agg(
-        F.count(F.lit(1)).alias("all_rows"),
-        F.count(F.when(in_month, F.lit(1))).alias("month_rows"),
-        F.count(F.when(in_month & F.col("total_value").isNull(), F.lit(1))).alias("bad_totals"),
-        F.coalesce(F.sum(F.when(in_month, F.col("total_value"))), F.lit(0)).cast(MONEY).alias("total_sum"))
+        publish(rows.withColumn("is_nan", F.col("total_value").isNull()), output_root, "revenue_audit_rows")
+    # Counting all rows reads no column.
+    return attach_row(t(spark, root, "payments").agg(F.count(F.lit(1)).alias("all_rows")), rows.agg(
+        F.count(F.lit(1)).alias("month_rows"), F.count(F.when(F.col("total_value").isNull(), F.lit(1))).alias("bad_totals"),
+        F.coalesce(F.sum("total_value"), F.lit(0)).cast(MONEY).alias("total_sum")))
 
 
 def verify_payments(spark: SparkSession, root: str, month: str = "2025-02") -> DataFrame:
@@ -276,7 +269,7 @@ def judge_payment_requests(requests: DataFrame, members: DataFrame) -> DataFrame
     """
     known = members.select("member_id", F.col("name").alias("member_name"), F.col("package").alias("package"),
                            F.lit(True).alias("_known"))
-    parsed = F.coalesce(iso_date("payment_date"), day_first_date("payment_date"))
+    parsed = iso_or_day_first_date("payment_date")
     reason = (F.when(F.col("member_id").isNull() | F.col("_known").isNull(), F.lit("member"))
               .when(~is_blank("payment_date") & parsed.isNull(), F.lit("date")))
     judged = requests.join(known, "member_id", "left").withColumn("reject_reason", reason)

@@ -43,8 +43,7 @@ def month_extracts(tables, month: str, payments: DataFrame | None = None) -> dic
 def _write_extracts(spark, extracts: dict[str, DataFrame], output_root: str, month: str) -> DataFrame:
     rows = []
     for name in EXTRACTS:
-        path = X.write_text_extract(extracts[name], f"{output_root.rstrip('/')}/{month}", name)
-        rows.append((name, X.count_text_extract(spark, path)))
+        rows.append((name, X.write_text_extract(extracts[name], f"{output_root.rstrip('/')}/{month}", name)))
     return spark.createDataFrame(rows, "extract string, rows_written bigint")
 
 
@@ -78,6 +77,30 @@ def snapshot_month(spark: SparkSession, backup_root: str, month: str = REPORT_MO
         .withColumn("snapshot_id", F.lit(sid))
 
 
+def compare_snapshots(spark: SparkSession, backup_root: str, table: str, older: str, newer: str, keys: list[str],
+                      output_root: str | None = None) -> DataFrame:
+    """What changed in a table between two snapshots, to find and undo mistakes.
+
+    Returns the ``keys``, ``change`` (added, removed or changed) and
+    ``changed_columns`` in the table's order.  Null equals null, and differs from
+    empty text.  With ``output_root``, writes the old and new value, as text, of
+    every changed column.  ``keys`` must tell the rows of a snapshot apart.
+    """
+    old, new = (X.read_snapshot(spark, backup_root, table, sid).withColumn("_in", F.lit(True)).alias(side) for side, sid in (("o", older), ("n", newer)))
+    columns = [c for c in RAW[table].fieldNames() if c not in keys]
+    same_row = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys]
+    change = F.when(F.col("o._in").isNull(), "added").when(F.col("n._in").isNull(), "removed").otherwise("changed")
+    differs = [F.when(~F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")), F.struct(
+        F.lit(c).alias("column"), F.col(f"o.{c}").cast("string").alias("old"), F.col(f"n.{c}").cast("string").alias("new"))) for c in columns]
+    ids = [F.coalesce(f"o.{k}", f"n.{k}").alias(k) for k in keys]
+    found = old.join(new, same_row, "full").select(*ids, change.alias("change"), F.array_compact(F.array(*differs)).alias("values"))
+    found = found.where((F.col("change") != "changed") | (F.size("values") > 0))
+    if output_root:
+        publish(found.where("change = 'changed'").select(*keys, F.inline("values")), output_root, f"{table}_changes")
+    names = F.when(F.col("change") == "changed", F.col("values.column")).otherwise(F.array().cast("array<string>"))
+    return found.select(*keys, "change", names.alias("changed_columns"))
+
+
 def export_inventory_json(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Publish the inventory as JSON records with NULL fields kept, and return the
     records read back."""

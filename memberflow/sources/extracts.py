@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from memberflow.functions.parsing import day_first_date
 from memberflow.schemas import RAW
@@ -40,13 +40,11 @@ def flatten_for_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_text_extract(df: DataFrame, root: str, name: str) -> str:
-    """Write one extract as a new version of a CSV folder with a header row."""
-    return publish(flatten_for_text(df), root, name, fmt="csv", header=True)
-
-
-def count_text_extract(spark: SparkSession, path: str) -> int:
-    return spark.read.option("header", True).option("multiLine", True).csv(path).count()
+def write_text_extract(df: DataFrame, root: str, name: str) -> int:
+    """Write one extract as a new version of a CSV folder with a header row; returns its rows, counted while they are written."""
+    written = Observation()
+    publish(flatten_for_text(df).observe(written, F.count(F.lit(1)).alias("rows")), root, name, fmt="csv", header=True)
+    return written.get["rows"]
 
 
 def snapshot_id(as_of) -> str:
@@ -62,6 +60,11 @@ def normalised(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
+def write_snapshot(df: DataFrame, backup_root: str, name: str, sid: str) -> str:
+    """Write one table of a snapshot, with day-first date text typed as dates; returns its path."""
+    return publish(normalised(name, df), f"{backup_root.rstrip('/')}/{name}", f"snapshot_id={sid}")
+
+
 def snapshot_tables(spark: SparkSession, root: str, backup_root: str, as_of,
                     names: list[str] | None = None) -> DataFrame:
     """Back up every table under the clock's snapshot id.
@@ -73,8 +76,7 @@ def snapshot_tables(spark: SparkSession, root: str, backup_root: str, as_of,
     sid = snapshot_id(as_of)
     parts = []
     for name in names or list(RAW):
-        df = normalised(name, load_table(spark, root, name))
-        path = publish(df, f"{backup_root.rstrip('/')}/{name}", f"snapshot_id={sid}")
+        path = write_snapshot(load_table(spark, root, name), backup_root, name, sid)
         parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), F.lit(sid).alias("snapshot_id"), "row_count"))
     out = parts[0]

@@ -9,7 +9,7 @@ from memberflow.sources.ledger import refresh_ledger
 from memberflow.sources.tables import load_table
 from tests.helpers import bag, write_tables
 
-JOBS = [billing.membership_status, billing.revenue_trend, billing.staff_kpis, sales.admin_kpis, exports.monthly_report]
+JOBS = [billing.membership_status, billing.revenue_trend, billing.staff_kpis, billing.revenue_audit, sales.admin_kpis, exports.monthly_report]
 
 
 def _pay(seq, member, date, total="100.00"):

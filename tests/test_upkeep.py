@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from memberflow.operators import billing as B
-from memberflow.plans import attendance, billing, people, sales
+from memberflow.plans import attendance, billing, exports, people, sales
 from memberflow.plans.dashboard import refresh_dashboard
+from memberflow.plans.finance import profit_and_loss
 from memberflow.plans.upkeep import nightly_update, purge_old_records
+from memberflow.sources.extracts import write_snapshot
 from memberflow.sources.sinks import publish_together, read_published
 from memberflow.sources.tables import load_table
-from tests.helpers import bag
+from tests.helpers import bag, table
 
 
 def test_purge_writes_what_is_left(spark, data_dir, workdir):
@@ -64,3 +66,31 @@ def test_dashboard_holds_the_figures_of_its_reports(spark, sf_small):
     assert [v for _, v in found["members"]] == [r.new_members for r in billing.member_growth(spark, sf_small).orderBy("month").collect()]
     assert found["packages"] == [(r.package, r.members) for r in billing.package_distribution(spark, sf_small).orderBy("package_order").collect()]
     assert found["attendance"] == [(str(r.visit_date), r.visits) for r in attendance.attendance_trend(spark, sf_small).orderBy("visit_date").collect()]
+
+
+def test_compared_snapshots_name_what_differs(spark, workdir):
+    # Made-up members before and after a bad evening.
+    old = [{"member_id": 1, "name": "A", "phone": None}, {"member_id": 2, "name": "B"}, {"member_id": 3, "name": "C", "join_date": "N/A"}]
+    new = [{"member_id": 1, "name": "a ", "phone": ""}, {"member_id": 4, "name": "D"}, {"member_id": 3, "name": "C", "join_date": "N/A"}]
+    for sid, rows in (("1", old), ("2", new)):
+        write_snapshot(table(spark, "members", rows), workdir, "members", sid)
+
+    def changes(a, b):
+        return sorted(tuple(r) for r in exports.compare_snapshots(spark, workdir, "members", a, b, ["member_id"], f"{workdir}/out").collect())
+    assert changes("1", "2") == [(1, "changed", ["name", "phone"]), (2, "removed", []), (4, "added", [])]
+    values = read_published(spark, f"{workdir}/out", "members_changes").collect()
+    assert sorted(tuple(r) for r in values) == [(1, "name", "A", "a "), (1, "phone", None, "")]
+    assert changes("2", "1") == [(1, "changed", ["name", "phone"]), (2, "added", []), (4, "removed", [])]
+
+
+def test_profit_adds_up(spark, sf_small):
+    rows = profit_and_loss(spark, sf_small).collect()
+    assert len({r.month for r in rows}) == len(rows) > 12
+    assert all(r.profit == r.membership_revenue + r.shop_revenue - r.goods_cost - r.payroll for r in rows)
+    margin, pay = sales.shop_margin(spark, sf_small).collect(), attendance.staff_payroll(spark, sf_small).collect()
+    assert sum(r.shop_revenue for r in rows) == sum(r.revenue for r in margin)
+    assert sum(r.goods_cost for r in rows) == sum(r.cost or 0 for r in margin)
+    assert sum(r.uncosted_revenue for r in rows) == sum(r.revenue for r in margin if r.cost is None)
+    assert sum(r.payroll for r in rows) == sum(r.pay or 0 for r in pay)
+    trend = {r.month: r.revenue for r in billing.revenue_trend(spark, sf_small).collect()}
+    assert {r.month: r.membership_revenue for r in rows if r.month in trend} == trend
