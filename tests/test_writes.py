@@ -40,10 +40,10 @@ def test_sales_are_recorded_once_after_a_failure_between_the_tables(spark, workd
             raise OSError("disk lost")
         return real(df, folder, name, *args)
 
-    monkeypatch.setattr(sales, "append", fail_on_sales)
+    monkeypatch.setattr(sinks, "append", fail_on_sales)
     with pytest.raises(OSError):
         sales.record_sales(spark, root, out)
-    monkeypatch.setattr(sales, "append", real)
+    monkeypatch.setattr(sinks, "append", real)
     for _ in range(2):
         sales.record_sales(spark, root, out)
         assert spark.read.parquet(f"{out}/sale_details").count() == 2
