@@ -98,18 +98,35 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), (both - apart) / (both + apart)))
 
 
+def _numbers(values, kind: str) -> Column:
+    """A constant array; written as one text, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def range_of(rows: DataFrame) -> Column:
+    """The range that a doc_id belongs to; ranges hold about as many rows each, however the ids are spread."""
+    parts = min(_MAX_BLOCKS, rows.count() // _BLOCK_ROWS)
+    borders = []
+    if parts > 1:
+        # The rank of a border is off by a quarter of a range at most.
+        shares = _numbers((i / parts for i in range(1, parts)), "double")
+        borders = sorted(set(rows.agg(F.percentile_approx("doc_id", shares, 4 * parts)).first()[0] or ()))
+    found = F.lit(0)
+    if borders:
+        # Binary search: how many borders are not above the id.
+        limits, steps = _numbers(borders, "bigint"), _numbers((1 << i for i in reversed(range(len(borders).bit_length()))), "int")
+        found = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(limits, n + step - 1) <= F.col("doc_id"), n + step).otherwise(n))
+    # Rows without an id come last, in a range of their own.
+    return F.when(F.col("doc_id").isNull(), -1).otherwise(found).cast("long").alias("block")
+
+
 def with_following(rows: DataFrame) -> DataFrame:
     """Add next, a struct of the columns of the next row in descending doc_id; after the last comes the first.
 
     The ids are cut into ranges, and each range is ordered by itself.  The first
     row of a range also visits the range before, to stand after its last.
     """
-    columns = rows.columns
-    low, high, count = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    width = (high - low) // max(1, min(_MAX_BLOCKS, count // _BLOCK_ROWS)) + 1
-    # Rows without an id come last, in a range of their own.
-    block = F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).cast("long").alias("block")
+    columns, block = rows.columns, range_of(rows)
     # At most _MAX_BLOCKS + 1 rows of numbers, in one task.
     firsts = rows.groupBy(block).agg(F.max("doc_id").alias("first"))
     order = Window.orderBy(F.desc("block"))

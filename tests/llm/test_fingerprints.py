@@ -3,6 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from memberflow.llm import fingerprints
 from memberflow.llm.fingerprints import combine, fingerprint, fingerprint_edits, fingerprint_text, likeness
 
 
@@ -48,3 +49,14 @@ def test_repeated_ids_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.near_next) for r in fingerprint_edits(docs).collect())
     assert got == [(0, 0.0), (1, 0.0), (1, 1.0)]
     assert fingerprint_edits(docs.limit(0)).collect() == []
+
+
+def test_one_far_id_leaves_the_ranges_even(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_BLOCK_ROWS", 10)
+    ids = [*range(400), 10**12, -10**15]
+    rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.next.doc_id for r in fingerprints.with_following(rows).collect()}
+    order = sorted(ids, reverse=True)
+    assert found == dict(zip(order, order[1:] + order[:1]))
+    sizes = rows.groupBy(fingerprints.range_of(rows)).count().collect()
+    assert len(sizes) > 30 and max(r["count"] for r in sizes) <= 20
