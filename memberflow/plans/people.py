@@ -13,7 +13,6 @@ from memberflow.operators import quality as Q
 from memberflow.operators.catalog import recipe_lines, unit_price
 from memberflow.operators.tables import ROSTER_COLUMNS, apply_forms
 from memberflow.operators.sequences import number_rows
-from memberflow.operators.sizing import small
 from memberflow.plans import REPORT_DAY
 from memberflow.plans import sqlparts as S
 from memberflow.plans.common import t, to_day

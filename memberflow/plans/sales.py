@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from memberflow.functions.parsing import day_first_date, plain_decimal, sku_kind, sku_number
+from memberflow.functions.parsing import plain_decimal, sku_kind, sku_number
 from memberflow.functions.text import money_text, title_words
 from memberflow.operators import carts as C
 from memberflow.operators.catalog import price_list, recipe_lines
