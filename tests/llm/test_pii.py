@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from memberflow.llm.pii import candidate_model, find_personal_data, personal_data_report, redact_personal_data
 
@@ -71,3 +72,33 @@ def test_redaction_keeps_the_rest(spark):
     assert got.columns == docs.columns
     assert [tuple(r) for r in got.collect()] == [(1, "é mail [EMAIL], or [PHONE]!", "en"), *rows[1:]]
     assert redact_personal_data(docs.limit(0)).collect() == []
+
+
+def test_time_grows_with_the_matches_only(spark):
+    # Made-up addresses; 100,000 of them in one text.
+    hosts = [f"10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(100_000)]
+    docs = spark.createDataFrame([(1, " é ".join(hosts))], "doc_id long, text string")
+    started = time.monotonic()
+    row = personal_data_report(docs).first()
+    assert row.n_ip == len(hosts) and row.spans.count("ip:") == len(hosts)
+    assert redact_personal_data(docs).first().text == " é ".join(["[IP]"] * len(hosts))
+    assert time.monotonic() - started < 60
+
+
+# Made-up data in forms other than those the trees learn from, and harmless text like it.
+PRIVATE = ["My IBAN is DE89 3704 0044 0532 0130 00.", "pay to GB82WEST12345698765432 today", "SSN 078-05-1120 on file", "host 2001:db8:85a3::8a2e:370:7334 is up",
+           "ping fe80::1ff:fe23:4567:890a now", "Phone 07911 123456 after six", "ring 030 1234567", "Tel. 01 23 45 67 89", "my cell is (212) 555-0187",
+           "contact jo.doe [at] mail [dot] example [dot] net", "auth_key=9f8a7c6b5d4e3f2a1b0c", "card 5555 5555 5555 4444 exp 10/27", "call 415-555-0132 or write",
+           "fax: 0221/4710123"]
+PUBLIC = ["in 2019 2020 2021 2022 it grew", "from 1999-2004 and 2010/2011", "at 10:30:45 on 12.05.2021", "std::vector and ab::cd", "pages 110-125, 300-412",
+          "lot 1234 5678 9012 3456 shipped", "ratio 16:9 or 4:3", "Isaiah 40:28-31", "sizes 100 200 300", "ISBN 978-3-16-148410-0", "from 2021-03-04 to 2021-04-05",
+          "see: appendix-b-tables", "version 10.4.22", "a total of 12 500 000 people"]
+
+
+def test_recall_and_precision_on_unseen_forms(spark):
+    docs = spark.createDataFrame(list(enumerate(PRIVATE + PUBLIC)), "doc_id int, text string")
+    spans = {r.doc_id: [s.value for s in r.spans] for r in find_personal_data(docs).collect()}
+    missed = [t for i, t in enumerate(PRIVATE) if not spans[i]]
+    wrong = [(t, spans[i]) for i, t in enumerate(PUBLIC, len(PRIVATE)) if spans[i]]
+    assert len(missed) <= 0.1 * len(PRIVATE) and len(wrong) <= 0.1 * len(PUBLIC), (missed, wrong)
+    assert not spans[len(PRIVATE)]
