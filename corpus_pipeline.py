@@ -13,8 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from memberflow.llm import decontamination, language_id, pii, sentencepiece_codec, simhash
 from memberflow.session import materialize
 
-# Below this share no learned language fits the text better than the others.
-MIN_LANGUAGE_SCORE = 0.3
+# How well the other languages may fit a known text on average, with its own at 1.
+OTHER_LANGUAGES_FIT = 7 / 9
+
+
+def least_language_score(languages: int) -> float:
+    """The score below which no learned language fits a text clearly better than the others.
+
+    A score is the best language's share among all, so it falls as languages are added.
+    """
+    return 1 / (1 + (languages - 1) * OTHER_LANGUAGES_FIT)
 
 
 def _with_texts(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -37,7 +45,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.fit_language_model(docs)
     if not model.languages:
         return docs
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least_language_score(len(model.languages)))
     return _with_texts(docs, lambda texts: language_id.identify_languages(texts, model).where(known))
 
 
