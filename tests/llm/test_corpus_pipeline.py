@@ -2,7 +2,7 @@
 
 import os
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, least_language_score, run
 from memberflow.llm.decontamination import cut_words
 from memberflow.llm.sentencepiece_codec import decode_documents
 
@@ -29,3 +29,7 @@ def test_each_stage_takes_effect(spark, workdir):
         assert stage.columns == docs.columns
         assert function(spark, docs.limit(0), workdir).count() == 0
     assert all(r.n_chars == len(r.text) for r in stage.collect())
+
+
+def test_least_language_score_follows_the_number_of_languages():
+    assert [round(least_language_score(n), 3) for n in (1, 2, 4, 30)] == [1, 0.563, 0.3, 0.042]
