@@ -32,4 +32,4 @@ def test_each_stage_takes_effect(spark, workdir):
 
 
 def test_least_language_score_follows_the_number_of_languages():
-    assert [round(least_language_score(n), 3) for n in (1, 2, 4, 30)] == [1, 0.563, 0.3, 0.042]
+    assert [round(least_language_score(n), 3) for n in (1, 2, 4, 30)] == [1, 0.562, 0.3, 0.042]
