@@ -124,11 +124,13 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     """Pairs of different fingerprints (column ``print``, distinct) that differ in at most ``max_bits`` bits.
 
     At 2 bits a fingerprint has at most 2,080 partners, however many documents there are.
+    The copies are some 60 times as many as the fingerprints whose size Spark knows,
+    so the join is always a shuffled one: broadcast, they would fill the driver.
     """
     homes = prints.mapInArrow(_copies(max_bits, True), "anchor long, print long")
     copies = prints.mapInArrow(_copies(max_bits, False), "anchor long, print long").select("anchor", F.col("print").alias("other"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits
-    return homes.join(copies, (homes["anchor"] == copies["anchor"]) & (F.col("print") < F.col("other")) & near).select("print", "other")
+    return homes.join(copies.hint("merge"), (homes["anchor"] == copies["anchor"]) & (F.col("print") < F.col("other")) & near).select("print", "other")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from memberflow.llm.components import components
 from memberflow.llm.simhash import anchor_copies, linked_fingerprints, near_duplicate_groups, simhash
@@ -36,6 +37,14 @@ def test_links_match_all_pairs(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= 2}
 
 
+def test_copies_are_never_broadcast(spark, tmp_path, capsys):
+    path = str(tmp_path / "prints")
+    spark.range(1000).select(F.xxhash64("id").alias("print")).write.parquet(path)
+    linked_fingerprints(spark.read.parquet(path)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(7, 7), (100, 90), (90, 100), (None, 3)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
