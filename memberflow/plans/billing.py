@@ -353,21 +353,26 @@ def member_churn_report(spark: SparkSession, root: str, as_of=REPORT_CLOCK, rene
     the renewal days reaches beyond it.  Expiries that could still be renewed at
     ``as_of`` do not count.
     """
-    terms = B.package_terms(t(spark, root, "packages")).select(F.col("name").alias("package"), "duration")
+    terms = B.package_terms(t(spark, root, "packages")).select(F.col("name").alias("package"), "duration", "package_order")
     paid = (t(spark, root, "payments").select("member_id", "package", "_seq", day_first_date("date").alias("day"))
             .join(terms, "package").join(t(spark, root, "members").select("member_id").distinct(), "member_id", "left_semi")
-            .withColumn("expiry", F.add_months("day", F.col("duration"))).where("expiry is not null"))
+            .withColumn("expiry", F.add_months("day", F.col("duration"))).where("expiry is not null")
+            .select("member_id", "day", "expiry", "package_order", "_seq").repartition("member_id"))
     # One row per member and day or expiry: the calendar bounds a member's window.
+    # Hardly two payments fall together, so they are dealt out by member before they are grouped:
+    # a task then holds its share of the members, not all groups of an input file.  Packages go by
+    # number until the end, as Spark would sort the payments to keep the last of their names.
     days = paid.groupBy("member_id", "day").agg(F.max("expiry").alias("reach")).select(
-        "member_id", "day", "reach", F.lit(None).cast("date").alias("expiry"), F.lit(None).cast("string").alias("last_package"))
-    expiries = paid.groupBy("member_id", "expiry").agg(F.max_by("package", "_seq").alias("last_package")).select(
-        "member_id", F.date_add("expiry", renewal_days).alias("day"), F.lit(None).cast("date").alias("reach"), "expiry", "last_package")
+        "member_id", "day", "reach", F.lit(None).cast("date").alias("expiry"), F.lit(None).cast("bigint").alias("package_order"))
+    expiries = paid.groupBy("member_id", "expiry").agg(F.max_by("package_order", "_seq").alias("package_order")).select(
+        "member_id", F.date_add("expiry", renewal_days).alias("day"), F.lit(None).cast("date").alias("reach"), "expiry", "package_order")
     so_far = Window.partitionBy("member_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     lapsed = (days.union(expiries).withColumn("reached", F.max("reach").over(so_far))
               .where((F.col("reached") <= F.col("expiry")) & (F.date_add("expiry", renewal_days) < F.lit(to_day(as_of))))
-              .select(F.trunc("expiry", "month").alias("month"), "member_id", F.col("expiry").alias("lapsed_on"), "last_package"))
+              .select(F.trunc("expiry", "month").alias("month"), "member_id", F.col("expiry").alias("lapsed_on"), "package_order"))
     per_month = lapsed.groupBy("month").agg(F.count(F.lit(1)).alias("lapsed_in_month"))
-    return lapsed.join(per_month, "month")
+    return lapsed.join(F.broadcast(per_month), "month").join(terms, "package_order").select(
+        "month", "member_id", "lapsed_on", F.col("package").alias("last_package"), "lapsed_in_month")
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs above
