@@ -16,11 +16,14 @@ open.  Copies of one event (same event_id) are identical, so they cannot change
 a first check-in or first check-out; they are only dropped from the reject
 list.
 
-Plan: the opening check-in of each (person, day) is a partial aggregate, so a
-shared card holding a large share of all events is combined map-side.  The
-closing check-out is a second aggregate over check-outs joined to those
-openings; the join's skewed side is split by adaptive execution.  The roster
-check runs after aggregation, on one row per person and day.
+Plan: events are dealt out by person and day, so a shared card holding a large
+share of all events is spread over its days, and a task holds its share of the
+days rather than all groups of an input file.  The first check-in of a day is
+one aggregate there and the closing check-out a second one, over the events from
+that time on.  Event ids matter only among events of the very same time, so both
+keep plain times and ids, which Spark hashes; for the least (ts, event_id) pair
+it would sort all events.  The roster check runs after aggregation, on one row
+per person and day.
 """
 
 from __future__ import annotations
@@ -57,15 +60,21 @@ def visits(events: DataFrame, people: DataFrame, key: str,
     """One row per known person and day with an accepted check-in:
     ``key, visit_date, check_in, check_out`` (check_out NULL while open)."""
     people_key = people_key or key
-    valid = _valid_events(events, key)
-    openings = _day_openings(valid, key)
-    closings = _day_closings(valid, openings, key)
+    valid = _valid_events(events, key).where(F.col(key).isNotNull()).select(
+        "event_id", key, "ts", "visit_date", (F.col("action") == CHECK_IN).alias("is_in")).repartition(key, "visit_date")
+    openings = valid.where("is_in").groupBy(key, "visit_date").agg(F.min("ts").alias("check_in"))
+    at_opening = F.col("ts") == F.col("check_in")
+    days = (valid.join(openings, [key, "visit_date"])
+            .where(at_opening | (~F.col("is_in") & (F.col("ts") > F.col("check_in"))))
+            .groupBy(key, "visit_date").agg(
+                F.min("check_in").alias("check_in"),
+                F.min(F.when(F.col("is_in"), F.col("event_id"))).alias("first_in"),
+                F.max(F.when(~F.col("is_in") & at_opening, F.col("event_id"))).alias("last_out"),
+                F.min(F.when(~at_opening, F.col("ts"))).alias("later_out")))
     roster = people.select(F.col(people_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return (openings.where(F.col("ci").isNotNull())
-            .join(closings, [key, "visit_date"], "left")
-            .join(roster, key, "left_semi")
-            .select(key, "visit_date", F.col("ci.ts").alias("check_in"),
-                    F.col("co.ts").alias("check_out")))
+    return days.join(roster, key, "left_semi").select(
+        key, "visit_date", "check_in",
+        F.when(F.col("last_out") > F.col("first_in"), F.col("check_in")).otherwise(F.col("later_out")).alias("check_out"))
 
 
 def rejected_events(events: DataFrame, people: DataFrame, key: str,

@@ -78,3 +78,21 @@ def test_hourly_occupancy_counts_open_visits_until_midnight(spark):
     occ = {r.hour_start.hour: r.occupancy for r in V.hourly_occupancy(v).collect()}
     assert len(occ) == 24
     assert occ[7] == 0 and occ[8] == 2 and occ[9] == 1 and occ[23] == 1
+
+
+def test_events_of_the_same_time_go_by_event_id(spark):
+    members = table(spark, "members", [{"member_id": m, "_seq": m} for m in (1, 2, 3)])
+    seven, eight = "2024-03-05 07:00:00", "2024-03-05 08:00:00"
+    ev = _events(spark, [
+        (1, 1, seven, "check_out"), (2, 1, seven, "check_in"), (3, 1, eight, "check_out"),
+        (5, 2, seven, "check_in"), (6, 2, seven, "check_out"), (7, 2, eight, "check_out"),
+        (8, 3, seven, "check_out"), (9, 3, seven, "check_in"), (10, 3, seven, "check_in")])
+    got = {r.member_id: (r.check_in, r.check_out) for r in V.member_visits(ev, members).collect()}
+    assert got == {1: (ts(seven), ts(eight)), 2: (ts(seven), ts(seven)), 3: (ts(seven), None)}
+
+
+def test_events_are_hashed_not_sorted(spark, capsys):
+    members = table(spark, "members", [{"member_id": 1, "_seq": 1}])
+    V.member_visits(_events(spark, [(1, 1, "2024-03-05 07:00:00", "check_in")]), members).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
