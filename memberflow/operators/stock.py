@@ -8,8 +8,10 @@ quantity of the element's item.  Other skus use no stock.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from memberflow.functions.parsing import sku_kind, sku_number
@@ -28,6 +30,8 @@ BLOCK_SALES = 50_000
 REASONS = ["empty", "bad_quantity", "unknown_item", "unknown_product", "bad_recipe",
            "unknown_ingredient"]
 
+_FOLDED = pa.schema([(c, pa.int64()) for c in ("item_id", "closing", "applied", "refused")])
+
 
 def opening_stock(inventory: DataFrame) -> DataFrame:
     """``item_id, stock``: servings on hand, NULL read as 0."""
@@ -243,20 +247,44 @@ def stock_ledger(headers: DataFrame, lines: DataFrame, inventory: DataFrame,
                     .alias("stock_after")))
 
 
+def _fold_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply changes that come item by item and in order, keeping only the current item's stock."""
+    item, stock, applied, refused = None, 0, 0, 0
+    for batch in batches:
+        done = []
+        for at, opening, change in zip(*(batch[c].to_numpy().tolist() for c in ("item_id", "opening", "change"))):
+            if at != item:
+                done.append((item, stock, applied, refused))
+                item, stock, applied, refused = at, opening, 0, 0
+            if stock + change >= 0:
+                stock += change
+                applied += 1
+            else:
+                refused += 1
+        yield _folded(done)
+    yield _folded([(item, stock, applied, refused)])
+
+
+def _folded(items: list[tuple]) -> pa.RecordBatch:
+    rows = [dict(zip(_FOLDED.names, i)) for i in items if i[0] is not None]
+    return pa.RecordBatch.from_pylist(rows, schema=_FOLDED)
+
+
 def adjust_stock(changes: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per item, apply signed ``change`` rows in ``_seq`` order (unique) from the opening
     stock, refusing a change that would take stock below zero.
 
-    A change is settled like a sale that needs what it takes, so a hot item's
-    changes are spread over blocks.  Returns ``item_id, opening, closing,
-    applied, refused`` for items with changes.
+    A change touches one item only, so items are dealt out and each is folded
+    once, in order.  Changes stream through the task, so a hot item takes its
+    time but no memory.  Returns ``item_id, opening, closing, applied, refused``
+    for items with changes.
     """
     opening = opening_stock(inventory)
-    need = (-F.col("change")).cast(QTY)
-    demand = changes.join(opening, "item_id", "left_semi").select(
-        F.col("_seq").alias("sale_id"), "item_id", need.alias("T"), need.alias("P"))
-    verdicts, closing = settle(demand.select("sale_id"), demand, opening)
-    counts = demand.join(verdicts, "sale_id").groupBy("item_id").agg(
-        F.count(F.when(F.col("accepted"), 1)).alias("applied"), F.count(F.when(~F.col("accepted"), 1)).alias("refused"))
-    return counts.join(opening.withColumnRenamed("stock", "opening"), "item_id").join(closing, "item_id").select(
-        "item_id", "opening", F.col("stock").alias("closing"), "applied", "refused")
+    ordered = (changes.where(F.col("change").isNotNull()).select("item_id", "_seq", F.col("change").cast(QTY).alias("change"))
+               .join(small(opening), "item_id")
+               .select("item_id", "_seq", _milli("stock").alias("opening"), _milli("change").alias("change"))
+               .repartition("item_id").sortWithinPartitions("item_id", "_seq"))
+    folded = ordered.drop("_seq").mapInArrow(_fold_changes, "item_id long, closing long, applied long, refused long")
+    closing = (F.col("closing").cast("decimal(20,0)") / F.lit(1000)).cast(QTY)
+    return folded.join(small(opening), "item_id").select(
+        "item_id", F.col("stock").alias("opening"), closing.alias("closing"), "applied", "refused")
