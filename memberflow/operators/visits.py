@@ -17,18 +17,14 @@ a first check-in or first check-out; they are only dropped from the reject
 list.
 
 Plan: events are dealt out by person and day, so a shared card holding a large
-share of all events is spread over its days, and a task holds its share of the
-days rather than all groups of an input file.  The first check-in of a day is
-one aggregate there and the closing check-out a second one, over the events from
-that time on.  Event ids matter only among events of the very same time, so both
-keep plain times and ids, which Spark hashes; for the least (ts, event_id) pair
-it would sort all events.  The roster check runs after aggregation, on one row
-per person and day.
+share of all events is spread over its days.  Each day is sorted once and read
+in order, which takes less memory than grouping the events and joining them to
+their groups.  The roster check runs afterwards, on one row per person and day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from memberflow.operators.sizing import small
 
@@ -60,21 +56,16 @@ def visits(events: DataFrame, people: DataFrame, key: str,
     """One row per known person and day with an accepted check-in:
     ``key, visit_date, check_in, check_out`` (check_out NULL while open)."""
     people_key = people_key or key
+    is_in = F.col("action") == CHECK_IN
+    day = Window.partitionBy(key, "visit_date").orderBy("ts", "event_id")
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     valid = _valid_events(events, key).where(F.col(key).isNotNull()).select(
-        "event_id", key, "ts", "visit_date", (F.col("action") == CHECK_IN).alias("is_in")).repartition(key, "visit_date")
-    openings = valid.where("is_in").groupBy(key, "visit_date").agg(F.min("ts").alias("check_in"))
-    at_opening = F.col("ts") == F.col("check_in")
-    days = (valid.join(openings, [key, "visit_date"])
-            .where(at_opening | (~F.col("is_in") & (F.col("ts") > F.col("check_in"))))
-            .groupBy(key, "visit_date").agg(
-                F.min("check_in").alias("check_in"),
-                F.min(F.when(F.col("is_in"), F.col("event_id"))).alias("first_in"),
-                F.max(F.when(~F.col("is_in") & at_opening, F.col("event_id"))).alias("last_out"),
-                F.min(F.when(~at_opening, F.col("ts"))).alias("later_out")))
+        "event_id", key, "ts", "visit_date", is_in.cast("int").alias("is_in"))
+    # The first check-in and all check-outs after it, so that the next row closes the visit.
+    opened = valid.withColumn("ins", F.sum("is_in").over(so_far)).where("ins > 0 and (is_in = 0 or ins = 1)")
+    opened = opened.withColumn("first", F.row_number().over(day)).withColumn("check_out", F.lead("ts").over(day)).where("first = 1")
     roster = people.select(F.col(people_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return days.join(roster, key, "left_semi").select(
-        key, "visit_date", "check_in",
-        F.when(F.col("last_out") > F.col("first_in"), F.col("check_in")).otherwise(F.col("later_out")).alias("check_out"))
+    return opened.join(roster, key, "left_semi").select(key, "visit_date", F.col("ts").alias("check_in"), "check_out")
 
 
 def rejected_events(events: DataFrame, people: DataFrame, key: str,

@@ -114,40 +114,25 @@ def attendance_comparison(spark: SparkSession, root: str, month: str = REPORT_MO
                     F.coalesce("staff_visits", F.lit(0)).cast("bigint").alias("staff_visits")))
 
 
-def _day_no(col):
-    return F.datediff(col, F.lit(dt.date(1970, 1, 1)))
-
-
 def uncovered_visits(spark: SparkSession, root: str) -> DataFrame:
     """Visits on days no payment covered, with the member's last payment date before.
 
-    A payment covers ``[date, date + duration months)``.  Instead of pairing
-    every visit with every payment of its member, payments become +1/-1 marks
-    at the start and end of their cover and one running sum per member, in
-    day order, tells whether any cover is open on a visit day.
+    A payment covers ``[date, date + duration months)``, so a visit is covered
+    if the farthest end of the member's payments up to that day lies beyond it.
+    Each member's visits, at most one a day, and payments are gone through once
+    by day instead of pairing every visit with every payment.
     """
-    members = t(spark, root, "members")
-    visits = V.member_visits(t(spark, root, "attendance_events"), members)
-    payments = (t(spark, root, "payments").select("member_id", "package", "date")
-                .withColumn("pay_date", day_first_date("date")).where(F.col("pay_date").isNotNull()))
+    visits = V.member_visits(t(spark, root, "attendance_events"), t(spark, root, "members"))
     terms = package_terms(t(spark, root, "packages")).select(F.col("name").alias("package"), "duration")
-    covers = (payments.join(terms, "package")
-              .where(F.col("duration").isNotNull())
-              .withColumn("end", F.add_months("pay_date", F.col("duration")))
-              .where(F.col("end") > F.col("pay_date")))
-    # Within a day: cover ends (0) and starts (1) apply before visits (2); payments
-    # dated that day (3) come after, so "before the visit" stays strict.
-    marks = (covers.select("member_id", (_day_no("end") * 4).alias("o"), F.lit(-1).alias("delta"),
-                           F.lit(None).cast("date").alias("paid"), F.lit(None).cast("date").alias("visit_date"))
-             .unionByName(covers.select("member_id", (_day_no("pay_date") * 4 + 1).alias("o"), F.lit(1).alias("delta"),
-                                        F.lit(None).cast("date").alias("paid"), F.lit(None).cast("date").alias("visit_date")))
-             .unionByName(visits.select("member_id", (_day_no("visit_date") * 4 + 2).alias("o"), F.lit(0).alias("delta"),
-                                        F.lit(None).cast("date").alias("paid"), "visit_date"))
-             .unionByName(payments.select("member_id", (_day_no("pay_date") * 4 + 3).alias("o"), F.lit(0).alias("delta"),
-                                          F.col("pay_date").alias("paid"), F.lit(None).cast("date").alias("visit_date"))))
-    swept = running(marks, ["member_id"], "o", {"open": ("sum", "delta"), "last_paid_date": ("max", "paid")})
-    return (swept.where(F.col("visit_date").isNotNull() & (F.col("open") <= 0))
-            .select("member_id", "visit_date", "last_paid_date"))
+    payments = (t(spark, root, "payments").select("member_id", "package", day_first_date("date").alias("day"))
+                .where(F.col("day").isNotNull()).join(terms, "package", "left"))
+    days = (visits.select("member_id", F.col("visit_date").alias("day"), F.lit(None).cast("date").alias("paid"), F.lit(None).cast("date").alias("reach"))
+            .unionByName(payments.select("member_id", "day", F.col("day").alias("paid"), F.add_months("day", F.col("duration")).alias("reach"))))
+    by_day = Window.partitionBy("member_id").orderBy(F.unix_date("day").cast("bigint"))
+    swept = (days.withColumn("reached", F.max("reach").over(by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("last_paid_date", F.max("paid").over(by_day.rangeBetween(Window.unboundedPreceding, -1))))
+    return (swept.where(F.col("paid").isNull() & (F.col("reached").isNull() | (F.col("reached") <= F.col("day"))))
+            .select("member_id", F.col("day").alias("visit_date"), "last_paid_date"))
 
 
 def visit_streaks(spark: SparkSession, root: str, min_days: int = 3) -> DataFrame:

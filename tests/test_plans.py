@@ -27,3 +27,8 @@ def test_no_row_at_a_time_python(spark, sf_small):
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(billing.revenue_trend(spark, sf_small))
     assert "ReadSchema: struct<date:string,total:string>" in plan
+
+
+def test_uncovered_visits_reads_each_feed_once(spark, sf_small):
+    plan = _plan(attendance.uncovered_visits(spark, sf_small))
+    assert plan.count("attendance_events.parquet") == 1 and plan.count("payments.parquet") == 1
