@@ -24,8 +24,9 @@ from memberflow.session import materialize
 LOG = logging.getLogger(__name__)
 
 WAITING, ACCEPTED, REJECTED = 0, 1, 2
-# Consecutive sale ids that settlement folds in one task: some megabytes.
-BLOCK_SALES = 50_000
+# Consecutive sale ids that settlement folds in one task: some hundred megabytes.
+# Wider blocks leave fewer sales in doubt, and so fewer passes.
+BLOCK_SALES = 250_000
 
 REASONS = ["empty", "bad_quantity", "unknown_item", "unknown_product", "bad_recipe",
            "unknown_ingredient"]

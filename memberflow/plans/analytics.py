@@ -14,7 +14,7 @@ from memberflow.operators import visits as V
 from memberflow.operators.quality import failed_checks
 from memberflow.operators.sequences import number_rows, running
 from memberflow.plans import REPORT_CLOCK
-from memberflow.plans.common import t, to_day
+from memberflow.plans.common import t, to_day, ts_range
 from memberflow.schemas import MONEY, QTY
 from memberflow.session import materialize
 
@@ -233,19 +233,17 @@ def item_demand_forecast(spark: SparkSession, root: str, weeks: int = 4) -> Data
     after settlement and whether it falls short."""
     h, ce = t(spark, root, "sale_headers"), t(spark, root, "cart_events")
     inv, prod = t(spark, root, "inventory"), t(spark, root, "custom_products")
-    lines = C.resolve_carts(ce)
-    verdicts, closing = K.settle_sales(h, lines, inv, prod)
-    accepted = verdicts.where("accepted").select("sale_id")
-    needs = K.line_needs(lines.join(accepted, "sale_id", "left_semi"), prod)
-    week = h.select("sale_id", F.date_trunc("week", "ts").cast("date").alias("week"))
-    weekly = needs.join(week, "sale_id").groupBy("item_id", "week").agg(F.sum("need").alias("need"))
-    last_week = week.agg(F.max("week")).collect()[0][0]
+    last_week = h.agg(F.date_trunc("week", F.max("ts")).cast("date")).first()[0]
     if last_week is None:
         return spark.createDataFrame([], "item_id long, stock_type string, forecast_servings decimal(18,3), "
                                          "closing decimal(18,3), short boolean")
-    window_start = last_week - dt.timedelta(weeks=weeks)
-    recent = (weekly.where((F.col("week") >= F.lit(window_start)) & (F.col("week") < F.lit(last_week)))
-              .groupBy("item_id").agg((F.sum("need") / F.lit(weeks)).cast(QTY).alias("forecast_servings")))
+    verdicts, closing = K.settle_sales(h, C.resolve_carts(ce), inv, prod)
+    # All sales settle, but only those of the last weeks count towards the mean.
+    counted = (h.where(ts_range("ts", last_week - dt.timedelta(weeks=weeks), last_week)).select("sale_id")
+               .join(verdicts.where("accepted"), "sale_id", "left_semi"))
+    lines = C.resolve_carts(ce.join(counted, "sale_id", "left_semi"))
+    recent = K.line_needs(lines, prod).groupBy("item_id").agg(
+        (F.sum("need") / F.lit(weeks)).cast(QTY).alias("forecast_servings"))
     names = inv.select(F.col("id").alias("item_id"), "stock_type")
     return (closing.join(names, "item_id").join(recent, "item_id", "left")
             .select("item_id", "stock_type",

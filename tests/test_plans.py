@@ -1,6 +1,6 @@
 """Plan shape: filters reach the scan, no row-at-a-time Python, no single-task windows."""
 
-from memberflow.plans import attendance, billing, sales, stock
+from memberflow.plans import analytics, attendance, billing, sales, stock
 
 
 def _plan(df):
@@ -32,3 +32,7 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 def test_uncovered_visits_reads_each_feed_once(spark, sf_small):
     plan = _plan(attendance.uncovered_visits(spark, sf_small))
     assert plan.count("attendance_events.parquet") == 1 and plan.count("payments.parquet") == 1
+
+
+def test_demand_forecast_reads_only_the_last_weeks_again(spark, sf_small):
+    assert "GreaterThanOrEqual(ts" in _plan(analytics.item_demand_forecast(spark, sf_small))
