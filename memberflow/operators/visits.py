stream_member_visits: find rejected events in one pass over the day

Symptom: Settling days scanned the cached door events eight times, five of them for the list of rejected events, which joined them to their own groups.
Evidence: With 7.2 million events, 952 MB were shuffled, in 21 exchanges and 7 sort-merge joins, at 1498 CPU seconds a GB; one task held up to 236 MB.
Fix: Each person's day is sorted once and its events are judged in order; one join with the roster then tells known people from unknown ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1324 -> 1006 s, shuffle 5.46 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 7.67 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 542 -> 542 MB; at 6 GB of input CPU 6903 -> 4750 s, shuffle 58.32 -> 31.15 GB, spill 28.41 -> 3.83 GB, read 74.46 -> 45.89 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 1580 -> 1512 MB; with hot keys, at 1 GB of input CPU 1268 -> 970 s, shuffle 5.55 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 7.57 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 542 -> 604 MB.

@@ -33,22 +33,7 @@ CHECK_IN, CHECK_OUT = "check_in", "check_out"
 
 def _valid_events(events: DataFrame, key: str) -> DataFrame:
     return (events.where(F.col("action").isin(CHECK_IN, CHECK_OUT))
-            .select("event_id", key, "ts", "action",
-                    F.to_date("ts").alias("visit_date"),
-                    F.struct("ts", "event_id").alias("k")))
-
-
-def _day_openings(valid: DataFrame, key: str) -> DataFrame:
-    return (valid.where(F.col(key).isNotNull())
-            .groupBy(key, "visit_date")
-            .agg(F.min(F.when(F.col("action") == CHECK_IN, F.col("k"))).alias("ci")))
-
-
-def _day_closings(valid: DataFrame, openings: DataFrame, key: str) -> DataFrame:
-    outs = valid.where((F.col("action") == CHECK_OUT) & F.col(key).isNotNull())
-    return (outs.join(openings.where(F.col("ci").isNotNull()), [key, "visit_date"])
-            .where(F.col("k") > F.col("ci"))
-            .groupBy(key, "visit_date").agg(F.min("k").alias("co")))
+            .select("event_id", key, "ts", F.to_date("ts").alias("visit_date"), (F.col("action") == CHECK_IN).cast("int").alias("is_in")))
 
 
 def visits(events: DataFrame, people: DataFrame, key: str,
@@ -56,11 +41,9 @@ def visits(events: DataFrame, people: DataFrame, key: str,
     """One row per known person and day with an accepted check-in:
     ``key, visit_date, check_in, check_out`` (check_out NULL while open)."""
     people_key = people_key or key
-    is_in = F.col("action") == CHECK_IN
     day = Window.partitionBy(key, "visit_date").orderBy("ts", "event_id")
     so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    valid = _valid_events(events, key).where(F.col(key).isNotNull()).select(
-        "event_id", key, "ts", "visit_date", is_in.cast("int").alias("is_in"))
+    valid = _valid_events(events, key).where(F.col(key).isNotNull())
     # The first check-in and all check-outs after it, so that the next row closes the visit.
     opened = valid.withColumn("ins", F.sum("is_in").over(so_far)).where("ins > 0 and (is_in = 0 or ins = 1)")
     opened = opened.withColumn("first", F.row_number().over(day)).withColumn("check_out", F.lead("ts").over(day)).where("first = 1")
@@ -74,22 +57,24 @@ def rejected_events(events: DataFrame, people: DataFrame, key: str,
     """Every counted event that does not open or close a visit, once per event_id,
     with its ``reject_reason``."""
     people_key = people_key or key
-    valid = _valid_events(events, key)
-    openings = _day_openings(valid, key)
-    closings = _day_closings(valid, openings, key)
-    roster = people.select(F.col(people_key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    known = valid.join(roster, key, "left_semi")
-    unknown = (valid.join(roster, key, "left_anti")
-               .select("event_id", key, "ts", "action", F.lit(unknown_reason).alias("reject_reason")))
-    day = openings.join(closings, [key, "visit_date"], "left")
-    is_in = F.col("action") == CHECK_IN
-    reason = (F.when(is_in & (F.col("k") != F.col("ci")), F.lit("repeat_check_in"))
-              .when(~is_in & (F.col("ci").isNull() | (F.col("k") < F.col("ci"))), F.lit("no_check_in"))
-              .when(~is_in & (F.col("k") > F.col("co")), F.lit("repeat_check_out")))
-    classified = (known.join(day, [key, "visit_date"], "left")
-              .select("event_id", key, "ts", "action", reason.alias("reject_reason"))
-              .where(F.col("reject_reason").isNotNull()))
-    return classified.unionByName(unknown).dropDuplicates(["event_id"])
+    is_in, k = F.col("is_in") == 1, F.struct("ts", "event_id")
+    # The frame up to an event takes in its copies, so all copies of the event that opens or closes a visit are kept.
+    so_far = Window.partitionBy(key, "visit_date").orderBy("ts", "event_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Events without a time belong to no day, so none of them opens a visit.
+    day = _valid_events(events, key).withColumn("opening", F.first(F.when(is_in & F.col("ts").isNotNull(), k), ignorenulls=True).over(so_far))
+    day = day.withColumn("closing", F.first(F.when(~is_in & (k > F.col("opening")), k), ignorenulls=True).over(so_far))
+    # Reasons and actions are numbers until the end: short rows, and copies are dropped by hashing instead of sorting.
+    reasons = F.array(*map(F.lit, (unknown_reason, "repeat_check_in", "no_check_in", "repeat_check_out")))
+    reason = (F.when(is_in & (k != F.col("opening")), 1).when(~is_in & F.col("opening").isNull(), 2)
+              .when(~is_in & (k > F.col("closing")), 3))
+    roster = people.select(F.col(people_key).alias(key)).where(F.col(key).isNotNull()).distinct().withColumn("known", F.lit(True))
+    rejects = (day.select("event_id", key, "ts", "is_in", reason.alias("reason")).join(roster, key, "left")
+               .select("event_id", key, "ts", "is_in", F.when(F.col("known"), F.col("reason")).otherwise(0).alias("reason"))
+               .where(F.col("reason").isNotNull()))
+    # Copies are rare: looking for them before the shuffle too would only fill the memory of the task with a busy card.
+    rejects = rejects.repartition("event_id").dropDuplicates(["event_id"])
+    return rejects.select("event_id", key, "ts", F.when(is_in, CHECK_IN).otherwise(CHECK_OUT).alias("action"),
+                          reasons[F.col("reason")].alias("reject_reason"))
 
 
 def member_visits(attendance_events: DataFrame, members: DataFrame) -> DataFrame:

@@ -96,3 +96,26 @@ def test_events_are_hashed_not_sorted(spark, capsys):
     V.member_visits(_events(spark, [(1, 1, "2024-03-05 07:00:00", "check_in")]), members).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_odd_events_are_rejected_for_the_same_reasons(spark):
+    members = table(spark, "members", [{"member_id": 1, "_seq": 1}, {"member_id": 1, "_seq": 2}, {"_seq": 3}])
+    seven, eight, nine = "2024-03-05 07:00:00", "2024-03-05 08:00:00", "2024-03-05 09:00:00"
+    # Made up for the test: copies, missing times, ids and members, and an id used twice at one time.
+    rows = [(i, 1, ts(t) if t else None, a) for i, t, a in [
+        (1, seven, "check_in"), (1, seven, "check_in"), (1, seven, "check_out"), (2, seven, "check_in"), (2, seven, "check_in"),
+        (3, eight, "check_out"), (3, eight, "check_out"), (4, eight, "check_out"), (None, nine, "check_out"), (None, nine, "check_in"),
+        (5, None, "check_in"), (6, None, "check_in"), (7, None, "check_out"), (8, nine, None)]]
+    rows += [(9, None, None, "check_in"), (10, None, ts(nine), "check_out"), (11, 2, ts(nine), "check_in")]
+    ev = table(spark, "attendance_events", [dict(zip(("event_id", "member_id", "ts", "action"), r)) for r in rows])
+    rejects = {r.event_id: r.reject_reason for r in V.rejected_events(ev, members, "member_id").collect()}
+    assert rejects.pop(None) in ("repeat_check_in", "repeat_check_out")
+    assert rejects == {2: "repeat_check_in", 4: "repeat_check_out", 7: "no_check_in",
+                       9: "unknown_member", 10: "unknown_member", 11: "unknown_member"}
+
+
+def test_rejected_events_read_the_feed_once(spark, workdir):
+    _events(spark, [(1, 1, "2024-03-05 07:00:00", "check_in")]).write.parquet(f"{workdir}/events")
+    table(spark, "members", [{"member_id": 1, "_seq": 1}]).write.parquet(f"{workdir}/members")
+    out = V.rejected_events(spark.read.parquet(f"{workdir}/events"), spark.read.parquet(f"{workdir}/members"), "member_id")
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
