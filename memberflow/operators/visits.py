stream_occupancy: count a day's 24 hours in one pass over its visits

Symptom: The visits of the settled days were worked out twice: once to count people by hour and once to list the days, whose hours without anyone are shown as zero.
Evidence: With 7.2 million events, 353 MB were shuffled in 18 exchanges, at 861 CPU seconds a GB; each visit was copied 24 times before counting.
Fix: Visits are grouped by day with a count for each hour; the day's row is spread over its hours at the end.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1039 -> 694 s, shuffle 2.60 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 5.88 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 473 -> 439 MB; at 6 GB of input CPU 4760 -> 2811 s, shuffle 21.84 -> 12.30 GB, spill 0.90 -> 0.00 GB, read 42.80 -> 35.64 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 495 -> 240 MB; with hot keys, at 1 GB of input CPU 889 -> 660 s, shuffle 2.52 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 5.92 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 473 -> 439 MB.

@@ -24,6 +24,8 @@ their groups.  The roster check runs afterwards, on one row per person and day.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from memberflow.operators.sizing import small
@@ -93,14 +95,10 @@ def hourly_occupancy(visits: DataFrame) -> DataFrame:
     """People inside at each full hour of every day with a visit: a visit counts
     for hour ``t`` when ``check_in <= t`` and it has not checked out by ``t``;
     an open visit counts until midnight.  24 rows per day, zeros included."""
-    hours = F.sequence(F.lit(0), F.lit(23))
-    slots = visits.select("visit_date", "check_in", "check_out", F.explode(hours).alias("h")) \
-        .withColumn("hour_start", F.col("visit_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("h")))
-    inside = (F.col("check_in") <= F.col("hour_start")) & \
-        (F.col("check_out").isNull() | (F.col("check_out") > F.col("hour_start")))
-    counts = slots.where(inside).groupBy("hour_start").agg(F.count(F.lit(1)).alias("occupancy"))
-    grid = (visits.select("visit_date").distinct()
-            .select(F.explode(F.transform(hours, lambda h: F.col("visit_date").cast("timestamp_ntz")
-                                          + F.make_dt_interval(hours=h))).alias("hour_start")))
-    return grid.join(counts, "hour_start", "left").select(
-        "hour_start", F.coalesce("occupancy", F.lit(0)).cast("bigint").alias("occupancy"))
+    midnight = F.col("visit_date").cast("timestamp_ntz")
+    stays = visits.select("visit_date", (F.col("check_in") - midnight).alias("came"), (F.col("check_out") - midnight).alias("left"))
+    hours = [F.lit(dt.timedelta(hours=h)) for h in range(24)]
+    inside = [F.count_if((F.col("came") <= h) & (F.col("left").isNull() | (F.col("left") > h))) for h in hours]
+    # The visits are read once: a day's 24 counts are one row until the end, so hours without anyone need no list to join.
+    days = stays.groupBy("visit_date").agg(F.array(*inside).alias("inside")).select("visit_date", F.posexplode("inside").alias("h", "occupancy"))
+    return days.select((midnight + F.make_dt_interval(hours=F.col("h"))).alias("hour_start"), "occupancy")

@@ -80,6 +80,19 @@ def test_hourly_occupancy_counts_open_visits_until_midnight(spark):
     assert occ[7] == 0 and occ[8] == 2 and occ[9] == 1 and occ[23] == 1
 
 
+def test_hourly_occupancy_reads_the_visits_once(spark, workdir):
+    day, late = ts("2024-03-05 00:00:00"), ts("2024-03-06 01:00:00")
+    # Made up for the test: visits without a day or a check-in, one that ends the day after, and one that ends as it starts.
+    rows = [(None, None, None), (day.date(), None, None), (day.date(), ts("2024-03-05 22:00:00"), late),
+            (day.date(), ts("2024-03-05 23:00:00"), ts("2024-03-05 23:00:00"))]
+    spark.createDataFrame(rows, "visit_date date, check_in timestamp_ntz, check_out timestamp_ntz").write.parquet(f"{workdir}/visits")
+    out = V.hourly_occupancy(spark.read.parquet(f"{workdir}/visits"))
+    found = [tuple(r) for r in out.collect()]
+    assert found.count((None, 0)) == 24 and len(found) == 48
+    assert {t.hour: n for t, n in found if n} == {22: 1, 23: 1}
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_events_of_the_same_time_go_by_event_id(spark):
     members = table(spark, "members", [{"member_id": m, "_seq": m} for m in (1, 2, 3)])
     seven, eight = "2024-03-05 07:00:00", "2024-03-05 08:00:00"
