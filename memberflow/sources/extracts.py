@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, ty
 
 from memberflow.functions.parsing import day_first_date
 from memberflow.schemas import RAW
-from memberflow.sources.sinks import latest_version_path, publish, subfolders
+from memberflow.sources.sinks import publish, read_published, subfolders
 from memberflow.sources.tables import load_table
 
 # Day-first date text columns of the stored sheets.
@@ -96,8 +96,7 @@ def read_snapshot(spark: SparkSession, backup_root: str, name: str, sid: str) ->
     """One table of one snapshot (its latest version), with the day-first date
     columns turned back into their stored text so that jobs read it like the
     live table."""
-    path = latest_version_path(spark, f"{backup_root.rstrip('/')}/{name}", f"snapshot_id={sid}")
-    df = spark.read.parquet(path)
+    df = read_published(spark, f"{backup_root.rstrip('/')}/{name}", f"snapshot_id={sid}")
     for col in DAY_FIRST_COLUMNS.get(name, []):
         df = df.withColumn(col, F.col(f"{col}_text")).drop(f"{col}_text")
     return df.select(*RAW[name].fieldNames())

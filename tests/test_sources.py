@@ -4,9 +4,10 @@ import decimal
 import os
 
 from memberflow.plans import exports
+from memberflow.sources import extracts
 from memberflow.sources.sinks import publish, read_published
 from memberflow.sources.tables import load_table
-from tests.helpers import write_tables
+from tests.helpers import bag, write_tables
 
 D = decimal.Decimal
 
@@ -47,6 +48,20 @@ def test_snapshots_and_month_extract_from_latest(spark, sf_small, workdir):
     assert {v[1] for v in from_backup.values()} == {"20251231_120000"}
 
 
+def test_a_snapshot_is_opened_without_reading_its_files(spark, workdir):
+    # Made-up rows for the test: one without a date, one whose date cannot be read.
+    write_tables(spark, workdir, {"members": [{"member_id": 1}, {"member_id": None, "join_date": "soon"}]})
+    members = load_table(spark, workdir, "members")
+    extracts.write_snapshot(members, f"{workdir}/backup", "members", "20251231_120000")
+    spark.sparkContext.setJobGroup("open-snapshot", "")
+    try:
+        found = extracts.read_snapshot(spark, f"{workdir}/backup", "members", "20251231_120000")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("open-snapshot")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.dtypes == members.dtypes and bag(found.collect()) == bag(members.collect())
+
+
 def test_csv_sheet_export_reads_with_declared_types(spark, workdir):
     # Made-up ledger rows for the test, written as a sheet export with a header.
     folder = f"{workdir}/sheets/payments"
